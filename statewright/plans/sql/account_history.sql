@@ -1,0 +1,26 @@
+-- Every version of every accounts record: the state after each distinct event
+-- and its validity interval in whole seconds.
+WITH ev AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ingested_at) AS rn FROM account_log
+  ) WHERE rn = 1
+),
+s AS (
+  SELECT id, seq, ts,
+    lead(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS next_ts,
+    first_value(data.account_id) OVER w AS account_id,
+    coalesce(last_value("set".name IGNORE NULLS) OVER w, first_value(data.name) OVER w) AS name,
+    coalesce(last_value("set".address IGNORE NULLS) OVER w, first_value(data.address) OVER w) AS address,
+    coalesce(last_value("set".phone_number IGNORE NULLS) OVER w, first_value(data.phone_number) OVER w) AS phone_number,
+    coalesce(last_value("set".email IGNORE NULLS) OVER w, first_value(data.email) OVER w) AS email,
+    last_value("set".card_id IGNORE NULLS) OVER w AS card_id,
+    last_value("set".savings_account_id IGNORE NULLS) OVER w AS savings_account_id
+  FROM ev
+  WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT id, seq,
+  to_timestamp(floor(ts / 1000)) AS eff_from,
+  coalesce(to_timestamp(floor(next_ts / 1000)), TIMESTAMPTZ '2999-12-31 00:00:00+00') AS eff_to,
+  CASE WHEN next_ts IS NULL THEN 1 ELSE 0 END AS is_current,
+  account_id, name, address, phone_number, email, card_id, savings_account_id
+FROM s

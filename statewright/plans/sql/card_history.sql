@@ -1,0 +1,24 @@
+-- Every version of every cards record: the state after each distinct event
+-- and its validity interval in whole seconds.
+WITH ev AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ingested_at) AS rn FROM card_log
+  ) WHERE rn = 1
+),
+s AS (
+  SELECT id, seq, ts,
+    lead(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS next_ts,
+    first_value(data.card_id) OVER w AS card_id,
+    first_value(data.card_number) OVER w AS card_number,
+    coalesce(last_value("set".credit_used IGNORE NULLS) OVER w, first_value(data.credit_used) OVER w) AS credit_used,
+    coalesce(last_value("set".monthly_limit IGNORE NULLS) OVER w, first_value(data.monthly_limit) OVER w) AS monthly_limit,
+    coalesce(last_value("set".status IGNORE NULLS) OVER w, first_value(data.status) OVER w) AS status
+  FROM ev
+  WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT id, seq,
+  to_timestamp(floor(ts / 1000)) AS eff_from,
+  coalesce(to_timestamp(floor(next_ts / 1000)), TIMESTAMPTZ '2999-12-31 00:00:00+00') AS eff_to,
+  CASE WHEN next_ts IS NULL THEN 1 ELSE 0 END AS is_current,
+  card_id, card_number, credit_used, monthly_limit, status
+FROM s

@@ -1,0 +1,18 @@
+-- Current state of every savings_accounts record: the state after its last distinct event.
+WITH ev AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ingested_at) AS rn FROM savings_log
+  ) WHERE rn = 1
+),
+s AS (
+  SELECT id, ts,
+    lead(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS next_ts,
+    first_value(data.savings_account_id) OVER w AS savings_account_id,
+    CAST(coalesce(last_value("set".balance IGNORE NULLS) OVER w, first_value(data.balance) OVER w) AS DOUBLE) AS balance,
+    coalesce(last_value("set".interest_rate_percent IGNORE NULLS) OVER w, first_value(data.interest_rate_percent) OVER w) AS interest_rate_percent,
+    coalesce(last_value("set".status IGNORE NULLS) OVER w, first_value(data.status) OVER w) AS status
+  FROM ev
+  WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT id, ts AS last_ts, savings_account_id, balance, interest_rate_percent, status
+FROM s WHERE next_ts IS NULL
