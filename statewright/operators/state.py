@@ -120,6 +120,7 @@ def versions(
     before: bool = False,
     millis: bool = False,
     split: bool = True,
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Type 2: one version per event with the state after it.
 
@@ -127,12 +128,11 @@ def versions(
     ``next_seq``, the state fields (and ``<field>__before`` with ``before``),
     ``eff_from`` (ts cut to seconds, or kept to milliseconds with ``millis``),
     ``eff_to`` (the next version's ``eff_from``, else 2999-12-31) and
-    ``is_current``.
+    ``is_current``.  ``fields`` limits the state to some fields.
     """
     ev = dom.events if events is None else events
-    fills = [
-        Fill(f.name, f.set_col, f.data_col if f.in_data else None) for f in dom.fields
-    ]
+    chosen = [f for f in dom.fields if fields is None or f.name in fields]
+    fills = [Fill(f.name, f.set_col, f.data_col if f.in_data else None) for f in chosen]
     hot = dom.hot() if split else None
     v = ordered_scan(
         ev, "id", ORDER, fills, hot, before=before, position="event_no", neighbours=("ts", "seq")

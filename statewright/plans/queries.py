@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.functions.time import ts_second
+from statewright.functions.time import ts_second, utc_month
 from statewright.operators import events as ev_ops
+from statewright.operators import ownership as own_ops
+from statewright.operators import transactions as tx_ops
+from statewright.operators.rank import top_k
+from statewright.operators.scan import Skew
 from statewright.operators.state import current_state, load_domain, versions
 from statewright.sources.logs import read_log
 from statewright.spec import ACCOUNTS, CARDS, SAVINGS
@@ -85,3 +89,73 @@ def card_history_millis(spark: SparkSession, root: str) -> DataFrame:
     """Card history with millisecond validity, so events within one second stay apart."""
     dom = load_domain(spark, root, CARDS)
     return versions(dom, millis=True).select("id", "seq", "eff_from", "eff_to", "is_current", *dom.field_names)
+
+
+# -- transactions -----------------------------------------------------------------------
+
+
+def _banking(spark: SparkSession, root: str):
+    return (load_domain(spark, root, ACCOUNTS), load_domain(spark, root, CARDS), load_domain(spark, root, SAVINGS))
+
+
+def _transactions(spark: SparkSession, root: str) -> DataFrame:
+    return tx_ops.value_changes(load_domain(spark, root, CARDS)).unionByName(
+        tx_ops.value_changes(load_domain(spark, root, SAVINGS))
+    )
+
+
+def value_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a card's credit used or a savings balance, with before, after and amount."""
+    return _transactions(spark, root)
+
+
+def transaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per instrument: number, first and last time, net and gross amounts of its transactions."""
+    return tx_ops.summarize(_transactions(spark, root))
+
+
+def monthly_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions per instrument type and UTC month: count, inflow, outflow, net, instruments."""
+    tx = _transactions(spark, root)
+    amt = F.col("amount")
+    return tx.groupBy("domain", utc_month("ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when(amt > 0, amt)), F.lit(0.0)).alias("inflow"),
+        F.coalesce(F.sum(F.when(amt < 0, amt)), F.lit(0.0)).alias("outflow"),
+        F.sum(amt).alias("net"),
+        F.countDistinct("id").alias("instruments"),
+    )
+
+
+def largest_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 largest transactions by absolute amount per instrument type (ties by seq)."""
+    return top_k(_transactions(spark, root), "domain", [F.abs("amount").desc(), F.col("seq").asc()], 100).select(
+        "domain", "rank", "id", "seq", "ts", "amount"
+    )
+
+
+# -- ownership and business transactions ------------------------------------------------
+
+
+def _owned(spark: SparkSession, root: str) -> DataFrame:
+    return own_ops.owned_events(*_banking(spark, root))
+
+
+def unified_event_log(spark: SparkSession, root: str) -> DataFrame:
+    """All events of the three logs, each tagged with the account owning its record then."""
+    return _owned(spark, root).select("domain", "seq", "id", "ts", "owner_id")
+
+
+def simultaneous_event_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Events one owner wrote in the same millisecond, as business transactions."""
+    return own_ops.simultaneous_groups(_owned(spark, root))
+
+
+def tolerance_event_groups(spark: SparkSession, root: str) -> DataFrame:
+    """One owner's events chained by gaps of at most one minute, as business transactions."""
+    return own_ops.tolerance_groups(_owned(spark, root), 60_000, Skew.from_session(spark))
+
+
+def transaction_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """Same-millisecond groups counted by kind: openings, card closing, multi-table, independent."""
+    return own_ops.classify(own_ops.same_instant_groups(_owned(spark, root)))

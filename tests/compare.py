@@ -91,6 +91,31 @@ def rows_of(rows, json_cols=(), numeric_text_cols=(), names=None):
     return Counter(out)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter):
+    """Match rows that differ only by float rounding (sums in another order)."""
+    if not missing or not extra or sum(missing.values()) > 5000:
+        return missing, extra
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, cand in enumerate(right):
+            if _close(row, cand):
+                right.pop(i)
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same(spark_df, con, sql, json_cols=(), numeric_text_cols=()):
     names = spark_df.columns
     got = rows_of([tuple(r) for r in spark_df.collect()], json_cols, numeric_text_cols, names)
@@ -100,6 +125,7 @@ def assert_same(spark_df, con, sql, json_cols=(), numeric_text_cols=()):
     want = rows_of(res.fetchall(), json_cols, numeric_text_cols, names)
     missing = want - got
     extra = got - want
+    missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}"
