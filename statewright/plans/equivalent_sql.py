@@ -276,3 +276,195 @@ EQUIVALENT_SQL = {
     "transaction_kinds": TRANSACTION_KINDS_SQL,
     "tolerance_event_groups": TOLERANCE_EVENT_GROUPS_SQL,
 }
+
+
+_DOMAIN_TABLES = (("accounts", "account_log"), ("cards", "card_log"), ("savings_accounts", "savings_log"))
+
+
+def _per_domain(select: str, extra_ctes: str = "") -> str:
+    """Union of one SELECT per record type over its distinct events in record order.
+
+    ``select`` may use ``{d}`` for the domain name and reads CTE ``st{i}``.
+    """
+    ctes = []
+    sels = []
+    for i, (d, t) in enumerate(_DOMAIN_TABLES):
+        ctes.append(_distinct(t, f"ev{i}"))
+        ctes.append(_states(d, f"st{i}", f"ev{i}"))
+        sels.append(select.format(d=d, i=i))
+    return "WITH " + ",\n".join(ctes) + extra_ctes + "\n" + "\nUNION ALL\n".join(sels)
+
+
+def _json_no_nulls(expr: str) -> str:
+    """A struct as JSON text without its null fields (null when the struct is null)."""
+    return (
+        f"CASE WHEN {expr} IS NULL THEN NULL ELSE CAST(to_json(map_from_entries(list_filter("
+        f"map_entries(CAST(to_json({expr}) AS MAP(VARCHAR, JSON))), lambda x: x.value::VARCHAR <> 'null'))) "
+        "AS VARCHAR) END"
+    )
+
+
+DISCOVER_CHANGE_LOGS_SQL = _per_domain(
+    """SELECT '{d}' AS domain, id, op, ts, seq, to_timestamp(floor(ts / 1000)) AS dt, event_no,
+  """
+    + _json_no_nulls("data").replace("{", "{{").replace("}", "}}")
+    + """ AS data_json,
+  """
+    + _json_no_nulls('"set"').replace("{", "{{").replace("}", "}}")
+    + """ AS set_json
+FROM st{i}"""
+)
+
+EVENT_POSITIONS_SQL = _per_domain(
+    """SELECT '{d}' AS domain, seq, id, ts, event_no, to_timestamp(floor(ts / 1000)) AS dt, prev_ts,
+  ts - prev_ts AS gap_ms
+FROM st{i}"""
+)
+
+CLEAN_CHANGE_LOGS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{d}' AS domain, seq, arg_min_null(id, ingested_at) AS id, arg_min_null(op, ingested_at) AS op,
+  arg_min_null(ts, ingested_at) AS ts, min(ingested_at) AS first_ingested_at, count(*) AS copies
+FROM {t} GROUP BY seq"""
+    for d, t in _DOMAIN_TABLES
+)
+
+DOMAIN_RECORD_COUNTS_SQL = (
+    "WITH c AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{d}' AS domain, count(DISTINCT seq) AS events, count(DISTINCT id) AS records, count(*) AS rows FROM {t}"
+        for d, t in _DOMAIN_TABLES
+    )
+    + "\n)\nSELECT * FROM c UNION ALL SELECT 'total', sum(events), sum(records), sum(rows) FROM c\n"
+)
+
+DUPLICATE_DELIVERIES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{d}' AS domain, rows, distinct_rows, events, rows - distinct_rows AS replays,
+  distinct_rows - events AS redeliveries
+FROM (SELECT (SELECT count(*) FROM {t}) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+  (SELECT count(DISTINCT seq) FROM {t}) AS events)"""
+    for d, t in _DOMAIN_TABLES
+)
+
+EVENT_QUALITY_REPORT_SQL = _per_domain(
+    """SELECT '{d}' AS domain, seq, id, ts, rule FROM (
+  SELECT seq, id, ts, unnest([
+    CASE WHEN op IS NULL OR op NOT IN ('c', 'u') THEN 'unknown_op' END,
+    CASE WHEN data IS NULL AND "set" IS NULL THEN 'no_payload' END,
+    CASE WHEN data IS NOT NULL AND "set" IS NOT NULL THEN 'both_payloads' END,
+    CASE WHEN event_no = 1 AND data IS NULL THEN 'update_before_create' END,
+    CASE WHEN event_no > 1 AND data IS NOT NULL THEN 'repeated_create' END,
+    CASE WHEN prev_ts = ts OR lead(ts) OVER (PARTITION BY id ORDER BY ts, seq) = ts THEN 'same_ms' END,
+    CASE WHEN epoch_us(ingested_at) // 1000 - ts > 3600000 THEN 'late' END
+  ]) AS rule FROM st{i}
+) WHERE rule IS NOT NULL"""
+)
+
+ZERO_LENGTH_VERSIONS_SQL = _per_domain(
+    """SELECT '{d}' AS domain, id, seq, to_timestamp(floor(ts / 1000)) AS eff_from, next_seq
+FROM st{i} WHERE next_ts IS NOT NULL AND floor(ts / 1000) = floor(next_ts / 1000)"""
+)
+
+DAILY_ACTIVITY_COUNTS_SQL = _per_domain(
+    """SELECT '{d}' AS domain, CAST(make_timestamp((ts // 86400000) * 86400000000) AS DATE) AS day,
+  count(*) AS events, count(DISTINCT id) AS records, count(*) FILTER (WHERE data IS NOT NULL) AS creates,
+  count(*) FILTER (WHERE epoch_us(ingested_at) // 1000 - ts > 3600000) AS late
+FROM st{i} GROUP BY ALL"""
+)
+
+MOST_ACTIVE_RECORDS_SQL = (
+    "WITH p AS (\n"
+    + _per_domain(
+        "SELECT '{d}' AS domain, id, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts FROM st{i} GROUP BY id"
+    ).replace("WITH ", "", 1)
+)
+MOST_ACTIVE_RECORDS_SQL = (
+    "WITH "
+    + ",\n".join(
+        [_distinct(t, f"ev{i}") for i, (d, t) in enumerate(_DOMAIN_TABLES)]
+    )
+    + ",\np AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{d}' AS domain, id, count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts FROM ev{i} GROUP BY id"
+        for i, (d, t) in enumerate(_DOMAIN_TABLES)
+    )
+    + """
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY domain ORDER BY events DESC, id) AS rank FROM p)
+SELECT domain, CAST(rank AS INTEGER) AS rank, id, events, first_ts, last_ts FROM r WHERE rank <= 20
+"""
+)
+
+RECORD_LIFECYCLES_SQL = _per_domain(
+    """SELECT '{d}' AS domain, id, min(ts) FILTER (WHERE data IS NOT NULL) AS created_ts, min(ts) AS first_ts,
+  max(ts) AS last_ts, count(*) AS events,
+  {closed} AS closed_ts, {status} AS current_status
+FROM st{i} GROUP BY id"""
+    .replace("{closed}", "{{closed{i}}}")
+    .replace("{status}", "{{status{i}}}")
+).format(
+    closed0="CAST(NULL AS BIGINT)",
+    status0="CAST(NULL AS VARCHAR)",
+    closed1="min(ts) FILTER (WHERE status = 'CLOSED')",
+    status1="arg_max(status, (ts, seq))",
+    closed2="min(ts) FILTER (WHERE status = 'CLOSED')",
+    status2="arg_max(status, (ts, seq))",
+)
+
+CLOSED_CARD_ACTIVITY_SQL = f"""WITH {_distinct("card_log")},
+{_states("cards")},
+c AS (SELECT id, arg_min(event_no, event_no) AS closed_no, arg_min(ts, event_no) AS closed_ts
+      FROM st WHERE status = 'CLOSED' GROUP BY id)
+SELECT st.id, seq, ts, closed_ts, status AS status_after, credit_used AS credit_used_after
+FROM st JOIN c ON st.id = c.id WHERE event_no > closed_no
+"""
+
+CREDIT_LIMIT_BREACHES_SQL = f"""WITH {_distinct("card_log")},
+{_states("cards")}
+SELECT id, seq, ts, credit_used, monthly_limit, credit_used - monthly_limit AS excess
+FROM st WHERE credit_used > monthly_limit
+"""
+
+CONTACT_CHANGE_COUNTS_SQL = f"""WITH {_distinct("account_log")},
+{_states("accounts")},
+b AS (
+  SELECT *,
+    lag(phone_number) OVER (PARTITION BY id ORDER BY ts, seq) AS b_phone,
+    lag(email) OVER (PARTITION BY id ORDER BY ts, seq) AS b_email,
+    lag(address) OVER (PARTITION BY id ORDER BY ts, seq) AS b_address,
+    lag(name) OVER (PARTITION BY id ORDER BY ts, seq) AS b_name
+  FROM st
+)
+SELECT id,
+  count(*) FILTER (WHERE "set".phone_number IS NOT NULL AND "set".phone_number IS DISTINCT FROM b_phone) AS phone_changes,
+  count(*) FILTER (WHERE "set".email IS NOT NULL AND "set".email IS DISTINCT FROM b_email) AS email_changes,
+  count(*) FILTER (WHERE "set".address IS NOT NULL AND "set".address IS DISTINCT FROM b_address) AS address_changes,
+  count(*) FILTER (WHERE "set".name IS NOT NULL AND "set".name IS DISTINCT FROM b_name) AS name_changes
+FROM b GROUP BY id
+"""
+
+SHARED_CONTACT_ACCOUNTS_SQL = f"""WITH {_distinct("account_log")},
+{_states("accounts")},
+k AS (SELECT id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_key FROM st WHERE next_ts IS NULL)
+SELECT email_key, count(*) AS accounts, list_sort(list(id)) AS ids
+FROM k WHERE email_key IS NOT NULL AND email_key <> '' GROUP BY email_key HAVING count(*) >= 2
+"""
+
+EQUIVALENT_SQL.update(
+    {
+        "discover_change_logs": DISCOVER_CHANGE_LOGS_SQL,
+        "event_positions": EVENT_POSITIONS_SQL,
+        "clean_change_logs": CLEAN_CHANGE_LOGS_SQL,
+        "domain_record_counts": DOMAIN_RECORD_COUNTS_SQL,
+        "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+        "event_quality_report": EVENT_QUALITY_REPORT_SQL,
+        "zero_length_versions": ZERO_LENGTH_VERSIONS_SQL,
+        "daily_activity_counts": DAILY_ACTIVITY_COUNTS_SQL,
+        "most_active_records": MOST_ACTIVE_RECORDS_SQL,
+        "record_lifecycles": RECORD_LIFECYCLES_SQL,
+        "closed_card_activity": CLOSED_CARD_ACTIVITY_SQL,
+        "credit_limit_breaches": CREDIT_LIMIT_BREACHES_SQL,
+        "contact_change_counts": CONTACT_CHANGE_COUNTS_SQL,
+        "shared_contact_accounts": SHARED_CONTACT_ACCOUNTS_SQL,
+    }
+)

@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.functions.time import ts_second, utc_month
+from statewright.functions.time import ts_second, utc_day, utc_month
 from statewright.operators import events as ev_ops
 from statewright.operators import ownership as own_ops
+from statewright.operators import quality as q_ops
 from statewright.operators import transactions as tx_ops
 from statewright.operators.rank import top_k
 from statewright.operators.scan import Skew
 from statewright.operators.state import current_state, load_domain, versions
 from statewright.sources.logs import read_log
-from statewright.spec import ACCOUNTS, CARDS, SAVINGS
+from statewright.spec import ACCOUNTS, BANKING, CARDS, SAVINGS
 
 
 # -- flattening -------------------------------------------------------------------------
@@ -159,3 +160,222 @@ def tolerance_event_groups(spark: SparkSession, root: str) -> DataFrame:
 def transaction_kinds(spark: SparkSession, root: str) -> DataFrame:
     """Same-millisecond groups counted by kind: openings, card closing, multi-table, independent."""
     return own_ops.classify(own_ops.same_instant_groups(_owned(spark, root)))
+
+
+# -- event tables and capture quality ---------------------------------------------------
+
+
+def _domains(spark: SparkSession, root: str):
+    return [load_domain(spark, root, s) for s in BANKING]
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def discover_change_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The three logs as one event table in record and time order, payloads as sorted JSON."""
+    parts = []
+    for dom in _domains(spark, root):
+        v = versions(dom, fields=[])
+        data_json, set_json = ev_ops.payload_json(dom.raw)
+        parts.append(
+            v.select(
+                F.lit(dom.name).alias("domain"), "id", "op", "ts", "seq", ts_second("ts").alias("dt"),
+                F.col("event_no").cast("long").alias("event_no"), data_json, set_json,
+            )
+        )
+    return _union(parts)
+
+
+def event_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's place in its record: position, second, previous time and gap."""
+    parts = []
+    for dom in _domains(spark, root):
+        v = versions(dom, fields=[])
+        parts.append(
+            v.select(
+                F.lit(dom.name).alias("domain"), "seq", "id", "ts", F.col("event_no").cast("long").alias("event_no"),
+                ts_second("ts").alias("dt"), "prev_ts", (F.col("ts") - F.col("prev_ts")).alias("gap_ms"),
+            )
+        )
+    return _union(parts)
+
+
+def clean_change_logs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per captured event with its first arrival and number of copies."""
+    return _union(
+        [
+            dom.events.select(
+                F.lit(dom.name).alias("domain"), "seq", "id", "op", "ts",
+                F.col("ingested_at").alias("first_ingested_at"), F.col("copies").cast("long").alias("copies"),
+            )
+            for dom in _domains(spark, root)
+        ]
+    )
+
+
+def domain_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events, distinct records and input rows per record type and in total."""
+    per = _union(
+        [
+            dom.events.groupBy(F.lit(dom.name).alias("domain")).agg(
+                F.count(F.lit(1)).alias("events"),
+                F.countDistinct("id").alias("records"),
+                F.sum("copies").cast("long").alias("rows"),
+            )
+            for dom in _domains(spark, root)
+        ]
+    )
+    total = per.groupBy(F.lit("total").alias("domain")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("events", "records", "rows")]
+    )
+    return per.unionByName(total)
+
+
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Replayed (identical) and redelivered (same seq, other row) copies per table."""
+    parts = []
+    for dom in _domains(spark, root):
+        distinct_rows = dom.raw.groupBy(*dom.raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_seq = distinct_rows.groupBy("seq").agg(F.count(F.lit(1)).alias("_d"), F.sum("_n").alias("_r"))
+        parts.append(
+            per_seq.groupBy(F.lit(dom.name).alias("domain")).agg(
+                F.sum("_r").cast("long").alias("rows"),
+                F.sum("_d").cast("long").alias("distinct_rows"),
+                F.count(F.lit(1)).alias("events"),
+            )
+        )
+    return _union(parts).select(
+        "domain", "rows", "distinct_rows", "events",
+        (F.col("rows") - F.col("distinct_rows")).alias("replays"),
+        (F.col("distinct_rows") - F.col("events")).alias("redeliveries"),
+    )
+
+
+def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every capture rule each event breaks, for quarantine."""
+    return _union([q_ops.broken_rules(q_ops.rule_flags(dom)) for dom in _domains(spark, root)])
+
+
+def zero_length_versions(spark: SparkSession, root: str) -> DataFrame:
+    """History versions that start and end in the same second."""
+    parts = []
+    for dom in _domains(spark, root):
+        v = versions(dom, fields=[])
+        parts.append(
+            v.where(F.col("eff_from") == F.col("eff_to")).select(
+                F.lit(dom.name).alias("domain"), "id", "seq", "eff_from", "next_seq"
+            )
+        )
+    return _union(parts)
+
+
+def daily_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and UTC day: events, distinct records, creates and late arrivals."""
+    return _union(
+        [
+            dom.events.groupBy(F.lit(dom.name).alias("domain"), utc_day("ts").alias("day")).agg(
+                F.count(F.lit(1)).alias("events"),
+                F.countDistinct("id").alias("records"),
+                F.count(F.when(F.col("data").isNotNull(), 1)).alias("creates"),
+                F.count(F.when(q_ops.delay_ms() > q_ops.LATE_AFTER_MS, 1)).alias("late"),
+            )
+            for dom in _domains(spark, root)
+        ]
+    )
+
+
+def most_active_records(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 records with most events in each table."""
+    per = _union(
+        [
+            dom.events.groupBy(F.lit(dom.name).alias("domain"), "id").agg(
+                F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+            )
+            for dom in _domains(spark, root)
+        ]
+    )
+    return top_k(per, "domain", [F.col("events").desc(), F.col("id").asc()], 20).select(
+        "domain", "rank", "id", "events", "first_ts", "last_ts"
+    )
+
+
+def record_lifecycles(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: creation, first and last event, event count, closing and current status."""
+    parts = []
+    for dom in _domains(spark, root):
+        has_status = "status" in dom.field_names
+        v = versions(dom, fields=["status"] if has_status else [])
+        status = F.col("status") if has_status else F.lit(None).cast("string")
+        parts.append(
+            v.groupBy(F.lit(dom.name).alias("domain"), "id").agg(
+                F.min(F.when(F.col("data").isNotNull(), F.col("ts"))).alias("created_ts"),
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+                F.count(F.lit(1)).alias("events"),
+                F.min(F.when(status == "CLOSED", F.col("ts"))).alias("closed_ts"),
+                F.max_by(status, F.struct("ts", "seq")).alias("current_status"),
+            )
+        )
+    return _union(parts)
+
+
+def closed_card_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Card events after the event that first closed the card."""
+    dom = load_domain(spark, root, CARDS)
+    v = versions(dom, fields=["status", "credit_used"])
+    closing = (
+        v.where(F.col("status") == "CLOSED")
+        .groupBy("id")
+        .agg(F.min(F.struct("event_no", "ts")).alias("_c"))
+        .select("id", F.col("_c.event_no").alias("_closed_no"), F.col("_c.ts").alias("closed_ts"))
+    )
+    return (
+        v.join(closing, "id")
+        .where(F.col("event_no") > F.col("_closed_no"))
+        .select("id", "seq", "ts", "closed_ts", F.col("status").alias("status_after"), F.col("credit_used").alias("credit_used_after"))
+    )
+
+
+def credit_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Card versions whose credit used exceeds the monthly limit."""
+    dom = load_domain(spark, root, CARDS)
+    v = versions(dom, fields=["credit_used", "monthly_limit"])
+    return v.where(F.col("credit_used") > F.col("monthly_limit")).select(
+        "id", "seq", "ts", "credit_used", "monthly_limit", (F.col("credit_used") - F.col("monthly_limit")).alias("excess")
+    )
+
+
+def contact_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: how often phone, email, address and name changed."""
+    dom = load_domain(spark, root, ACCOUNTS)
+    names = {"phone_number": "phone_changes", "email": "email_changes", "address": "address_changes", "name": "name_changes"}
+    present = [f for f in dom.fields if f.name in names]
+    v = versions(dom, before=True, fields=list(names))
+    changed = {
+        f.name: f.set_col.isNotNull() & ~f.set_col.eqNullSafe(F.col(f.name + "__before")) for f in present if f.in_set
+    }
+    return v.groupBy("id").agg(
+        *[
+            (F.count(F.when(changed[n], 1)) if n in changed else F.lit(0).cast("long")).alias(out)
+            for n, out in names.items()
+        ]
+    )
+
+
+def shared_contact_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Current accounts sharing one email once case and surrounding white space are ignored."""
+    dom = load_domain(spark, root, ACCOUNTS)
+    cur = current_state(dom)
+    key = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
+    return (
+        cur.select("id", key.alias("email_key"))
+        .where(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
+        .groupBy("email_key")
+        .agg(F.count(F.lit(1)).alias("accounts"), F.array_sort(F.collect_list("id")).alias("ids"))
+        .where(F.col("accounts") >= 2)
+    )
