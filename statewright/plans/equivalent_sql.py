@@ -468,3 +468,66 @@ EQUIVALENT_SQL.update(
         "shared_contact_accounts": SHARED_CONTACT_ACCOUNTS_SQL,
     }
 )
+
+
+# Joins of current states and of versions.
+_CUR3 = f"""{_distinct("account_log", "aev")},
+{_states("accounts", "ast", "aev")},
+{_distinct("card_log", "cev")},
+{_states("cards", "cst", "cev")},
+{_distinct("savings_log", "sev")},
+{_states("savings_accounts", "sst", "sev")},
+a AS (SELECT id AS acc_id, ts AS acc_last_ts, account_id AS acc_account_id, name AS acc_name, address AS acc_address,
+        phone_number AS acc_phone_number, email AS acc_email, card_id AS acc_card_id,
+        savings_account_id AS acc_savings_account_id FROM ast WHERE next_ts IS NULL),
+c AS (SELECT id AS card_rec_id, ts AS card_last_ts, card_id AS card_card_id, card_number AS card_card_number,
+        credit_used AS card_credit_used, monthly_limit AS card_monthly_limit, status AS card_status
+      FROM cst WHERE next_ts IS NULL),
+s AS (SELECT id AS sav_id, ts AS sav_last_ts, savings_account_id AS sav_savings_account_id, balance AS sav_balance,
+        interest_rate_percent AS sav_interest_rate_percent, status AS sav_status FROM sst WHERE next_ts IS NULL)"""
+
+CURRENT_STATE_TABLES_SQL = f"""WITH {_CUR3}
+SELECT * FROM a JOIN c ON acc_card_id = card_card_id AND acc_card_id <> ''
+JOIN s ON acc_savings_account_id = sav_savings_account_id AND acc_savings_account_id <> ''
+"""
+
+CURRENT_ACCOUNTS_WITH_CARDS_SQL = f"""WITH {_CUR3}
+SELECT * EXCLUDE (acc_last_ts, card_last_ts) FROM a JOIN c ON acc_card_id = card_card_id AND acc_card_id <> ''
+"""
+
+
+def _version_pairs(child: str, key: str, prefix: str, overlap: bool) -> str:
+    table = _FIELDS[child][0]
+    vs = """SELECT id, seq, {key},
+      to_timestamp(floor(ts / 1000)) AS eff_from,
+      coalesce(to_timestamp(floor(next_ts / 1000)), TIMESTAMPTZ '2999-12-31 00:00:00+00') AS eff_to
+    FROM {src} WHERE {key} IS NOT NULL AND {key} <> ''"""
+    head = f"""WITH {_distinct("account_log", "aev")},
+{_states("accounts", "ast", "aev")},
+{_distinct(table, "cev")},
+{_states(child, "cst", "cev")},
+av AS ({vs.format(key=key, src="ast")}),
+cv AS ({vs.format(key=key, src="cst")})
+"""
+    if overlap:
+        return head + f"""SELECT av.id AS acc_id, av.seq AS acc_seq, cv.id AS {prefix}_rec_id, cv.seq AS {prefix}_seq, av.{key},
+  greatest(av.eff_from, cv.eff_from) AS valid_from, least(av.eff_to, cv.eff_to) AS valid_to
+FROM av JOIN cv ON av.{key} = cv.{key}
+WHERE greatest(av.eff_from, cv.eff_from) < least(av.eff_to, cv.eff_to)
+"""
+    return head + f"""SELECT av.id AS acc_id, av.seq AS acc_seq, cv.id AS {prefix}_rec_id, cv.seq AS {prefix}_seq, av.{key},
+  av.eff_from, av.eff_to AS acc_eff_to, cv.eff_to AS {prefix}_eff_to
+FROM av JOIN cv ON av.{key} = cv.{key} AND av.eff_from = cv.eff_from
+"""
+
+
+EQUIVALENT_SQL.update(
+    {
+        "current_state_tables": CURRENT_STATE_TABLES_SQL,
+        "current_accounts_with_cards": CURRENT_ACCOUNTS_WITH_CARDS_SQL,
+        "same_start_card_pairs": _version_pairs("cards", "card_id", "card", False),
+        "same_start_savings_pairs": _version_pairs("savings_accounts", "savings_account_id", "sav", False),
+        "overlapping_card_versions": _version_pairs("cards", "card_id", "card", True),
+        "overlapping_savings_versions": _version_pairs("savings_accounts", "savings_account_id", "sav", True),
+    }
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from statewright.functions.time import ts_second, utc_day, utc_month
 from statewright.operators import events as ev_ops
+from statewright.operators import joins as j_ops
 from statewright.operators import ownership as own_ops
 from statewright.operators import quality as q_ops
 from statewright.operators import transactions as tx_ops
@@ -379,3 +380,71 @@ def shared_contact_accounts(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("accounts"), F.array_sort(F.collect_list("id")).alias("ids"))
         .where(F.col("accounts") >= 2)
     )
+
+
+# -- joins ------------------------------------------------------------------------------
+
+
+def _current_sides(spark: SparkSession, root: str):
+    acc, cards, sav = _banking(spark, root)
+    a = j_ops.prefixed(current_state(acc), "acc_", "acc_id", ["last_ts", *acc.field_names])
+    c = j_ops.prefixed(current_state(cards), "card_", "card_rec_id", ["last_ts", *cards.field_names])
+    s = j_ops.prefixed(current_state(sav), "sav_", "sav_id", ["last_ts", *sav.field_names])
+    return a, c, s
+
+
+def current_state_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Each current account with the current card and savings account it links now."""
+    a, c, s = _current_sides(spark, root)
+    ac = j_ops.link_join(a, c, "acc_card_id", "card_card_id")
+    return j_ops.link_join(ac, s, "acc_savings_account_id", "sav_savings_account_id")
+
+
+def current_accounts_with_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each current account with the current card whose card_id it holds."""
+    a, c, _ = _current_sides(spark, root)
+    return j_ops.link_join(a.drop("acc_last_ts"), c.drop("card_last_ts"), "acc_card_id", "card_card_id")
+
+
+def _pair_versions(spark: SparkSession, root: str, child_spec, key: str):
+    acc = load_domain(spark, root, ACCOUNTS)
+    child = load_domain(spark, root, child_spec)
+    return versions(acc, fields=[key]), versions(child, fields=[key])
+
+
+def same_start_card_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Account and card versions linking one card_id that start in the same second."""
+    p, c = _pair_versions(spark, root, CARDS, "card_id")
+    return j_ops.same_start_pairs(p, c, "card_id").select(
+        F.col("p_id").alias("acc_id"), F.col("p_seq").alias("acc_seq"), F.col("c_id").alias("card_rec_id"),
+        F.col("c_seq").alias("card_seq"), "card_id", "eff_from", F.col("p_eff_to").alias("acc_eff_to"),
+        F.col("c_eff_to").alias("card_eff_to"),
+    )
+
+
+def same_start_savings_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Account and savings versions linking one savings_account_id that start in the same second."""
+    p, c = _pair_versions(spark, root, SAVINGS, "savings_account_id")
+    return j_ops.same_start_pairs(p, c, "savings_account_id").select(
+        F.col("p_id").alias("acc_id"), F.col("p_seq").alias("acc_seq"), F.col("c_id").alias("sav_rec_id"),
+        F.col("c_seq").alias("sav_seq"), "savings_account_id", "eff_from", F.col("p_eff_to").alias("acc_eff_to"),
+        F.col("c_eff_to").alias("sav_eff_to"),
+    )
+
+
+def overlapping_card_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Account and card versions linking one card_id whose validity overlaps, with the overlap."""
+    p, c = _pair_versions(spark, root, CARDS, "card_id")
+    return j_ops.overlap_pairs(p, c, "card_id", Skew.from_session(spark)).select(
+        F.col("p_id").alias("acc_id"), F.col("p_seq").alias("acc_seq"), F.col("c_id").alias("card_rec_id"),
+        F.col("c_seq").alias("card_seq"), "card_id", "valid_from", "valid_to",
+    )
+
+
+def overlapping_savings_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Account and savings versions linking one savings_account_id whose validity overlaps."""
+    p, c = _pair_versions(spark, root, SAVINGS, "savings_account_id")
+    return j_ops.overlap_pairs(p, c, "savings_account_id", Skew.from_session(spark)).select(
+        F.col("p_id").alias("acc_id"), F.col("p_seq").alias("acc_seq"), F.col("c_id").alias("sav_rec_id"),
+        F.col("c_seq").alias("sav_seq"), "savings_account_id", "valid_from", "valid_to",
+    )
