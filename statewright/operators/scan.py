@@ -42,16 +42,18 @@ class Skew:
     min_events: int = 200_000
     chunk_events: int = 50_000
     max_keys: int = 10_000
+    enabled: bool = True
 
     @staticmethod
     def from_session(spark: SparkSession) -> "Skew":
-        """Read ``spark.statewright.skew.{minEvents,chunkEvents,maxKeys}``, else defaults."""
+        """Read ``spark.statewright.skew.{minEvents,chunkEvents,maxKeys,enabled}``, else defaults."""
         d = Skew()
         conf = spark.conf
         return Skew(
             int(conf.get(_CONF + "minEvents", str(d.min_events))),
             int(conf.get(_CONF + "chunkEvents", str(d.chunk_events))),
             int(conf.get(_CONF + "maxKeys", str(d.max_keys))),
+            conf.get(_CONF + "enabled", "true").lower() == "true",
         )
 
 
@@ -68,14 +70,17 @@ class Fill:
     base: Column | None = None
 
 
-def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame | None:
     """Keys with at least ``skew.min_events`` rows and their chunk width.
 
     Returns ``key, _lo, _width``: a row's chunk is ``floor((time - _lo) / _width)``,
     with the width chosen so a key spread evenly over its time range gets
     chunks of about ``skew.chunk_events`` rows.  At most ``skew.max_keys`` keys
-    are returned, the ones with most rows.
+    are returned, the ones with most rows.  Returns None when splitting is
+    switched off.
     """
+    if not skew.enabled:
+        return None
     agg = (
         rows.groupBy(key)
         .agg(

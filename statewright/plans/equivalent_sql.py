@@ -531,3 +531,87 @@ EQUIVALENT_SQL.update(
         "overlapping_savings_versions": _version_pairs("savings_accounts", "savings_account_id", "sav", True),
     }
 )
+
+
+def _per_second(domain: str, src: str) -> str:
+    """Per record and second, the state after the second's last event."""
+    fields = ", ".join(_names(domain))
+    return f"""SELECT id, t, {fields} FROM (
+    SELECT *, floor(ts / 1000)::BIGINT AS t,
+      row_number() OVER (PARTITION BY id, floor(ts / 1000) ORDER BY ts DESC, seq DESC) AS rk
+    FROM {src}) WHERE rk = 1"""
+
+
+ACCOUNT_TIMELINE_SQL = f"""WITH {_distinct("account_log", "aev")},
+{_states("accounts", "ast", "aev")},
+{_distinct("card_log", "cev")},
+{_states("cards", "cst", "cev")},
+{_distinct("savings_log", "sev")},
+{_states("savings_accounts", "sst", "sev")},
+a1 AS ({_per_second("accounts", "ast")}),
+c1 AS ({_per_second("cards", "cst")}),
+s1 AS ({_per_second("savings_accounts", "sst")}),
+ccand AS (SELECT DISTINCT c.t, c.card_id AS k, a.id AS acc_id FROM c1 c JOIN a1 a ON a.card_id = c.card_id
+          WHERE c.card_id <> ''),
+cchk AS (SELECT x.acc_id, x.t FROM ccand x ASOF JOIN a1 a ON a.id = x.acc_id AND a.t <= x.t WHERE a.card_id = x.k),
+scand AS (SELECT DISTINCT s.t, s.savings_account_id AS k, a.id AS acc_id FROM s1 s
+          JOIN a1 a ON a.savings_account_id = s.savings_account_id WHERE s.savings_account_id <> ''),
+schk AS (SELECT x.acc_id, x.t FROM scand x ASOF JOIN a1 a ON a.id = x.acc_id AND a.t <= x.t
+         WHERE a.savings_account_id = x.k),
+inst AS (SELECT id AS acc_id, t FROM a1 UNION SELECT * FROM cchk UNION SELECT * FROM schk),
+ia AS (SELECT i.acc_id, i.t, a.account_id, a.name, a.address, a.phone_number, a.email, a.card_id, a.savings_account_id
+       FROM inst i ASOF JOIN a1 a ON a.id = i.acc_id AND a.t <= i.t),
+ic AS (SELECT ia.acc_id, ia.t, arg_max(c1, (c1.t, c1.id)) AS c FROM ia JOIN c1
+       ON c1.card_id = ia.card_id AND ia.card_id <> '' AND c1.t <= ia.t GROUP BY ia.acc_id, ia.t),
+isv AS (SELECT ia.acc_id, ia.t, arg_max(s1, (s1.t, s1.id)) AS s FROM ia JOIN s1
+       ON s1.savings_account_id = ia.savings_account_id AND ia.savings_account_id <> '' AND s1.t <= ia.t
+       GROUP BY ia.acc_id, ia.t),
+nx AS (SELECT ia.*, lead(ia.t) OVER (PARTITION BY ia.acc_id ORDER BY ia.t) AS next_t FROM ia)
+SELECT nx.acc_id, to_timestamp(nx.t) AS valid_from,
+  coalesce(to_timestamp(next_t), TIMESTAMPTZ '2999-12-31 00:00:00+00') AS valid_to,
+  CASE WHEN next_t IS NULL THEN 1 ELSE 0 END AS is_current,
+  nx.account_id AS acc_account_id, nx.name AS acc_name, nx.address AS acc_address,
+  nx.phone_number AS acc_phone_number, nx.email AS acc_email, nx.card_id AS acc_card_id,
+  nx.savings_account_id AS acc_savings_account_id,
+  c.id AS card_rec_id, c.card_id AS card_card_id, c.card_number AS card_card_number,
+  c.credit_used AS card_credit_used, c.monthly_limit AS card_monthly_limit, c.status AS card_status,
+  s.id AS sav_id, s.savings_account_id AS sav_savings_account_id, s.balance AS sav_balance,
+  s.interest_rate_percent AS sav_interest_rate_percent, s.status AS sav_status
+FROM nx LEFT JOIN ic ON ic.acc_id = nx.acc_id AND ic.t = nx.t
+LEFT JOIN isv ON isv.acc_id = nx.acc_id AND isv.t = nx.t
+"""
+
+_AS_OF_MS = 1751328000000
+
+ACCOUNTS_AS_OF_SQL = f"""WITH {_distinct("account_log")},
+{_states("accounts", "st", "(SELECT * FROM ev WHERE ts <= " + str(_AS_OF_MS) + ")")}
+SELECT id, ts AS as_of_ts, {", ".join(_names("accounts"))} FROM st WHERE next_ts IS NULL
+"""
+
+BANK_SNAPSHOT_AS_OF_SQL = f"""WITH {_distinct("account_log", "aev")},
+{_states("accounts", "ast", "(SELECT * FROM aev WHERE ts <= " + str(_AS_OF_MS) + ")")},
+{_distinct("card_log", "cev")},
+{_states("cards", "cst", "(SELECT * FROM cev WHERE ts <= " + str(_AS_OF_MS) + ")")},
+{_distinct("savings_log", "sev")},
+{_states("savings_accounts", "sst", "(SELECT * FROM sev WHERE ts <= " + str(_AS_OF_MS) + ")")},
+a AS (SELECT * FROM ast WHERE next_ts IS NULL),
+c AS (SELECT card_id, arg_max(cst, (ts, id)) AS r FROM cst WHERE next_ts IS NULL AND card_id <> '' GROUP BY card_id),
+s AS (SELECT savings_account_id, arg_max(sst, (ts, id)) AS r FROM sst WHERE next_ts IS NULL
+      AND savings_account_id <> '' GROUP BY savings_account_id)
+SELECT a.id AS acc_id, a.account_id AS acc_account_id, a.name AS acc_name, a.address AS acc_address,
+  a.phone_number AS acc_phone_number, a.email AS acc_email, a.card_id AS acc_card_id,
+  a.savings_account_id AS acc_savings_account_id,
+  c.r.id AS card_rec_id, c.r.card_id AS card_card_id, c.r.card_number AS card_card_number,
+  c.r.credit_used AS card_credit_used, c.r.monthly_limit AS card_monthly_limit, c.r.status AS card_status,
+  s.r.id AS sav_id, s.r.savings_account_id AS sav_savings_account_id, s.r.balance AS sav_balance,
+  s.r.interest_rate_percent AS sav_interest_rate_percent, s.r.status AS sav_status
+FROM a LEFT JOIN c ON c.card_id = a.card_id LEFT JOIN s ON s.savings_account_id = a.savings_account_id
+"""
+
+EQUIVALENT_SQL.update(
+    {
+        "account_timeline": ACCOUNT_TIMELINE_SQL,
+        "accounts_as_of": ACCOUNTS_AS_OF_SQL,
+        "bank_snapshot_as_of": BANK_SNAPSHOT_AS_OF_SQL,
+    }
+)

@@ -15,6 +15,7 @@ from statewright.operators import events as ev_ops
 from statewright.operators import joins as j_ops
 from statewright.operators import ownership as own_ops
 from statewright.operators import quality as q_ops
+from statewright.operators import timeline as tl_ops
 from statewright.operators import transactions as tx_ops
 from statewright.operators.rank import top_k
 from statewright.operators.scan import Skew
@@ -448,3 +449,41 @@ def overlapping_savings_versions(spark: SparkSession, root: str) -> DataFrame:
         F.col("p_id").alias("acc_id"), F.col("p_seq").alias("acc_seq"), F.col("c_id").alias("sav_rec_id"),
         F.col("c_seq").alias("sav_seq"), "savings_account_id", "valid_from", "valid_to",
     )
+
+
+# -- timelines and point-in-time views --------------------------------------------------
+
+# Default instant of the point-in-time views: 2025-07-01 00:00:00 UTC in epoch milliseconds.
+DEFAULT_AS_OF_MS = 1751328000000
+
+
+def account_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """One row per account and change instant with the card and savings account it links then."""
+    acc, cards, sav = _banking(spark, root)
+    return tl_ops.account_timeline(acc, cards, sav, Skew.from_session(spark))
+
+
+def accounts_as_of(spark: SparkSession, root: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Every account's state after its last event at or before the instant."""
+    dom = load_domain(spark, root, ACCOUNTS)
+    cur = current_state(dom, dom.events.where(F.col("ts") <= as_of_ms))
+    return cur.select("id", F.col("last_ts").alias("as_of_ts"), *dom.field_names)
+
+
+def bank_snapshot_as_of(spark: SparkSession, root: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Each account as of the instant with the card and savings account it linked then."""
+    acc, cards, sav = _banking(spark, root)
+    at = F.col("ts") <= as_of_ms
+    a = j_ops.prefixed(current_state(acc, acc.events.where(at)), "acc_", "acc_id", acc.field_names)
+
+    def child(dom, prefix, id_name, key):
+        cur = current_state(dom, dom.events.where(at)).where(j_ops.linkable(F.col(key)))
+        best = cur.groupBy(key).agg(F.max_by(F.struct("id", *dom.field_names), F.struct("last_ts", "id")).alias("_b"))
+        return best.select(
+            F.col("_b.id").alias(id_name), *[F.col("_b").getField(n).alias(prefix + n) for n in dom.field_names]
+        )
+
+    c = child(cards, "card_", "card_rec_id", "card_id")
+    s = child(sav, "sav_", "sav_id", "savings_account_id")
+    ac = j_ops.link_join(a, c, "acc_card_id", "card_card_id", "left")
+    return j_ops.link_join(ac, s, "acc_savings_account_id", "sav_savings_account_id", "left")
