@@ -112,7 +112,7 @@ def ordered_scan(
 
     Adds, per row: ``position`` (1-based place in the key's order),
     ``prev_<c>`` and ``next_<c>`` for each column ``c`` in ``neighbours`` (null
-    at the ends), each fill's value after the row under its name and, with
+    at the ends; the order columns must identify a row within its key), each fill's value after the row under its name and, with
     ``before``, its value before the row as ``<name>__before`` (null on the
     key's first row).  ``hot`` is the output of ``hot_keys`` or None.
     """
@@ -155,13 +155,16 @@ def ordered_scan(
     scanned = x.select("*", *win)
 
     if split:
+        # Neighbour columns beyond the order ride along in the chunk's first and
+        # last row; order columns come first, so min and max still pick by order.
+        extra = [c for c in neighbours if c not in order]
         summary = (
             x.where("_hot")
             .groupBy(key, "_chunk")
             .agg(
                 F.count(F.lit(1)).alias("_n"),
-                F.min(F.struct(*order)).alias("_first"),
-                F.max(F.struct(*order)).alias("_last"),
+                F.min(F.struct(*order, *extra)).alias("_first"),
+                F.max(F.struct(*order, *extra)).alias("_last"),
                 *[
                     F.max_by(f"_p{i}", F.when(F.col(f"_p{i}").isNotNull(), F.struct(*order))).alias(f"_l{i}")
                     for i in range(len(fills))

@@ -615,3 +615,98 @@ EQUIVALENT_SQL.update(
         "bank_snapshot_as_of": BANK_SNAPSHOT_AS_OF_SQL,
     }
 )
+
+
+def _runs(domain: str, src: str, cols: list[str], name: str = "g") -> str:
+    """CTE numbering runs of consecutive versions equal in ``cols`` (gaps and islands)."""
+    lags = ", ".join(f"lag({c}) OVER (PARTITION BY id ORDER BY ts, seq) AS _pv_{c}" for c in cols)
+    diff = " OR ".join(f"{c} IS DISTINCT FROM _pv_{c}" for c in cols)
+    return f"""{name}0 AS (
+  SELECT *, {lags},
+    to_timestamp(floor(ts / 1000)) AS eff_from,
+    coalesce(to_timestamp(floor(next_ts / 1000)), TIMESTAMPTZ '2999-12-31 00:00:00+00') AS eff_to
+  FROM {src}
+),
+{name} AS (
+  SELECT *, sum(CASE WHEN event_no = 1 OR {diff} THEN 1 ELSE 0 END)
+    OVER (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+  FROM {name}0
+)"""
+
+
+ACCOUNT_LINK_INTERVALS_SQL = f"""WITH {_distinct("account_log")},
+{_states("accounts")},
+{_runs("accounts", "st", ["card_id"], "gc")},
+{_runs("accounts", "st", ["savings_account_id"], "gs")}
+SELECT id, 'card' AS link_type, any_value(card_id) AS link_value, min(eff_from) AS valid_from,
+  max(eff_to) AS valid_to, count(*) AS versions
+FROM gc WHERE card_id IS NOT NULL AND card_id <> '' GROUP BY id, grp
+UNION ALL
+SELECT id, 'savings', any_value(savings_account_id), min(eff_from), max(eff_to), count(*)
+FROM gs WHERE savings_account_id IS NOT NULL AND savings_account_id <> '' GROUP BY id, grp
+"""
+
+SAVINGS_RATE_PERIODS_SQL = f"""WITH {_distinct("savings_log")},
+{_states("savings_accounts")},
+{_runs("savings_accounts", "st", ["interest_rate_percent"])}
+SELECT id, any_value(interest_rate_percent) AS rate, min(eff_from) AS valid_from, max(eff_to) AS valid_to,
+  count(*) AS versions
+FROM g GROUP BY id, grp
+"""
+
+
+def _compacted(i: int, domain: str) -> str:
+    cols = _names(domain)
+    obj = _json_no_nulls("{" + ", ".join(f"'{c}': {c}" for c in sorted(cols)) + "}")
+    return f"""SELECT '{domain}' AS domain, id, min(eff_from) AS valid_from, max(eff_to) AS valid_to, count(*) AS versions,
+  CASE WHEN grp = max(grp) OVER (PARTITION BY id) THEN 1 ELSE 0 END AS is_current,
+  any_value({obj}) AS state_json
+FROM g{i} GROUP BY id, grp"""
+
+
+COMPACTED_HISTORY_SQL = (
+    "WITH "
+    + ",\n".join(
+        f"{_distinct(t, f'ev{i}')},\n{_states(d, f'st{i}', f'ev{i}')},\n{_runs(d, f'st{i}', _names(d), f'g{i}')}"
+        for i, (d, t) in enumerate(_DOMAIN_TABLES)
+    )
+    + "\n"
+    + "\nUNION ALL\n".join(_compacted(i, d) for i, (d, _) in enumerate(_DOMAIN_TABLES))
+)
+
+CARD_STATUS_DURATIONS_SQL = f"""WITH {_distinct("card_log")},
+{_states("cards")},
+b AS (SELECT *, lag(status) OVER (PARTITION BY id ORDER BY ts, seq) AS pv FROM st)
+SELECT id, status, sum(coalesce(next_ts, greatest(1767225600000, ts)) - ts) AS duration_ms,
+  count(*) FILTER (WHERE event_no = 1 OR status IS DISTINCT FROM pv) AS periods
+FROM b WHERE status IS NOT NULL GROUP BY id, status
+"""
+
+_MONTHS = """m AS (SELECT epoch_ms(make_timestamp(2025, 1, 1, 0, 0, 0) + to_months(i)) AS me,
+  CAST(make_timestamp(2025, 1, 1, 0, 0, 0) + to_months(i - 1) AS DATE) AS month FROM range(1, 13) r(i))"""
+
+MONTH_END_SAVINGS_BALANCES_SQL = f"""WITH {_distinct("savings_log")},
+{_states("savings_accounts")},
+{_MONTHS}
+SELECT id, month, balance, interest_rate_percent, status
+FROM st JOIN m ON st.ts < m.me AND (st.next_ts IS NULL OR st.next_ts >= m.me)
+"""
+
+MONTH_END_CARD_UTILIZATION_SQL = f"""WITH {_distinct("card_log")},
+{_states("cards")},
+{_MONTHS}
+SELECT id, month, credit_used, monthly_limit, status,
+  CASE WHEN monthly_limit <> 0 THEN credit_used / monthly_limit END AS utilization
+FROM st JOIN m ON st.ts < m.me AND (st.next_ts IS NULL OR st.next_ts >= m.me)
+"""
+
+EQUIVALENT_SQL.update(
+    {
+        "account_link_intervals": ACCOUNT_LINK_INTERVALS_SQL,
+        "savings_rate_periods": SAVINGS_RATE_PERIODS_SQL,
+        "compacted_history": COMPACTED_HISTORY_SQL,
+        "card_status_durations": CARD_STATUS_DURATIONS_SQL,
+        "month_end_savings_balances": MONTH_END_SAVINGS_BALANCES_SQL,
+        "month_end_card_utilization": MONTH_END_CARD_UTILIZATION_SQL,
+    }
+)

@@ -14,6 +14,7 @@ from statewright.functions.time import ts_second, utc_day, utc_month
 from statewright.operators import events as ev_ops
 from statewright.operators import joins as j_ops
 from statewright.operators import ownership as own_ops
+from statewright.operators import periods as p_ops
 from statewright.operators import quality as q_ops
 from statewright.operators import timeline as tl_ops
 from statewright.operators import transactions as tx_ops
@@ -487,3 +488,84 @@ def bank_snapshot_as_of(spark: SparkSession, root: str, as_of_ms: int = DEFAULT_
     s = child(sav, "sav_", "sav_id", "savings_account_id")
     ac = j_ops.link_join(a, c, "acc_card_id", "card_card_id", "left")
     return j_ops.link_join(ac, s, "acc_savings_account_id", "sav_savings_account_id", "left")
+
+
+# -- periods and runs -------------------------------------------------------------------
+
+# End of the reporting year, 2026-01-01 00:00:00 UTC, in epoch milliseconds.
+YEAR_END_MS = 1767225600000
+# Month ends of the reporting year: the first instants of 2025-02 .. 2026-01 (UTC), epoch milliseconds.
+MONTH_ENDS_MS = [
+    1738368000000, 1740787200000, 1743465600000, 1746057600000, 1748736000000, 1751328000000,
+    1754006400000, 1756684800000, 1759276800000, 1761955200000, 1764547200000, 1767225600000,
+]
+
+
+def account_link_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken intervals during which an account linked one card or one savings account."""
+    dom = load_domain(spark, root, ACCOUNTS)
+    keys = {"card": "card_id", "savings": "savings_account_id"}
+    v = versions(dom, before=True, fields=list(keys.values()))
+    parts = []
+    for link_type, key in keys.items():
+        r = p_ops.runs(v, p_ops.changed([key]), [key], dom.hot())
+        parts.append(
+            r.where(j_ops.linkable(F.col(key))).select(
+                "id", F.lit(link_type).alias("link_type"), F.col(key).alias("link_value"), "valid_from", "valid_to", "versions"
+            )
+        )
+    return _union(parts)
+
+
+def savings_rate_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of constant interest rate per savings account (null equals null)."""
+    dom = load_domain(spark, root, SAVINGS)
+    v = versions(dom, before=True, fields=["interest_rate_percent"])
+    r = p_ops.runs(v, p_ops.changed(["interest_rate_percent"]), ["interest_rate_percent"], dom.hot())
+    return r.select("id", F.col("interest_rate_percent").alias("rate"), "valid_from", "valid_to", "versions")
+
+
+def compacted_history(spark: SparkSession, root: str) -> DataFrame:
+    """History with consecutive identical versions merged into one."""
+    parts = []
+    for dom in _domains(spark, root):
+        v = versions(dom, before=True)
+        r = p_ops.runs(v, p_ops.changed(dom.field_names), dom.field_names, dom.hot())
+        parts.append(
+            r.select(
+                F.lit(dom.name).alias("domain"), "id", "valid_from", "valid_to", "versions", "is_current",
+                dom.state_json().alias("state_json"),
+            )
+        )
+    return _union(parts)
+
+
+def card_status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Milliseconds each card spent in each status, and in how many separate periods."""
+    dom = load_domain(spark, root, CARDS)
+    v = versions(dom, before=True, fields=["status"])
+    end = F.coalesce(F.col("next_ts"), F.greatest(F.lit(YEAR_END_MS), F.col("ts")))
+    return (
+        v.where(F.col("status").isNotNull())
+        .groupBy("id", "status")
+        .agg(
+            F.sum(end - F.col("ts")).cast("long").alias("duration_ms"),
+            F.count(F.when(p_ops.changed(["status"]), 1)).alias("periods"),
+        )
+    )
+
+
+def month_end_savings_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Balance, rate and status of every savings account at each month end."""
+    dom = load_domain(spark, root, SAVINGS)
+    cols = ["balance", "interest_rate_percent", "status"]
+    return p_ops.month_end_states(versions(dom, fields=cols), MONTH_ENDS_MS, cols)
+
+
+def month_end_card_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Credit used, limit, status and utilisation of every card at each month end."""
+    dom = load_domain(spark, root, CARDS)
+    cols = ["credit_used", "monthly_limit", "status"]
+    m = p_ops.month_end_states(versions(dom, fields=cols), MONTH_ENDS_MS, cols)
+    util = F.when(F.col("monthly_limit") != 0, F.col("credit_used") / F.col("monthly_limit"))
+    return m.withColumn("utilization", util.cast("double"))
