@@ -710,3 +710,104 @@ EQUIVALENT_SQL.update(
         "month_end_card_utilization": MONTH_END_CARD_UTILIZATION_SQL,
     }
 )
+
+
+def _text_map(cols: list[str], prefix: str = "") -> str:
+    items = ", ".join(f"{{'k': '{c}', 'v': CAST({prefix}{c} AS VARCHAR)}}" for c in sorted(cols))
+    return f"map_from_entries(list_filter([{items}], lambda x: x.v IS NOT NULL))"
+
+
+def _links(domain: str) -> str:
+    keys = [k for k in ("card_id", "savings_account_id") if k in _names(domain)]
+    if domain == "cards":
+        keys = ["card_id"]
+    elif domain == "savings_accounts":
+        keys = ["savings_account_id"]
+    return _text_map(keys)
+
+
+GENERIC_CURRENT_STATE_SQL = _per_domain(
+    "SELECT '{d}' AS domain, id, ts AS last_ts, {{state{i}}} AS state, {{links{i}}} AS links FROM st{i} "
+    "WHERE next_ts IS NULL"
+).format(
+    **{f"state{i}": _text_map(_names(d)) for i, (d, _) in enumerate(_DOMAIN_TABLES)},
+    **{f"links{i}": _links(d) for i, (d, _) in enumerate(_DOMAIN_TABLES)},
+)
+
+GENERIC_HISTORY_SQL = _per_domain(
+    "SELECT '{d}' AS domain, id, seq, to_timestamp(floor(ts / 1000)) AS eff_from, "
+    "coalesce(to_timestamp(floor(next_ts / 1000)), TIMESTAMPTZ '2999-12-31 00:00:00+00') AS eff_to, "
+    "CASE WHEN next_ts IS NULL THEN 1 ELSE 0 END AS is_current, {{state{i}}} AS state FROM st{i}"
+).format(**{f"state{i}": _text_map(_names(d)) for i, (d, _) in enumerate(_DOMAIN_TABLES)})
+
+HISTORY_TABLES_SQL = _per_domain(
+    "SELECT '{d}' AS domain, id, seq, to_timestamp(floor(ts / 1000)) AS eff_from, "
+    "coalesce(to_timestamp(floor(next_ts / 1000)), TIMESTAMPTZ '2999-12-31 00:00:00+00') AS eff_to, "
+    "CASE WHEN next_ts IS NULL THEN 1 ELSE 0 END AS is_current, {{ck{i}}} AS card_id, {{sk{i}}} AS savings_account_id, "
+    "{{js{i}}} AS state_json FROM st{i}"
+).format(
+    **{f"ck{i}": ("card_id" if d in ("accounts", "cards") else "CAST(NULL AS VARCHAR)") for i, (d, _) in enumerate(_DOMAIN_TABLES)},
+    **{
+        f"sk{i}": ("savings_account_id" if d in ("accounts", "savings_accounts") else "CAST(NULL AS VARCHAR)")
+        for i, (d, _) in enumerate(_DOMAIN_TABLES)
+    },
+    **{
+        f"js{i}": _json_no_nulls("{" + ", ".join(f"'{c}': {c}" for c in sorted(_names(d))) + "}")
+        for i, (d, _) in enumerate(_DOMAIN_TABLES)
+    },
+)
+
+
+def _payload_rows(i: int, d: str) -> str:
+    parts = []
+    for section in ("data", "set"):
+        fields = [f for f, h, _ in _FIELDS[d][1] if ("d" if section == "data" else "s") in h]
+        col = 'data' if section == "data" else '"set"'
+        items = ", ".join(
+            f"{{'section': '{section}', 'field': '{f}', 'value': CAST({col}.{f} AS VARCHAR)}}" for f in fields
+        )
+        parts.append(f"[{items}]")
+    return f"""SELECT '{d}' AS domain, seq, id, e.section, e.field, e.value FROM (
+  SELECT seq, id, unnest(list_filter(list_concat({parts[0]}, {parts[1]}), lambda x: x.value IS NOT NULL)) AS e
+  FROM ev{i})"""
+
+
+PAYLOAD_FIELD_VALUES_SQL = (
+    "WITH "
+    + ",\n".join(_distinct(t, f"ev{i}") for i, (d, t) in enumerate(_DOMAIN_TABLES))
+    + "\n"
+    + "\nUNION ALL\n".join(_payload_rows(i, d) for i, (d, _) in enumerate(_DOMAIN_TABLES))
+)
+
+
+def _audit_rows(i: int, d: str) -> str:
+    fields = [(f, c) for f, h, c in _FIELDS[d][1] if "s" in h]
+    lags = ", ".join(f"lag({f}) OVER (PARTITION BY id ORDER BY ts, seq) AS b_{f}" for f, _ in fields)
+    items = ", ".join(
+        f"CASE WHEN \"set\".{f} IS NOT NULL AND CAST(\"set\".{f} AS {c or 'VARCHAR'}) "
+        f"IS DISTINCT FROM CAST(b_{f} AS {c or 'VARCHAR'}) "
+        f"THEN {{'field': '{f}', 'old_value': CAST(b_{f} AS VARCHAR), "
+        f"'new_value': CAST(CAST(\"set\".{f} AS {c or 'VARCHAR'}) AS VARCHAR)}} END"
+        for f, c in fields
+    )
+    return f"""SELECT '{d}' AS domain, seq, id, ts, e.field, e.old_value, e.new_value FROM (
+  SELECT seq, id, ts, unnest(list_filter([{items}], lambda x: x IS NOT NULL)) AS e
+  FROM (SELECT *, {lags} FROM st{i}))"""
+
+
+FIELD_CHANGE_AUDIT_SQL = (
+    "WITH "
+    + ",\n".join(f"{_distinct(t, f'ev{i}')},\n{_states(d, f'st{i}', f'ev{i}')}" for i, (d, t) in enumerate(_DOMAIN_TABLES))
+    + "\n"
+    + "\nUNION ALL\n".join(_audit_rows(i, d) for i, (d, _) in enumerate(_DOMAIN_TABLES))
+)
+
+EQUIVALENT_SQL.update(
+    {
+        "generic_current_state": GENERIC_CURRENT_STATE_SQL,
+        "generic_history": GENERIC_HISTORY_SQL,
+        "history_tables": HISTORY_TABLES_SQL,
+        "payload_field_values": PAYLOAD_FIELD_VALUES_SQL,
+        "field_change_audit": FIELD_CHANGE_AUDIT_SQL,
+    }
+)

@@ -21,8 +21,9 @@ from statewright.operators import transactions as tx_ops
 from statewright.operators.rank import top_k
 from statewright.operators.scan import Skew
 from statewright.operators.state import current_state, load_domain, versions
-from statewright.sources.logs import read_log
-from statewright.spec import ACCOUNTS, BANKING, CARDS, SAVINGS
+from statewright.functions.payload import value_text
+from statewright.sources.logs import read_log, read_table
+from statewright.spec import ACCOUNTS, BANKING, CARDS, SAVINGS, specs_from_table
 
 
 # -- flattening -------------------------------------------------------------------------
@@ -569,3 +570,104 @@ def month_end_card_utilization(spark: SparkSession, root: str) -> DataFrame:
     m = p_ops.month_end_states(versions(dom, fields=cols), MONTH_ENDS_MS, cols)
     util = F.when(F.col("monthly_limit") != 0, F.col("credit_used") / F.col("monthly_limit"))
     return m.withColumn("utilization", util.cast("double"))
+
+
+# -- open-schema (map) views ------------------------------------------------------------
+
+
+def _configured(spark: SparkSession, root: str):
+    """Domains as configured by the ``domain_specs`` table."""
+    specs = specs_from_table(read_table(spark, root, "domain_specs"))
+    return [load_domain(spark, root, s) for s in specs]
+
+
+def _links_map(dom) -> F.Column:
+    keys = [k for k in dom.spec.link_keys if k in dom.field_names]
+    if not keys:
+        return F.create_map().cast("map<string,string>")
+    m = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(k).cast("string") for k in keys]))
+    return F.map_filter(m, lambda k, v: v.isNotNull())
+
+
+def generic_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every configured record type as a field-to-text map, with its links."""
+    return _union(
+        [
+            current_state(dom).select(
+                F.lit(dom.name).alias("domain"), "id", "last_ts", dom.state_map().alias("state"),
+                _links_map(dom).alias("links"),
+            )
+            for dom in _configured(spark, root)
+        ]
+    )
+
+
+def generic_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of every configured record type, each state as a field-to-text map."""
+    return _union(
+        [
+            versions(dom).select(
+                F.lit(dom.name).alias("domain"), "id", "seq", "eff_from", "eff_to", "is_current",
+                dom.state_map().alias("state"),
+            )
+            for dom in _configured(spark, root)
+        ]
+    )
+
+
+def payload_field_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-null payload field of every event as a (section, field, value) row."""
+    parts = []
+    for dom in _domains(spark, root):
+        entries = []
+        for section in ("data", "set"):
+            for f in dom.fields:
+                if (section == "data" and f.in_data) or (section == "set" and f.in_set):
+                    raw = F.col(section).getField(f.name)
+                    entries.append(
+                        F.struct(
+                            F.lit(section).alias("section"),
+                            F.lit(f.name).alias("field"),
+                            value_text(raw, dom.raw.schema[section].dataType[f.name].dataType).alias("value"),
+                        )
+                    )
+        arr = F.filter(F.array(*entries), lambda e: e["value"].isNotNull())
+        parts.append(
+            dom.events.select(F.lit(dom.name).alias("domain"), "seq", "id", F.inline(arr))
+        )
+    return _union(parts)
+
+
+def field_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every field a patch changed: record, time, field, old and new value as text."""
+    parts = []
+    for dom in _domains(spark, root):
+        settable = [f for f in dom.fields if f.in_set]
+        v = versions(dom, before=True, fields=[f.name for f in settable])
+        entries = [
+            F.when(
+                f.set_col.isNotNull() & ~f.set_col.eqNullSafe(F.col(f.name + "__before")),
+                F.struct(
+                    F.lit(f.name).alias("field"),
+                    value_text(F.col(f.name + "__before"), f.dtype).alias("old_value"),
+                    value_text(f.set_col, f.dtype).alias("new_value"),
+                ),
+            )
+            for f in settable
+        ]
+        arr = F.filter(F.array(*entries), lambda e: e.isNotNull())
+        parts.append(v.select(F.lit(dom.name).alias("domain"), "seq", "id", "ts", F.inline(arr)))
+    return _union(parts)
+
+
+def history_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of the three record types with link keys and the state as JSON."""
+    parts = []
+    for dom in _domains(spark, root):
+        parts.append(
+            versions(dom).select(
+                F.lit(dom.name).alias("domain"), "id", "seq", "eff_from", "eff_to", "is_current",
+                *dom.link_cols(), dom.state_json().alias("state_json"),
+            )
+        )
+    return _union(parts)
