@@ -811,3 +811,54 @@ EQUIVALENT_SQL.update(
         "field_change_audit": FIELD_CHANGE_AUDIT_SQL,
     }
 )
+
+
+_LINKS = f"""{_distinct("account_log", "aev")},
+{_states("accounts", "ast", "aev")},
+{_distinct("card_log", "cev")},
+{_states("cards", "cst", "cev")},
+{_distinct("savings_log", "sev")},
+{_states("savings_accounts", "sst", "sev")}"""
+
+DANGLING_LINKS_SQL = f"""WITH {_LINKS}
+SELECT id, 'card' AS link_type, card_id AS link_value, min(ts) AS first_ts, count(*) AS versions
+FROM ast WHERE card_id IS NOT NULL AND card_id <> ''
+  AND card_id NOT IN (SELECT card_id FROM cst WHERE card_id IS NOT NULL)
+GROUP BY id, card_id
+UNION ALL
+SELECT id, 'savings', savings_account_id, min(ts), count(*)
+FROM ast WHERE savings_account_id IS NOT NULL AND savings_account_id <> ''
+  AND savings_account_id NOT IN (SELECT savings_account_id FROM sst WHERE savings_account_id IS NOT NULL)
+GROUP BY id, savings_account_id
+"""
+
+UNLINKED_RECORDS_SQL = f"""WITH {_LINKS}
+SELECT 'cards' AS domain, id, arg_max_null(card_id, (ts, seq)) AS key_value, min(ts) AS first_ts FROM cst
+WHERE id NOT IN (SELECT id FROM cst WHERE card_id IN (SELECT card_id FROM ast WHERE card_id <> ''))
+GROUP BY id
+UNION ALL
+SELECT 'savings_accounts', id, arg_max_null(savings_account_id, (ts, seq)), min(ts) FROM sst
+WHERE id NOT IN (SELECT id FROM sst WHERE savings_account_id IN
+  (SELECT savings_account_id FROM ast WHERE savings_account_id <> ''))
+GROUP BY id
+"""
+
+CONCURRENT_ACTIVE_CARDS_SQL = f"""WITH {_LINKS},
+per AS (SELECT id, ts, coalesce(next_ts, 1767225600000) AS e FROM cst WHERE status = 'ACTIVE'),
+holds AS (SELECT DISTINCT a.id AS acc_id, c.id AS card FROM ast a JOIN cst c ON a.card_id = c.card_id
+          WHERE a.card_id <> ''),
+pairs AS (SELECT x.acc_id, x.card AS card_a, y.card AS card_b FROM holds x JOIN holds y
+          ON x.acc_id = y.acc_id AND x.card < y.card)
+SELECT acc_id, card_a, card_b, sum(least(pa.e, pb.e) - greatest(pa.ts, pb.ts)) AS overlap_ms
+FROM pairs JOIN per pa ON pa.id = card_a JOIN per pb ON pb.id = card_b
+WHERE least(pa.e, pb.e) > greatest(pa.ts, pb.ts)
+GROUP BY ALL
+"""
+
+EQUIVALENT_SQL.update(
+    {
+        "dangling_links": DANGLING_LINKS_SQL,
+        "unlinked_records": UNLINKED_RECORDS_SQL,
+        "concurrent_active_cards": CONCURRENT_ACTIVE_CARDS_SQL,
+    }
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from statewright.functions.time import ts_second, utc_day, utc_month
 from statewright.operators import events as ev_ops
 from statewright.operators import joins as j_ops
+from statewright.operators import links as l_ops
 from statewright.operators import ownership as own_ops
 from statewright.operators import periods as p_ops
 from statewright.operators import quality as q_ops
@@ -22,6 +23,7 @@ from statewright.operators.rank import top_k
 from statewright.operators.scan import Skew
 from statewright.operators.state import current_state, load_domain, versions
 from statewright.functions.payload import value_text
+from statewright.sources import landing
 from statewright.sources.logs import read_log, read_table
 from statewright.spec import ACCOUNTS, BANKING, CARDS, SAVINGS, specs_from_table
 
@@ -671,3 +673,171 @@ def history_tables(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return _union(parts)
+
+
+# -- links between record types ---------------------------------------------------------
+
+_CHILD_KEYS = (("card", CARDS, "card_id"), ("savings", SAVINGS, "savings_account_id"))
+
+
+def dangling_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links held by accounts to card or savings ids that no such record ever carries."""
+    acc = load_domain(spark, root, ACCOUNTS)
+    acc_v = versions(acc, fields=[k for _, _, k in _CHILD_KEYS])
+    parts = []
+    for link_type, spec, key in _CHILD_KEYS:
+        child = load_domain(spark, root, spec)
+        known = versions(child, fields=[key]).where(F.col(key).isNotNull()).select(key).distinct()
+        held = l_ops.held_values(acc_v, key)
+        parts.append(
+            held.join(known, key, "left_anti").select(
+                "id", F.lit(link_type).alias("link_type"), F.col(key).alias("link_value"), "first_ts", "versions"
+            )
+        )
+    return _union(parts)
+
+
+def unlinked_records(spark: SparkSession, root: str) -> DataFrame:
+    """Cards and savings accounts whose key no account ever held."""
+    acc = load_domain(spark, root, ACCOUNTS)
+    acc_v = versions(acc, fields=[k for _, _, k in _CHILD_KEYS])
+    parts = []
+    for _, spec, key in _CHILD_KEYS:
+        child = load_domain(spark, root, spec)
+        child_v = versions(child, fields=[key])
+        held = acc_v.where(j_ops.linkable(F.col(key))).select(key).distinct()
+        linked = l_ops.carried_values(child_v, key).join(held, key, "left_semi").select("id").distinct()
+        per = child_v.groupBy("id").agg(
+            F.max_by(key, F.struct("ts", "seq")).alias("key_value"), F.min("ts").alias("first_ts")
+        )
+        parts.append(
+            per.join(linked, "id", "left_anti").select(F.lit(child.name).alias("domain"), "id", "key_value", "first_ts")
+        )
+    return _union(parts)
+
+
+def concurrent_active_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts holding two cards that were active at the same time, with the overlap."""
+    acc = load_domain(spark, root, ACCOUNTS)
+    cards = load_domain(spark, root, CARDS)
+    acc_v = versions(acc, fields=["card_id"])
+    card_v = versions(cards, before=True, fields=["card_id", "status"])
+    active = l_ops.status_runs(card_v, "ACTIVE", YEAR_END_MS, cards.hot())
+    return l_ops.concurrent_holdings(acc_v, card_v, active)
+
+
+def linked_record_components(spark: SparkSession, root: str) -> DataFrame:
+    """Customer clusters: records connected through card and savings ids accounts linked."""
+    acc, cards, sav = _banking(spark, root)
+    acc_v = versions(acc, fields=[k for _, _, k in _CHILD_KEYS])
+
+    def node(dom):
+        return F.concat(F.lit(dom.name + ":"), F.col("id"))
+
+    nodes = _union([d.events.select(node(d).alias("node")).distinct() for d in (acc, cards, sav)])
+    edges = []
+    for _, spec, key in _CHILD_KEYS:
+        child = cards if spec is CARDS else sav
+        held = acc_v.where(j_ops.linkable(F.col(key))).select(node(acc).alias("node"), F.col(key).alias("v")).distinct()
+        carried = (
+            versions(child, fields=[key]).where(j_ops.linkable(F.col(key)))
+            .select(node(child).alias("node"), F.col(key).alias("v")).distinct()
+        )
+        shared = held.select("v").distinct().join(carried.select("v").distinct(), "v")
+        hub = F.concat(F.lit(key + ":"), F.col("v"))
+        edges.append(held.join(shared, "v", "left_semi").select("node", hub.alias("hub")))
+        edges.append(carried.join(shared, "v", "left_semi").select("node", hub.alias("hub")))
+    comp = l_ops.components(spark, nodes, _union(edges))
+    parts = F.split(F.col("node"), ":", 2)
+    return comp.select(parts[0].alias("domain"), parts[1].alias("id"), "component", "size")
+
+
+# -- estimates --------------------------------------------------------------------------
+
+
+def approx_daily_active_records(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct records changed per table and UTC day.
+
+    Each task builds one HyperLogLog sketch per day (2^14 buckets, about 0.8%
+    standard error) and only sketches are shuffled.  The sketch keeps exact
+    hash lists while a day has few records, so small counts are exact too.
+    """
+    return _union(
+        [
+            read_log(spark, root, s).groupBy(F.lit(s.domain).alias("domain"), utc_day("ts").alias("day")).agg(
+                F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)).cast("double").alias("records_estimate")
+            )
+            for s in BANKING
+        ]
+    )
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of absolute transaction amounts per instrument type."""
+    tx = _transactions(spark, root)
+    q = F.percentile_approx(F.abs("amount"), [0.5, 0.9, 0.99], 100000)
+    return tx.groupBy("domain").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "domain", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
+    )
+
+
+def frequent_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records carrying at least about 1% of their table's events, with their estimated share.
+
+    Shares are counted on raw rows, copies included: copies are rare, so the
+    estimate stays well within its tolerance and no de-duplicating shuffle is
+    needed.  Records are reported from a share of 0.75%, midway between the
+    must-report and must-not-report bounds.
+    """
+    parts = []
+    for s in BANKING:
+        log = read_log(spark, root, s).select(F.lit(s.domain).alias("domain"), "id")
+        per = log.groupBy("domain", "id").agg(F.count(F.lit(1)).alias("_n"))
+        # One row per domain: broadcasting it is bounded by the number of record types.
+        total = F.broadcast(log.groupBy("domain").agg(F.count(F.lit(1)).alias("_t")))
+        parts.append(
+            per.join(total, "domain")
+            .select("domain", "id", (F.col("_n") / F.col("_t")).alias("share_estimate"))
+            .where(F.col("share_estimate") >= 0.0075)
+        )
+    return _union(parts)
+
+
+# -- landed JSON files ------------------------------------------------------------------
+
+
+def _parsed_files(spark: SparkSession, root: str) -> DataFrame:
+    return landing.parse_files(read_table(spark, root, "change_files"))
+
+
+def parse_change_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file parsed into the change-event envelope, with its validity."""
+    return _parsed_files(spark, root).select(
+        "path", "domain", "landed_at", "valid", "id", "op", "ts", "is_create", "payload_json"
+    )
+
+
+def malformed_change_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files that are not valid change events, with the first reason each fails."""
+    return _parsed_files(spark, root).where(~F.col("valid")).select("path", "domain", "reason")
+
+
+def payload_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types valid landed files use, per record type and payload section."""
+    return (
+        landing.payload_fields(_parsed_files(spark, root))
+        .groupBy("domain", "section", "field", "json_type")
+        .agg(F.count(F.lit(1)).alias("files"))
+    )
+
+
+def landing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct valid change events from landed files, with their earliest landing."""
+    return landing.distinct_events(_parsed_files(spark, root)).select(
+        "domain", "id", "op", "ts", "is_create", "payload_json", "path", "landed_at"
+    )
+
+
+def landing_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of the records that arrive as landed files, from their valid events."""
+    return landing.current_state(landing.distinct_events(_parsed_files(spark, root)))
