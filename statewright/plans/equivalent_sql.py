@@ -862,3 +862,28 @@ EQUIVALENT_SQL.update(
         "concurrent_active_cards": CONCURRENT_ACTIVE_CARDS_SQL,
     }
 )
+
+
+def _current_json(i: int, d: str) -> str:
+    obj = _json_no_nulls("{" + ", ".join(f"'{c}': {c}" for c in sorted(_names(d))) + "}")
+    ck = "card_id" if d in ("accounts", "cards") else "CAST(NULL AS VARCHAR)"
+    sk = "savings_account_id" if d in ("accounts", "savings_accounts") else "CAST(NULL AS VARCHAR)"
+    return (
+        f"SELECT '{d}' AS domain, id, ts AS last_ts, {ck} AS card_id, {sk} AS savings_account_id, "
+        f"{obj} AS state_json FROM st{i} WHERE next_ts IS NULL"
+    )
+
+
+CURRENT_STATE_UPSERT_SQL = (
+    "WITH "
+    + ",\n".join(f"{_distinct(t, f'ev{i}')},\n{_states(d, f'st{i}', f'ev{i}')}" for i, (d, t) in enumerate(_DOMAIN_TABLES))
+    + "\n"
+    + "\nUNION ALL\n".join(_current_json(i, d) for i, (d, _) in enumerate(_DOMAIN_TABLES))
+)
+
+EQUIVALENT_SQL.update(
+    {
+        "current_state_upsert": CURRENT_STATE_UPSERT_SQL,
+        "history_late_merge": HISTORY_TABLES_SQL,
+    }
+)

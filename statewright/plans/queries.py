@@ -21,7 +21,9 @@ from statewright.operators import timeline as tl_ops
 from statewright.operators import transactions as tx_ops
 from statewright.operators.rank import top_k
 from statewright.operators.scan import Skew
-from statewright.operators.state import current_state, load_domain, versions
+from statewright.operators.state import current_state, domain_from_log, load_domain, versions
+from statewright.plans import incremental as inc
+from statewright.session import work_folder
 from statewright.functions.payload import value_text
 from statewright.sources import landing
 from statewright.sources.logs import read_log, read_table
@@ -841,3 +843,55 @@ def landing_ingest(spark: SparkSession, root: str) -> DataFrame:
 def landing_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Current state of the records that arrive as landed files, from their valid events."""
     return landing.current_state(landing.distinct_events(_parsed_files(spark, root)))
+
+
+# -- incremental maintenance ------------------------------------------------------------
+
+# Default cut between the stored tables and the merged batch: 2025-10-01 00:00:00 UTC.
+DEFAULT_CUTOFF_MS = 1759276800000
+
+
+def _split_by_arrival(log: DataFrame, cutoff_ms: int):
+    before = F.col("ingested_at") < F.timestamp_millis(F.lit(cutoff_ms))
+    return log.where(before), log.where(~before)
+
+
+def current_state_upsert(spark: SparkSession, root: str, cutoff_ms: int = DEFAULT_CUTOFF_MS) -> DataFrame:
+    """Current tables built from rows that arrived before the cutoff, then upserted with the rest."""
+    base = work_folder(spark, "current-state")
+    parts = []
+    for spec in BANKING:
+        log = read_log(spark, root, spec)
+        old, batch = _split_by_arrival(log, cutoff_ms)
+        path = f"{base}/{spec.domain}"
+        inc.build_current_store(domain_from_log(spec, old), path)
+        inc.upsert_current_store(spark, spec, batch, path)
+        dom = domain_from_log(spec, log)
+        cur = inc.read_current_store(spark, dom, path)
+        parts.append(
+            cur.select(
+                F.lit(spec.domain).alias("domain"), "id", "last_ts", *dom.link_cols(), dom.state_json().alias("state_json")
+            )
+        )
+    return _union(parts)
+
+
+def history_late_merge(spark: SparkSession, root: str, cutoff_ms: int = DEFAULT_CUTOFF_MS) -> DataFrame:
+    """Histories built from rows that arrived before the cutoff, then merged with the rest."""
+    base = work_folder(spark, "history")
+    parts = []
+    for spec in BANKING:
+        log = read_log(spark, root, spec)
+        old, batch = _split_by_arrival(log, cutoff_ms)
+        path = f"{base}/{spec.domain}"
+        inc.build_history_store(domain_from_log(spec, old), path)
+        inc.merge_history_store(spark, spec, batch, path)
+        dom = domain_from_log(spec, log)
+        v = inc.read_history_store(spark, path)
+        parts.append(
+            v.select(
+                F.lit(spec.domain).alias("domain"), "id", "seq", "eff_from", "eff_to", "is_current",
+                *dom.link_cols(), dom.state_json().alias("state_json"),
+            )
+        )
+    return _union(parts)

@@ -8,6 +8,9 @@ folder only where the cluster names none.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -34,3 +37,18 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for tables a job writes on its way to a result.
+
+    It lies under the session's checkpoint folder, which a cluster shares
+    between its machines.  Only a local session without one gets a new
+    temporary folder on this machine.
+    """
+    base = checkpoint_folder(spark)
+    if base:
+        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"{name}-")
+    raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
