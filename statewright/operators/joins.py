@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statewright.operators.scan import Fill, Skew, hot_keys, ordered_scan
+from statewright.operators.scan import Fill, Skew, hot_keys, ordered_scan, staged
 
 
 def prefixed(df: DataFrame, prefix: str, id_name: str, cols: list[str]) -> DataFrame:
@@ -86,7 +86,7 @@ def overlap_pairs(parent_v: DataFrame, child_v: DataFrame, key: str, skew: Skew)
     # Each parent version once per child record of its key, and vice versa.
     p_rows = p.join(c_recs, "_k").withColumnRenamed("rec", "_p")
     c_rows = c.join(p_recs, "_k").withColumnRenamed("rec", "_c")
-    u = p_rows.unionByName(c_rows).withColumn("_pair", F.struct("_p", "_c"))
+    u = staged(p_rows.unionByName(c_rows).withColumn("_pair", F.struct("_p", "_c")), skew, "overlap")
     version = F.struct("seq", "eff_from", "eff_to")
     fills = [
         Fill("_pv", F.when(F.col("_kind") == 0, version)),

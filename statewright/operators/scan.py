@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from statewright.session import materialize
+
 _CONF = "spark.statewright.skew."
 
 
@@ -97,6 +99,16 @@ def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame
     return agg.select(key, "_lo", width.alias("_width"))
 
 
+def staged(rows: DataFrame, skew: Skew, name: str = "scan-input") -> DataFrame:
+    """Store a derived input before a split scan (see ``session.materialize``).
+
+    A split scan reads its input for hot-key counts, rows and chunk
+    summaries; storing a derived input first computes it once.  Without
+    splitting the input is read once and passes through unchanged.
+    """
+    return materialize(rows.sparkSession, rows, name) if skew.enabled else rows
+
+
 def ordered_scan(
     rows: DataFrame,
     key: str,
@@ -137,13 +149,22 @@ def ordered_scan(
     else:
         part = [key]
 
+    # Only the unsplit case skips the explicit exchange: a window alone plans
+    # its own.  With splitting, the window output also feeds the chunk
+    # summaries, and one explicit exchange lets both branches reuse the shuffle.
+    if split:
+        x = x.repartition(*part)
     w = Window.partitionBy(*part).orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prv = w.rowsBetween(Window.unboundedPreceding, -1)
+    extra = [c for c in neighbours if c not in order]
     win = [
         F.row_number().over(w).alias("_rn"),
         F.lead(F.lit(True)).over(w).alias("_more"),
     ]
+    if split:
+        # The chunk's first row rides along, so its last row summarises it.
+        win.append(F.first(F.struct(*order, *extra)).over(run).alias("_head"))
     for c in neighbours:
         win += [F.lag(c).over(w).alias(f"_lag_{c}"), F.lead(c).over(w).alias(f"_lead_{c}")]
     for i, _ in enumerate(fills):
@@ -155,22 +176,17 @@ def ordered_scan(
     scanned = x.select("*", *win)
 
     if split:
-        # Neighbour columns beyond the order ride along in the chunk's first and
-        # last row; order columns come first, so min and max still pick by order.
-        extra = [c for c in neighbours if c not in order]
-        summary = (
-            x.where("_hot")
-            .groupBy(key, "_chunk")
-            .agg(
-                F.count(F.lit(1)).alias("_n"),
-                F.min(F.struct(*order, *extra)).alias("_first"),
-                F.max(F.struct(*order, *extra)).alias("_last"),
-                *[
-                    F.max_by(f"_p{i}", F.when(F.col(f"_p{i}").isNotNull(), F.struct(*order))).alias(f"_l{i}")
-                    for i in range(len(fills))
-                ],
-                *[F.min_by(f"_b{i}", F.struct(*order)).alias(f"_fb{i}") for i, f in enumerate(fills) if f.base is not None],
-            )
+        # The last row of each hot chunk carries the chunk's totals: its row
+        # number is the row count, its running values are the chunk's last
+        # non-null patches and its first-row columns hold the chunk's start.
+        summary = scanned.where(F.col("_hot") & F.col("_more").isNull()).select(
+            key,
+            "_chunk",
+            F.col("_rn").alias("_n"),
+            F.col("_head").alias("_first"),
+            F.struct(*order, *extra).alias("_last"),
+            *[F.col(f"_r{i}").alias(f"_l{i}") for i in range(len(fills))],
+            *[F.col(f"_f{i}").alias(f"_fb{i}") for i, f in enumerate(fills) if f.base is not None],
         )
         cw = Window.partitionBy(key).orderBy("_chunk")
         cprev = cw.rowsBetween(Window.unboundedPreceding, -1)

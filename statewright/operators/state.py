@@ -20,10 +20,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from statewright.functions.payload import Field, sorted_json, state_fields, text_map
 from statewright.functions.time import sentinel, ts_millis, ts_second
 from statewright.operators.scan import Fill, Skew, hot_keys, ordered_scan
+from statewright.session import prepare
 from statewright.sources.logs import read_log
 from statewright.spec import DomainSpec
 
@@ -34,15 +36,17 @@ def distinct_events(log: DataFrame) -> DataFrame:
     """One row per ``seq``: the copy with the earliest ``ingested_at``.
 
     Replayed rows are identical copies; redelivered rows repeat an event with
-    a later ``ingested_at``.  Either way the first arrival counts.
+    a later ``ingested_at``.  Either way the first arrival counts.  One
+    exchange on ``seq`` and a sort within it; ``seq`` is unique per event, so
+    the exchange is balanced whatever the record.
     """
-    rest = [c for c in log.columns if c != "seq"]
-    if "ingested_at" not in log.columns:
-        return log.dropDuplicates(["seq"])
+    order = [F.col("ingested_at")] if "ingested_at" in log.columns else []
+    w = Window.partitionBy("seq").orderBy(*order, *[F.col(c) for c in ("id", "ts") if c in log.columns])
     return (
-        log.groupBy("seq")
-        .agg(F.min_by(F.struct(*rest), F.col("ingested_at")).alias("_e"), F.count(F.lit(1)).alias("copies"))
-        .select("seq", *[F.col(f"_e.`{c}`").alias(c) for c in rest], "copies")
+        log.withColumn("_rn", F.row_number().over(w))
+        .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("seq")))
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
     )
 
 
@@ -92,6 +96,7 @@ def domain_from_log(spec: DomainSpec, log: DataFrame, skew: Skew | None = None)
 
 def load_domain(spark: SparkSession, root: str, spec: DomainSpec) -> Domain:
     """Read a record type's log from ``root`` and wrap it as a ``Domain``."""
+    prepare(spark)
     return domain_from_log(spec, read_log(spark, root, spec), Skew.from_session(spark))
 
 

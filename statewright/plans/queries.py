@@ -513,7 +513,7 @@ def account_link_intervals(spark: SparkSession, root: str) -> DataFrame:
     v = versions(dom, before=True, fields=list(keys.values()))
     parts = []
     for link_type, key in keys.items():
-        r = p_ops.runs(v, p_ops.changed([key]), [key], dom.hot())
+        r = p_ops.runs(v, p_ops.changed([key]), [key], dom.hot(), dom.skew)
         parts.append(
             r.where(j_ops.linkable(F.col(key))).select(
                 "id", F.lit(link_type).alias("link_type"), F.col(key).alias("link_value"), "valid_from", "valid_to", "versions"
@@ -526,7 +526,7 @@ def savings_rate_periods(spark: SparkSession, root: str) -> DataFrame:
     """Periods of constant interest rate per savings account (null equals null)."""
     dom = load_domain(spark, root, SAVINGS)
     v = versions(dom, before=True, fields=["interest_rate_percent"])
-    r = p_ops.runs(v, p_ops.changed(["interest_rate_percent"]), ["interest_rate_percent"], dom.hot())
+    r = p_ops.runs(v, p_ops.changed(["interest_rate_percent"]), ["interest_rate_percent"], dom.hot(), dom.skew)
     return r.select("id", F.col("interest_rate_percent").alias("rate"), "valid_from", "valid_to", "versions")
 
 
@@ -535,7 +535,7 @@ def compacted_history(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for dom in _domains(spark, root):
         v = versions(dom, before=True)
-        r = p_ops.runs(v, p_ops.changed(dom.field_names), dom.field_names, dom.hot())
+        r = p_ops.runs(v, p_ops.changed(dom.field_names), dom.field_names, dom.hot(), dom.skew)
         parts.append(
             r.select(
                 F.lit(dom.name).alias("domain"), "id", "valid_from", "valid_to", "versions", "is_current",
@@ -724,7 +724,7 @@ def concurrent_active_cards(spark: SparkSession, root: str) -> DataFrame:
     cards = load_domain(spark, root, CARDS)
     acc_v = versions(acc, fields=["card_id"])
     card_v = versions(cards, before=True, fields=["card_id", "status"])
-    active = l_ops.status_runs(card_v, "ACTIVE", YEAR_END_MS, cards.hot())
+    active = l_ops.status_runs(card_v, "ACTIVE", YEAR_END_MS, cards.hot(), cards.skew)
     return l_ops.concurrent_holdings(acc_v, card_v, active)
 
 

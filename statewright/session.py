@@ -11,14 +11,23 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED = {
-    "spark.sql.session.timeZone": "UTC",
+# Settings every job applies to the session it is given.  Constraint
+# propagation is off because the history plans carry many window columns and
+# aliases, for which inferring constraints costs far more planning time than
+# the filters it could add (none here).
+JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+RECOMMENDED = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    **JOB_SETTINGS,
 }
 
 
@@ -31,6 +40,13 @@ def configure(spark: SparkSession, checkpoint_dir: str | None = None) -> SparkSe
     return spark
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the job settings to a session a caller owns."""
+    for k, v in JOB_SETTINGS.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def checkpoint_folder(spark: SparkSession) -> str | None:
     """The shared folder for cut lineage: the session's ``spark.checkpoint.dir``."""
     d = spark.sparkContext.getCheckpointDir()
@@ -52,3 +68,19 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if spark.sparkContext.master.startswith("local"):
         return tempfile.mkdtemp(prefix=f"{name}-")
     raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once and continue from the stored rows.
+
+    Chained ordered scans each read their input twice (rows and chunk
+    summaries); storing the input between them keeps plans small and stops
+    upstream work from running again.  Uses a reliable checkpoint in the
+    session's checkpoint folder when Spark has one, else a Parquet table in
+    ``work_folder``.  Both survive the loss of an executor.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = work_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

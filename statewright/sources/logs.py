@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statewright.session import prepare
 from statewright.spec import BANKING, DomainSpec
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``<root>/<name>.parquet``."""
+    prepare(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
