@@ -887,3 +887,18 @@ EQUIVALENT_SQL.update(
         "history_late_merge": HISTORY_TABLES_SQL,
     }
 )
+
+
+BALANCE_RECONCILIATION_SQL = f"""WITH {_TX.replace("tx AS (", "tx0 AS (")},
+allv AS (
+  SELECT domain, id, seq, ts, after AS v, CASE WHEN before IS NOT NULL AND after IS NOT NULL AND before <> after
+    AND data IS NULL THEN after - before END AS amt FROM (SELECT * FROM cv UNION ALL SELECT * FROM sv)
+)
+SELECT domain, id, arg_min(v, (ts, seq)) AS first_value, arg_max(v, (ts, seq)) AS last_value,
+  coalesce(sum(amt), 0) AS tx_sum, count(amt) AS tx_count,
+  abs(coalesce(sum(amt), 0) - (arg_max(v, (ts, seq)) - arg_min(v, (ts, seq))))
+    <= greatest(abs(arg_max(v, (ts, seq))), abs(arg_min(v, (ts, seq))), 1.0) * 1e-6 AS balanced
+FROM allv WHERE v IS NOT NULL GROUP BY domain, id
+"""
+
+EQUIVALENT_SQL["balance_reconciliation"] = BALANCE_RECONCILIATION_SQL

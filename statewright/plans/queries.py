@@ -136,6 +136,17 @@ def monthly_transaction_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per instrument: do its transactions add up to its last value minus its first?"""
+    parts = []
+    for spec in (CARDS, SAVINGS):
+        dom = load_domain(spark, root, spec)
+        field = tx_ops.VALUE_FIELD[dom.name]
+        v = versions(dom, before=True, fields=[field])
+        parts.append(tx_ops.reconcile(dom.name, v, field))
+    return _union(parts)
+
+
 def largest_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The 100 largest transactions by absolute amount per instrument type (ties by seq)."""
     return top_k(_transactions(spark, root), "domain", [F.abs("amount").desc(), F.col("seq").asc()], 100).select(
