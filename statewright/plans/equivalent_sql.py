@@ -902,3 +902,23 @@ FROM allv WHERE v IS NOT NULL GROUP BY domain, id
 """
 
 EQUIVALENT_SQL["balance_reconciliation"] = BALANCE_RECONCILIATION_SQL
+
+
+LATE_ARRIVALS_SQL = (
+    "WITH "
+    + ",\n".join(
+        f"""{_distinct(t, f'ev{i}')},
+p{i} AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts, seq) AS pos FROM ev{i})"""
+        for i, (d, t) in enumerate(_DOMAIN_TABLES)
+    )
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{d}' AS domain, a.seq, a.id, a.ts, a.ingested_at, count(*) AS overtaken,
+  epoch_us(a.ingested_at) // 1000 - a.ts AS delay_ms
+FROM p{i} a JOIN p{i} b ON a.id = b.id AND b.pos > a.pos AND b.ingested_at < a.ingested_at
+GROUP BY a.seq, a.id, a.ts, a.ingested_at"""
+        for i, (d, _) in enumerate(_DOMAIN_TABLES)
+    )
+)
+
+EQUIVALENT_SQL["late_arrivals"] = LATE_ARRIVALS_SQL

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statewright.functions.time import ts_second, utc_day, utc_month
+from statewright.operators import arrivals as arr_ops
 from statewright.operators import events as ev_ops
 from statewright.operators import joins as j_ops
 from statewright.operators import links as l_ops
@@ -280,6 +281,14 @@ def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return _union([q_ops.broken_rules(q_ops.rule_flags(dom)) for dom in _domains(spark, root)])
 
 
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Events that arrived after later events of their record, and how often they were overtaken."""
+    parts = []
+    for dom in _domains(spark, root):
+        parts.append(arr_ops.overtaken(arr_ops.arrival_ranks(dom.events, dom.name, dom.skew), dom.skew))
+    return _union(parts)
+
+
 def zero_length_versions(spark: SparkSession, root: str) -> DataFrame:
     """History versions that start and end in the same second."""
     parts = []
