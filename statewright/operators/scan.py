@@ -78,8 +78,12 @@ def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame
     Returns ``key, _lo, _width``: a row's chunk is ``floor((time - _lo) / _width)``,
     with the width chosen so a key spread evenly over its time range gets
     chunks of about ``skew.chunk_events`` rows.  At most ``skew.max_keys`` keys
-    are returned, the ones with most rows.  Returns None when splitting is
-    switched off.
+    are returned, the ones with most rows.
+
+    The list is computed right away (a partial aggregate over two columns)
+    and brought to the driver, which is safe because it has at most
+    ``max_keys`` rows.  Returns None when splitting is switched off or no key
+    is hot, so the common case plans a plain window.
     """
     if not skew.enabled:
         return None
@@ -96,7 +100,11 @@ def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame
     )
     chunks = F.ceil(F.col("_n") / F.lit(skew.chunk_events))
     width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_hi") - F.col("_lo") + 1) / chunks).cast("long"))
-    return agg.select(key, "_lo", width.alias("_width"))
+    hot = agg.select(key, F.col("_lo").cast("long").alias("_lo"), width.alias("_width"))
+    found = hot.collect()
+    if not found:
+        return None
+    return rows.sparkSession.createDataFrame(found, hot.schema)
 
 
 def staged(rows: DataFrame, skew: Skew, name: str = "scan-input") -> DataFrame:
