@@ -84,3 +84,17 @@ def materialize(spark: SparkSession, df: DataFrame, name: str = "stage") -> Data
     path = work_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists and holds at least one Parquet file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False

@@ -80,3 +80,26 @@ def test_state_json_and_maps(spark, root):
         "name": "Anthony", "phone_number": "87654321", "savings_account_id": "sa1",
     }
     assert h[3002]["interest_rate_percent"] == 3.0 and h[3002]["balance"] == 15000.0
+
+
+def test_json_event_folder(spark, tmp_path):
+    """The sample written as one pretty-printed JSON file per event reads back as a log."""
+    from sample import ACCOUNTS, CARDS, SAVINGS
+    from statewright.operators.state import current_state, domain_from_log
+    from statewright.sources.logs import read_json_log
+    from statewright.spec import ACCOUNTS as ACC_SPEC, CARDS as CARD_SPEC, SAVINGS as SAV_SPEC
+
+    for folder, events in (("accounts", ACCOUNTS), ("cards", CARDS), ("savings_accounts", SAVINGS)):
+        d = tmp_path / folder
+        d.mkdir()
+        for rid, op, ts, data, patch in events:
+            body = {"id": rid, "op": op, "ts": ts}
+            body.update({"data": data} if data else {"set": patch})
+            (d / f"{ts}.json").write_text(json.dumps(body, indent=2))
+    states = {}
+    for folder, spec in (("accounts", ACC_SPEC), ("cards", CARD_SPEC), ("savings_accounts", SAV_SPEC)):
+        dom = domain_from_log(spec, read_json_log(spark, str(tmp_path / folder)))
+        states.update({r.id: r.asDict() for r in current_state(dom).collect()})
+    assert states["a1globalid"]["card_id"] == "c2" and states["a1globalid"]["address"] == "Jakarta"
+    assert states["c1globalid"]["status"] == "CLOSED" and states["c2globalid"]["credit_used"] == 37000
+    assert states["sa1globalid"]["balance"] == 33000.0 and states["sa1globalid"]["interest_rate_percent"] == 4.0
