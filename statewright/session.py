@@ -8,7 +8,6 @@ folder only where the cluster names none.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,16 +57,11 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables a job writes on its way to a result.
 
-    It lies under the session's checkpoint folder, which a cluster shares
-    between its machines.  Only a local session without one gets a new
-    temporary folder on this machine.
+    It lies under the session's checkpoint folder, else under the warehouse
+    folder; a cluster shares both between its machines.
     """
-    base = checkpoint_folder(spark)
-    if base:
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"{name}-")
-    raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+    base = checkpoint_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str = "stage") -> DataFrame:
