@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.llm import decontaminate, lm, simhash
+from statewright.llm import decontaminate, lm, repeats, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     apart = held_out(7, 2)
     scored = lm.score(docs.select("doc_id", "text"), lm.train(docs.where(~apart).select("text")), keep=["doc_id"])
     return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 50 bytes or more that an earlier document has."""
+    return repeats.remove_repeats(table(spark, folder, "documents"), 50, keep=["doc_id"], with_text=False)

@@ -20,6 +20,7 @@ from statewright.llm.text import distinct_counts, pack, pack_counts, slices
 
 BLOCKS = "shard int, keys binary, counts binary"
 HELD_KEYS = 6_000_000
+SHARD_BITS = 24  # a key's shard follows from its highest bits
 
 
 def shard_count(spark: SparkSession) -> int:
@@ -29,7 +30,7 @@ def shard_count(spark: SparkSession) -> int:
 
 def cuts(keys: np.ndarray, shards: int) -> np.ndarray:
     """Where each shard's range begins in sorted keys, and the end of the last."""
-    own = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    own = (keys >> np.uint64(64 - SHARD_BITS)) * np.uint64(shards) >> np.uint64(SHARD_BITS)
     return np.searchsorted(own, np.arange(shards + 1, dtype=np.uint64))
 
 

@@ -83,6 +83,15 @@ def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(a * _MULT + b)
 
 
+def prefix_sums(data: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """``sums`` and ``down``: bytes a:b hash to ``mix((sums[b] - sums[a]) * down[a])`` wherever they stand."""
+    size = max(SLICE_BYTES + (1 << 20), 1 << int(len(data) + 1).bit_length())
+    up, down = _powers(size)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_symbols(lower)[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
 def words(data: np.ndarray, at: np.ndarray, separators: bytes = SPACES, lower: bool = True) -> Words:
     """Words between ``separators``; ASCII letters count as lower case if ``lower``."""
     n = len(data)
@@ -100,10 +109,7 @@ def words(data: np.ndarray, at: np.ndarray, separators: bytes = SPACES, lower: b
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    size = max(SLICE_BYTES + (1 << 20), 1 << int(n).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_symbols(lower)[data] * up[:n], out=sums[1:])
+    sums, down = prefix_sums(data, lower)
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, at))
 
