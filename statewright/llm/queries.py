@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.llm import decontaminate, lm, repeats, simhash
+from statewright.llm import decontaminate, langid, lm, mixing, quality, repeats, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,29 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without passages of 50 bytes or more that an earlier document has."""
     return repeats.remove_repeats(table(spark, folder, "documents"), 50, keep=["doc_id"], with_text=False)
+
+
+def quality_judge(spark: SparkSession, docs: DataFrame, folder: str) -> quality.Judge:
+    """Fit the quality model to at most 20,000 documents that are labelled as good."""
+    return quality.fit(quality.trusted_sample(docs, table(spark, folder, "labels"), size=20_000))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of good texts, and whether it is rejected as junk."""
+    docs = table(spark, folder, "documents")
+    return quality.judge(docs, quality_judge(spark, docs, folder), keep=["doc_id", "lang"])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of those with a known one."""
+    docs = table(spark, folder, "documents")
+    apart = held_out(4, 2)
+    model = langid.train(docs.where(~apart))
+    found = langid.identify(docs.select("doc_id", "text"), model, keep=["doc_id"])
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their place in a mix that favours small sources over their share."""
+    docs = table(spark, folder, "documents")
+    return mixing.interleave(docs, mixing.tempered_weights(docs))
