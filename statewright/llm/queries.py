@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.llm import decontaminate, langid, lm, mixing, quality, repeats, simhash
+from statewright.llm import decontaminate, langid, lm, mixing, quality, repeats, simhash, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their place in a mix that favours small sources over their share."""
     docs = table(spark, folder, "documents")
     return mixing.interleave(docs, mixing.tempered_weights(docs))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near copies and the smallest id of its group."""
+    return vectors.near_duplicates(table(spark, folder, "embeddings"), threshold=0.9)
