@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.llm import decontaminate, langid, lm, mixing, quality, repeats, simhash, vectors
+from statewright.llm import decontaminate, langid, lm, mixing, quality, repeats, simhash, toxicity, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +89,15 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its number of near copies and the smallest id of its group."""
     return vectors.near_duplicates(table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that every document is toxic, learned from at most 3,000 labelled ones outside one fifth."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    apart = held_out(5, 0)
+    known = labels.where(~apart)
+    sample = toxicity.labelled_sample(docs, known, size=3_000).toPandas()
+    rate = known.agg(F.avg("toxic")).first()[0]
+    model = toxicity.fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.int64), 0.5 if rate is None else rate)
+    found = toxicity.detect(docs.select("doc_id", "text"), model, keep=["doc_id"])
+    return found.select("doc_id", apart.alias("held_out"), "score", "predicted")
