@@ -117,11 +117,12 @@ def train(texts: DataFrame) -> Model:
         numbers = find(hashes, word_folder, word_sizes)
         return mix(before(numbers, bounds, end).astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64))
 
-    def by_word(numbers: np.ndarray, kind: int, counts: np.ndarray) -> list[dict]:
-        ids, sums = distinct_counts(numbers, counts)
-        at = np.searchsorted(ids, base.astype(np.uint64))
-        one = lambda s: blocks(ids[at[s] : at[s + 1]] - np.uint64(base[s]), sums[at[s] : at[s + 1]], 1).to_pylist()[0]
-        return [one(s) | {"shard": int(s), "kind": kind} for s in np.flatnonzero(np.diff(at))]
+    def by_word(numbers: np.ndarray) -> list[dict]:
+        """Counts of words' numbers times four plus a kind, a row for each shard of words."""
+        ids, sums = distinct_counts(numbers)
+        at = np.searchsorted(ids, 4 * base.astype(np.uint64))
+        one = lambda s: blocks(ids[at[s] : at[s + 1]] - np.uint64(4 * base[s]), sums[at[s] : at[s + 1]], 1).to_pylist()[0]
+        return [one(s) | {"shard": int(s)} for s in np.flatnonzero(np.diff(at))]
 
     def store_pairs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         keys, counts = _merge(table)
@@ -130,33 +131,32 @@ def train(texts: DataFrame) -> Model:
         write_array(f"{folder}/pairs/{shard}.counts", counts.astype("<u4"))
         both = _unmix(keys)
         first, second = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
-        out = by_word(second, 0, np.ones(len(keys), np.int64))
-        for n in (1, 2, 3):
-            some = counts == n if n < 3 else counts >= 3
-            out += by_word(first[some], n, np.ones(int(some.sum()), np.int64))
+        # Of each pair: its second word has one more context, its first one more follower of some count.
+        out = by_word(np.concatenate([4 * second, 4 * first + np.minimum(counts, 3).astype(np.uint64)]))
         seen = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
-        out.append({"shard": shard, "kind": -1, "keys": None, "counts": None, "seen": [len(keys), *seen]})
-        kinds = [("shard", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("seen", pa.list_(pa.int64()))]
+        out.append({"shard": shard, "keys": None, "counts": None, "seen": [len(keys), *seen]})
+        kinds = [("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("seen", pa.list_(pa.int64()))]
         return pa.Table.from_pylist(out, pa.schema(kinds))
 
     found = count_blocks(texts, pairs_of, shards)
-    partial = found.groupBy("shard").applyInArrow(store_pairs, "shard int, kind int, keys binary, counts binary, seen array<long>")
+    partial = found.groupBy("shard").applyInArrow(store_pairs, "shard int, keys binary, counts binary, seen array<long>")
     partial = materialize(spark, partial, "word-statistics")
-    rows = [{"shard": r["shard"], "n": r["seen"][0], "seen": r["seen"][1:]} for r in partial.where("kind = -1").collect()]
+    rows = [{"shard": r["shard"], "n": r["seen"][0], "seen": r["seen"][1:]} for r in partial.where("seen is not null").collect()]
     cut = discounts([sum(r["seen"][i] for r in rows) for i in range(4)])
     pair_sizes = _sizes(rows, shards)
 
     def store_statistics(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         shard = key[0].as_py()
         sums = np.zeros((4, int(word_sizes[shard])), np.int64)
-        for kind, keys, counts in zip(*(table.column(c).to_pylist() for c in ("kind", "keys", "counts"))):
-            sums[kind, unpack(keys).astype(np.int64)] += unpack_counts(counts)
+        for packed, counts in zip(table.column("keys").to_pylist(), table.column("counts").to_pylist()):
+            keys = unpack(packed).astype(np.int64)
+            sums[keys & 3, keys >> 2] += unpack_counts(counts)
         counts = take(base[shard] + np.arange(sums.shape[1]), word_folder, "counts", "<i8", word_sizes)
         write_array(f"{word_folder}/{shard}.left", (cut[1:] @ sums[1:] / counts).astype("<f4"))
         write_array(f"{word_folder}/{shard}.contexts", sums[0].astype("<i8"))
         return pa.table({"n": [[int((sums[0] == n).sum()) for n in (1, 2, 3, 4)] + [int((sums[0] >= 3).sum())]]})
 
-    rows = partial.where("kind >= 0").groupBy("shard").applyInArrow(store_statistics, "n array<long>").collect()
+    rows = partial.where("seen is null").groupBy("shard").applyInArrow(store_statistics, "n array<long>").collect()
     n = [sum(r["n"][i] for r in rows) for i in range(5)]
     low = discounts(n[:4])
     free = float(low[1] * n[0] + low[2] * n[1] + low[3] * n[4])

@@ -24,8 +24,8 @@ SHARD_BITS = 24  # a key's shard follows from its highest bits
 
 
 def shard_count(spark: SparkSession) -> int:
-    """A few shards for each shuffle partition, so that partitions are even."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Two shards for each shuffle partition, so that partitions are fairly even."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def cuts(keys: np.ndarray, shards: int) -> np.ndarray:
