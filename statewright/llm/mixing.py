@@ -82,28 +82,30 @@ def interleave(
     large source whole.
     """
     buckets = 1 + docs.count() // bucket_rows
+    # Names without nulls let one shuffle serve both the ranking and the joins.
+    name = lambda source: F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("none"))
     order = F.xxhash64(F.col(source_column), F.col(id_column))
-    mixed = docs.select(F.struct("*").alias("doc"), F.col(source_column).alias("source"), order.alias("order"), F.col(id_column).alias("id"))
+    mixed = docs.select(F.struct("*").alias("doc"), name(source_column).alias("source"), order.alias("order"), F.col(id_column).alias("id"))
     mixed = mixed.withColumn("bucket", F.pmod("order", F.lit(buckets)))
     sizes = mixed.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    plan = materialize(docs.sparkSession, schedule(shares(weights.where("weight > 0"), slots)), "schedule")
+    plan = materialize(docs.sparkSession, schedule(shares(weights.where("weight > 0").select(name("source").alias("source"), "weight"), slots)), "schedule")
 
     def slot_of(rows: DataFrame, number: str) -> DataFrame:
         """Join the slot of each source's block ``number``; the plan has a row for each slot of one period."""
-        turn = F.broadcast(plan.withColumnRenamed("source", "planned"))
-        own = rows.join(F.broadcast(plan.select(F.col("source").alias("of"), F.col("share").alias("cycle")).distinct()), F.col("source").eqNullSafe(F.col("of")), "left")
-        own = own.join(turn, F.col("source").eqNullSafe(F.col("planned")) & (F.expr(f"{number} % cycle") == F.col("turn")), "left")
+        cycles = F.broadcast(plan.select("source", F.col("share").alias("cycle")).distinct())
+        own = rows.join(cycles, "source", "left").withColumn("turn", F.expr(f"{number} % cycle"))
+        own = own.join(F.broadcast(plan), ["source", "turn"], "left")
         return own.withColumn("at", F.expr(f"{number} div cycle * slots + slot"))
 
     totals = sizes.groupBy("source").agg(F.sum("n").alias("n")).withColumn("number", F.expr(f"n div {block}"))
     dry = slot_of(totals, "number").agg((F.min("at") * block).alias("dry"))
     within = Window.partitionBy("source", "bucket").orderBy("order", "id")
     ranked = mixed.withColumn("row", F.row_number().over(within) - 1)
-    starts = sizes.select(F.col("source").alias("s"), F.col("bucket").alias("b"), "before")
-    same = F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))
-    ranked = ranked.join(starts, same).withColumn("rank", F.col("before") + F.col("row")).withColumn("number", F.expr(f"rank div {block}"))
+    starts = sizes.select("source", "bucket", "before")
+    ranked = ranked.join(starts, ["source", "bucket"]).withColumn("rank", F.col("before") + F.col("row"))
+    ranked = ranked.withColumn("number", F.expr(f"rank div {block}"))
     placed = slot_of(ranked, "number").withColumn("position", F.expr(f"at * {block} + rank % {block}"))
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("position", "on_target")]
     return placed.join(F.broadcast(dry)).select(*kept, "position", (F.col("position") < F.col("dry")).alias("on_target"))
