@@ -73,7 +73,7 @@ def audit(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         step = F.lit(0) if level == len(a) - 2 else F.floor(F.col("node") / FANOUT)
         below = bad.withColumnRenamed("node", "parent")
         children = [x[level].withColumn("parent", step.cast("long")).join(below, ["file", "parent"], "left_semi").drop("parent") for x in (a, b)]
-        bad = _differing(*children)
+        bad = materialize(ours.sparkSession, _differing(*children), "differing")
     inside = lambda x: x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(bad, ["file", "node"], "left_semi").drop("node")
     left = inside(ours).join(theirs.select("file", "record_id", "digest"), ["file", "record_id", "digest"], "left_anti")
     right = inside(theirs).join(ours.select("file", "record_id", "digest"), ["file", "record_id", "digest"], "left_anti")
