@@ -21,9 +21,9 @@ RULES = (
 )
 
 
-def _delay_ms() -> F.Column:
-    """Milliseconds from event time to (earliest) arrival, floored."""
-    return F.floor(F.unix_micros("ingested_at") / 1000).cast("long") - F.col("ts")
+def is_late(after_ms: int = LATE_AFTER_MS) -> F.Column:
+    """Whether an event arrived more than ``after_ms`` after its time, to the microsecond."""
+    return F.unix_micros("ingested_at") > (F.col("ts") + after_ms) * 1000
 
 
 def rule_flags(dom: Domain) -> DataFrame:
@@ -46,7 +46,7 @@ def rule_flags(dom: Domain) -> DataFrame:
         (F.coalesce(F.col("prev_ts") == F.col("ts"), F.lit(False)) | F.coalesce(F.col("next_ts") == F.col("ts"), F.lit(False))).alias(
             "same_ms"
         ),
-        (_delay_ms() > LATE_AFTER_MS).alias("late"),
+        is_late().alias("late"),
     )
 
 
@@ -54,7 +54,3 @@ def broken_rules(flags: DataFrame) -> DataFrame:
     """One row per event and rule it breaks: ``domain, seq, id, ts, rule``."""
     rules = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull())
     return flags.select("domain", "seq", "id", "ts", F.explode(rules).alias("rule"))
-
-
-def delay_ms() -> F.Column:
-    return _delay_ms()

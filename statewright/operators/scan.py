@@ -19,9 +19,7 @@ key in one task, and one record may carry a large share of a log.
    already partitioned and sorted on that key, so only the summaries move.
 
 Keys below the threshold keep ``chunk = 0`` and never need a carry-in.  The
-list of split keys is bounded by ``Skew.max_keys`` rows (the keys with most
-rows), so broadcasting it is safe; keys beyond that bound are scanned
-unsplit, which changes speed, not results.
+list of split keys is a table like any other, however many there are.
 """
 
 from __future__ import annotations
@@ -43,18 +41,16 @@ class Skew:
 
     min_events: int = 200_000
     chunk_events: int = 50_000
-    max_keys: int = 10_000
     enabled: bool = True
 
     @staticmethod
     def from_session(spark: SparkSession) -> "Skew":
-        """Read ``spark.statewright.skew.{minEvents,chunkEvents,maxKeys,enabled}``, else defaults."""
+        """Read ``spark.statewright.skew.{minEvents,chunkEvents,enabled}``, else defaults."""
         d = Skew()
         conf = spark.conf
         return Skew(
             int(conf.get(_CONF + "minEvents", str(d.min_events))),
             int(conf.get(_CONF + "chunkEvents", str(d.chunk_events))),
-            int(conf.get(_CONF + "maxKeys", str(d.max_keys))),
             conf.get(_CONF + "enabled", "true").lower() == "true",
         )
 
@@ -77,13 +73,11 @@ def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame
 
     Returns ``key, _lo, _width``: a row's chunk is ``floor((time - _lo) / _width)``,
     with the width chosen so a key spread evenly over its time range gets
-    chunks of about ``skew.chunk_events`` rows.  At most ``skew.max_keys`` keys
-    are returned, the ones with most rows.
+    chunks of about ``skew.chunk_events`` rows.
 
-    The list is computed right away (a partial aggregate over two columns)
-    and brought to the driver, which is safe because it has at most
-    ``max_keys`` rows.  Returns None when splitting is switched off or no key
-    is hot, so the common case plans a plain window.
+    The list is computed and stored right away (a partial aggregate over two
+    columns).  Returns None when splitting is switched off or no key is hot, so
+    the common case plans a plain window.
     """
     if not skew.enabled:
         return None
@@ -95,16 +89,11 @@ def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame
             F.max(time_col).alias("_hi"),
         )
         .where(F.col("_n") >= F.lit(skew.min_events))
-        .orderBy(F.col("_n").desc(), F.col(key))
-        .limit(skew.max_keys)
     )
     chunks = F.ceil(F.col("_n") / F.lit(skew.chunk_events))
     width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_hi") - F.col("_lo") + 1) / chunks).cast("long"))
-    hot = agg.select(key, F.col("_lo").cast("long").alias("_lo"), width.alias("_width"))
-    found = hot.collect()
-    if not found:
-        return None
-    return rows.sparkSession.createDataFrame(found, hot.schema)
+    hot = materialize(rows.sparkSession, agg.select(key, F.col("_lo").cast("long").alias("_lo"), width.alias("_width")), "hot-keys")
+    return None if hot.isEmpty() else hot
 
 
 def staged(rows: DataFrame, skew: Skew, name: str = "scan-input") -> DataFrame:
@@ -147,7 +136,7 @@ def ordered_scan(
 
     split = hot is not None
     if split:
-        h = F.broadcast(hot.select(key, "_lo", "_width"))
+        h = hot.select(key, "_lo", "_width")
         x = x.join(h, on=key, how="left")
         is_hot = F.col("_width").isNotNull()
         x = x.withColumn("_hot", is_hot).withColumn(

@@ -355,7 +355,7 @@ EVENT_QUALITY_REPORT_SQL = _per_domain(
     CASE WHEN event_no = 1 AND data IS NULL THEN 'update_before_create' END,
     CASE WHEN event_no > 1 AND data IS NOT NULL THEN 'repeated_create' END,
     CASE WHEN prev_ts = ts OR lead(ts) OVER (PARTITION BY id ORDER BY ts, seq) = ts THEN 'same_ms' END,
-    CASE WHEN epoch_us(ingested_at) // 1000 - ts > 3600000 THEN 'late' END
+    CASE WHEN epoch_us(ingested_at) > (ts + 3600000) * 1000 THEN 'late' END
   ]) AS rule FROM st{i}
 ) WHERE rule IS NOT NULL"""
 )
@@ -368,7 +368,7 @@ FROM st{i} WHERE next_ts IS NOT NULL AND floor(ts / 1000) = floor(next_ts / 1000
 DAILY_ACTIVITY_COUNTS_SQL = _per_domain(
     """SELECT '{d}' AS domain, CAST(make_timestamp((ts // 86400000) * 86400000000) AS DATE) AS day,
   count(*) AS events, count(DISTINCT id) AS records, count(*) FILTER (WHERE data IS NOT NULL) AS creates,
-  count(*) FILTER (WHERE epoch_us(ingested_at) // 1000 - ts > 3600000) AS late
+  count(*) FILTER (WHERE epoch_us(ingested_at) > (ts + 3600000) * 1000) AS late
 FROM st{i} GROUP BY ALL"""
 )
 

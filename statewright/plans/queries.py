@@ -310,7 +310,7 @@ def daily_activity_counts(spark: SparkSession, root: str) -> DataFrame:
                 F.count(F.lit(1)).alias("events"),
                 F.countDistinct("id").alias("records"),
                 F.count(F.when(F.col("data").isNotNull(), 1)).alias("creates"),
-                F.count(F.when(q_ops.delay_ms() > q_ops.LATE_AFTER_MS, 1)).alias("late"),
+                F.count(F.when(q_ops.is_late(), 1)).alias("late"),
             )
             for dom in _domains(spark, root)
         ]
@@ -769,7 +769,7 @@ def linked_record_components(spark: SparkSession, root: str) -> DataFrame:
         hub = F.concat(F.lit(key + ":"), F.col("v"))
         edges.append(held.join(shared, "v", "left_semi").select("node", hub.alias("hub")))
         edges.append(carried.join(shared, "v", "left_semi").select("node", hub.alias("hub")))
-    comp = l_ops.components(spark, nodes, _union(edges))
+    comp = l_ops.components(nodes, _union(edges))
     parts = F.split(F.col("node"), ":", 2)
     return comp.select(parts[0].alias("domain"), parts[1].alias("id"), "component", "size")
 

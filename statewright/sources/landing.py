@@ -37,6 +37,18 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether a text that starts with a JSON value ends with it too.
+
+    The parser stops after the first value; what follows shows as an error once the text
+    stands inside a list and inside an object (either alone misses its own closing bracket).
+    """
+    return (
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    )
+
+
 def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
@@ -62,7 +74,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     ts_val = F.try_variant_get(v, "$.ts", "long")
     reason = (
         F.when(F.col("_text") == "", "empty")
-        .when(v.isNull(), "not_json")
+        .when(v.isNull() | ~_is_one_value(F.col("_text")), "not_json")
         .when(~_is_object(v), "not_object")
         .when(~(F.coalesce(id_t == "STRING", F.lit(False)) & (F.try_variant_get(v, "$.id", "string") != "")), "bad_id")
         .when(

@@ -35,8 +35,9 @@ def read_logs(spark: SparkSession, root: str, specs=BANKING) -> dict[str, DataFr
 def read_json_log(spark: SparkSession, path: str, schema=None, multiline: bool = True) -> DataFrame:
     """Read a directory of JSON change events (one object per file, or JSON Lines).
 
-    When the events carry no ``seq``, a hash of the file path stands in, so
-    events of one record that share a ``ts`` still have a fixed order; the
+    When the events carry no ``seq``, a hash of the file path and the event
+    stands in, so events of one record that share a ``ts`` still have a fixed
+    order, and only equal events of one file count as copies; the
     file's modification time stands in for ``ingested_at``.  Missing payload
     columns are added as nulls, so a log with no updates still has ``set``.
     """
@@ -45,7 +46,7 @@ def read_json_log(spark: SparkSession, path: str, schema=None, multiline: bool =
         reader = reader.schema(schema)
     df = reader.json(path)
     if "seq" not in df.columns:
-        df = df.withColumn("seq", F.xxhash64(F.col("_metadata.file_path")))
+        df = df.withColumn("seq", F.xxhash64(F.col("_metadata.file_path"), F.to_json(F.struct(*df.columns))))
     if "ingested_at" not in df.columns:
         df = df.withColumn("ingested_at", F.col("_metadata.file_modification_time"))
     for payload in ("data", "set"):

@@ -97,7 +97,7 @@ def test_split_scan_equals_plain_scan(spark, seed):
                 rows.append((rid, "u", ts, None, patch, seq, t(ts)))
     rnd.shuffle(rows)
     log = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    dom = domain_from_log(CARDS, log, Skew(min_events=100, chunk_events=37, max_keys=10))
+    dom = domain_from_log(CARDS, log, Skew(min_events=100, chunk_events=37))
     fills = [Fill(f.name, f.set_col, f.data_col if f.in_data else None) for f in dom.fields]
     plain = ordered_scan(dom.events, "id", ["ts", "seq"], fills, None, before=True, neighbours=("ts", "seq"))
     split = ordered_scan(
@@ -116,7 +116,7 @@ def test_split_scan_equals_plain_scan(spark, seed):
         assert all(got[k] is None for k in ("card_id", "credit_used", "status") if k not in st)
 
 
-def test_hot_key_list_is_bounded(spark):
+def test_every_hot_key_is_split(spark):
     df = spark.range(0, 5000).select((F.col("id") % 50).cast("string").alias("id"), F.col("id").alias("ts"))
-    hot = hot_keys(df, "id", "ts", Skew(min_events=10, chunk_events=5, max_keys=7))
-    assert hot.count() == 7
+    hot = hot_keys(df, "id", "ts", Skew(min_events=10, chunk_events=5))
+    assert hot.count() == 50

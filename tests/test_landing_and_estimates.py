@@ -202,3 +202,32 @@ def test_record_clusters(spark):
     want = {m: (min(ms), len(ms)) for ms in members.values() for m in ms}
     got = {f"{r.domain}:{r.id}": (r.component, r.size) for r in q.linked_record_components(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("junk", ["x", "]", "}", "]]", "}}", ",", ', "a": 1', "{}", "1", "] ["])
+def test_text_after_the_event_is_not_json(spark, junk):
+    """The events are made up for this test."""
+    from statewright.sources.landing import parse_files
+
+    body = '{"id": "acc-1", "op": "c", "ts": 5, "data": {"name": "A"}}'
+    rows = [("a", "accounts", body + "\n", None), ("b", "accounts", body + junk, None)]
+    files = spark.createDataFrame(rows, "path string, domain string, body string, landed_at timestamp")
+    assert {r.path: r.reason for r in parse_files(files).collect()} == {"a": None, "b": "not_json"}
+
+
+def test_json_lines_keep_every_event(spark, tmp_path):
+    """Five made-up events in one file, one of them twice."""
+    from statewright.sources.logs import read_json_log
+
+    lines = ['{"id": "acc-1", "op": "u", "ts": %d, "set": {"name": "N%d"}}' % (t, t) for t in (1, 1, 2, 3, 4, 5)]
+    (tmp_path / "events.json").write_text("\n".join(lines))
+    log = read_json_log(spark, str(tmp_path), multiline=False)
+    assert log.select("seq").distinct().count() == 5
+
+
+def test_long_chains_are_one_component(spark):
+    from statewright.operators.components import connected_components
+
+    links = spark.range(500).selectExpr("id as a", "id + 1 as b").unionAll(spark.createDataFrame([(900, 901), (7, 7), (8, None)], "a long, b long"))
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert found == {**{n: 0 for n in range(501)}, 900: 900, 901: 900}
