@@ -884,8 +884,8 @@ def current_state_upsert(spark: SparkSession, root: str, cutoff_ms: int = DEFAUL
         log = read_log(spark, root, spec)
         old, batch = _split_by_arrival(log, cutoff_ms)
         path = f"{base}/{spec.domain}"
-        inc.build_current_store(domain_from_log(spec, old), path)
-        inc.upsert_current_store(spark, spec, batch, path)
+        inc.upsert_current_store(spark, spec, old, path, 0)
+        inc.upsert_current_store(spark, spec, batch, path, 1)
         dom = domain_from_log(spec, log)
         cur = inc.read_current_store(spark, dom, path)
         parts.append(
@@ -904,8 +904,8 @@ def history_late_merge(spark: SparkSession, root: str, cutoff_ms: int = DEFAULT_
         log = read_log(spark, root, spec)
         old, batch = _split_by_arrival(log, cutoff_ms)
         path = f"{base}/{spec.domain}"
-        inc.build_history_store(domain_from_log(spec, old), path)
-        inc.merge_history_store(spark, spec, batch, path)
+        inc.merge_history_store(spark, spec, old, path, 0)
+        inc.merge_history_store(spark, spec, batch, path, 1)
         dom = domain_from_log(spec, log)
         v = inc.read_history_store(spark, path)
         parts.append(

@@ -80,8 +80,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str = "stage") -> Data
     return spark.read.parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists and holds at least one Parquet file."""
+    """Whether a table folder holds at least one finished Parquet file (none under ``_temporary``)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -89,6 +95,7 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         return False
     files = fs.listFiles(p, True)
     while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
+        file = files.next().getPath().toString()
+        if file.endswith(".parquet") and "/_temporary/" not in file:
             return True
     return False

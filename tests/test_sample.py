@@ -103,3 +103,19 @@ def test_json_event_folder(spark, tmp_path):
     assert states["a1globalid"]["card_id"] == "c2" and states["a1globalid"]["address"] == "Jakarta"
     assert states["c1globalid"]["status"] == "CLOSED" and states["c2globalid"]["credit_used"] == 37000
     assert states["sa1globalid"]["balance"] == 33000.0 and states["sa1globalid"]["interest_rate_percent"] == 4.0
+
+
+@pytest.mark.parametrize("ending", ["json", "jsonl"])
+def test_json_folders_give_the_same_results(spark, root, tmp_path, ending):
+    for log in ("account_log", "card_log", "savings_log"):
+        rows = spark.read.parquet(f"{root}/{log}.parquet").drop("seq", "ingested_at").toJSON().collect()
+        folder = tmp_path / f"{log}.{ending}"
+        folder.mkdir()
+        files = [json.dumps(json.loads(r), indent=1) for r in rows] if ending == "json" else ["\n".join(rows)]
+        for i, text in enumerate(files):
+            (folder / f"{i}.json").write_text(text)
+    for query in (q.card_history, q.account_timeline):
+        wanted = query(spark, root)
+        columns = [c for c in wanted.columns if "seq" not in c and c != "ingested_at"]
+        found = [sorted(map(str, query(spark, r).select(*columns).collect())) for r in (str(tmp_path), root)]
+        assert found[0] == found[1] and found[1]
