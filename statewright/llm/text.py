@@ -18,7 +18,7 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 # Everything in ASCII but digits and letters; other scripts count as letters.
 NOT_ALNUM = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _MULT = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
