@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from statewright.functions.time import utc_day
 from statewright.operators.scan import Fill, Skew, hot_keys, ordered_scan, staged
 
 # The grouped count below runs in Python workers; shipping this module's
@@ -151,3 +152,51 @@ def overtaken(ranked: DataFrame, skew: Skew) -> DataFrame:
         F.col("overtaken").cast("long").alias("overtaken"),
         (F.floor(F.unix_micros("ingested_at") / 1000).cast("long") - F.col("ts")).alias("delay_ms"),
     )
+
+
+def mark_overtaken(events: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Each event's ``id, seq, ts, delay_ms`` and whether a later event of its record arrived earlier.
+
+    A running minimum of arrivals from the record's end answers that.  Records
+    in ``hot`` run in chunks, each continuing from the minima of the chunks after it.
+    """
+    x = events.select("id", "seq", "ts", "ingested_at")
+    if hot is None:
+        x = x.withColumn("_chunk", F.lit(0).cast("long"))
+    else:
+        chunk = F.floor((F.col("ts") - F.col("_lo")) / F.col("_width"))
+        x = x.join(hot, "id", "left").withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("long"))).drop("_lo", "_width")
+    back = Window.partitionBy("id", "_chunk") if hot is not None else Window.partitionBy("id")
+    back = back.orderBy(F.col("ts").desc(), F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("_later", F.min("ingested_at").over(back))
+    if hot is not None:
+        after = Window.partitionBy("id").orderBy(F.col("_chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        minima = x.join(hot, "id", "left_semi").groupBy("id", "_chunk").agg(F.min("ingested_at").alias("_first"))
+        minima = minima.select("id", "_chunk", F.min("_first").over(after).alias("_after"))
+        x = x.join(minima, ["id", "_chunk"], "left").withColumn("_later", F.least("_later", "_after"))
+    delay = F.floor(F.unix_micros("ingested_at") / 1000).cast("long") - F.col("ts")
+    return x.select("id", "seq", "ts", delay.alias("delay_ms"), F.coalesce(F.col("_later") < F.col("ingested_at"), F.lit(False)).alias("overtaken"))
+
+
+def daily_delays(marked: DataFrame, domain: str) -> DataFrame:
+    """Per day of ``ts``: events, overtaken events and the exact median delay of those.
+
+    Equal delays are counted before the shuffle; the median is read from their
+    running count, so no day's delays are held in memory.
+    """
+    per = marked.groupBy(utc_day("ts").alias("day"), F.when(F.col("overtaken"), F.col("delay_ms")).alias("_d")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    late = F.when(F.col("_d").isNotNull(), F.col("_n"))
+    day = Window.partitionBy("day")
+    up_to = day.orderBy(F.col("_d").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per = per.select("*", F.sum(late).over(up_to).alias("_upto"), F.sum(late).over(day).alias("_all"))
+
+    # The middle places of n sorted delays are ceil(n / 2) and floor(n / 2) + 1.
+    lower = F.min(F.when(2 * F.col("_upto") >= F.col("_all"), F.col("_d")))
+    upper = F.min(F.when(2 * F.col("_upto") > F.col("_all"), F.col("_d")))
+    return per.groupBy(F.lit(domain).alias("domain"), "day").agg(
+        F.sum("_n").cast("long").alias("events"),
+        F.coalesce(F.sum(late), F.lit(0)).cast("long").alias("overtaken"),
+        ((lower + upper) / 2).cast("double").alias("median_delay_ms"),
+    )

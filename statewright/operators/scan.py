@@ -75,9 +75,9 @@ def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame
     with the width chosen so a key spread evenly over its time range gets
     chunks of about ``skew.chunk_events`` rows.
 
-    The list is computed and stored right away (a partial aggregate over two
-    columns).  Returns None when splitting is switched off or no key is hot, so
-    the common case plans a plain window.
+    Keys are counted right away (a partial aggregate over two columns), and the
+    list is stored if any key is hot.  Returns None when splitting is switched off
+    or no key is hot, so the common case plans a plain window and writes nothing.
     """
     if not skew.enabled:
         return None
@@ -90,10 +90,11 @@ def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame
         )
         .where(F.col("_n") >= F.lit(skew.min_events))
     )
+    if agg.isEmpty():
+        return None
     chunks = F.ceil(F.col("_n") / F.lit(skew.chunk_events))
     width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_hi") - F.col("_lo") + 1) / chunks).cast("long"))
-    hot = materialize(rows.sparkSession, agg.select(key, F.col("_lo").cast("long").alias("_lo"), width.alias("_width")), "hot-keys")
-    return None if hot.isEmpty() else hot
+    return materialize(rows.sparkSession, agg.select(key, F.col("_lo").cast("long").alias("_lo"), width.alias("_width")), "hot-keys")
 
 
 def staged(rows: DataFrame, skew: Skew, name: str = "scan-input") -> DataFrame:

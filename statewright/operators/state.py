@@ -5,8 +5,8 @@ non-null ``set`` fields of every event so far, applied in ``(ts, seq)`` order.
 Later ``data`` images and ``op`` do not change the state; ``""`` and ``0`` are
 values like any other.  An explicit null in a patch leaves the field as it was.
 
-* ``distinct_events`` keeps one row per captured event (``seq``): the
-  earliest-arriving copy.
+* ``distinct_events`` keeps one row per captured event: the earliest-arriving
+  copy.
 * ``current_state`` (Type 1) is an aggregate: per field, the value of the last
   event that set it.  ``max_by`` aggregates partially before the shuffle, so a
   hot record is pre-reduced on every map task.
@@ -17,6 +17,7 @@ values like any other.  An explicit null in a patch leaves the field as it was.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +33,23 @@ from statewright.spec import DomainSpec
 ORDER = ["ts", "seq"]
 
 
-def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per ``seq``: the copy with the earliest ``ingested_at``.
+def distinct_events(log: DataFrame, by_record: bool = False) -> DataFrame:
+    """One row per captured event: the copy with the earliest ``ingested_at``.
 
     Replayed rows are identical copies; redelivered rows repeat an event with
-    a later ``ingested_at``.  Either way the first arrival counts.  One
-    exchange on ``seq`` and a sort within it; ``seq`` is unique per event, so
-    the exchange is balanced whatever the record.
+    a later ``ingested_at``.  Either way the first arrival counts.  Copies share
+    ``id``, ``ts`` and ``seq``.  Rows are dealt out by all three, which is
+    balanced whatever the record.  With ``by_record`` they are dealt out by
+    ``id`` and sorted in record order, so a scan of each record that follows
+    needs neither another exchange nor another sort.
     """
-    order = [F.col("ingested_at")] if "ingested_at" in log.columns else []
-    w = Window.partitionBy("seq").orderBy(*order, *[F.col(c) for c in ("id", "ts") if c in log.columns])
+    event = ["id", "ts", "seq"]
+    if by_record:
+        log = log.repartition("id")
+    w = Window.partitionBy(*event).orderBy(*(["ingested_at"] if "ingested_at" in log.columns else ["seq"]))
     return (
         log.withColumn("_rn", F.row_number().over(w))
-        .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("seq")))
+        .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*event)))
         .where(F.col("_rn") == 1)
         .drop("_rn")
     )
@@ -59,6 +64,8 @@ class Domain:
     events: DataFrame
     fields: list[Field]
     skew: Skew
+    # The same events dealt out by record, for scans in which no record is split.
+    by_record: DataFrame | None = None
 
     @property
     def name(self) -> str:
@@ -68,10 +75,14 @@ class Domain:
     def field_names(self) -> list[str]:
         return [f.name for f in self.fields]
 
-    def hot(self) -> DataFrame | None:
-        """Records with enough raw rows to be split; copies count, which only affects speed."""
+    @cached_property
+    def _hot(self) -> DataFrame | None:
         return hot_keys(self.raw.select("id", "ts"), "id", "ts", self.skew)
 
+    def hot(self) -> DataFrame | None:
+        """Records with enough raw rows to be split, counted once; copies count, which only affects speed."""
+        return self._hot
+
     def state_cols(self, prefix: str = "") -> dict[str, Column]:
         return {f.name: F.col(prefix + f.name) for f in self.fields}
 
@@ -87,11 +98,16 @@ class Domain:
 
 
 def domain_from_log(spec: DomainSpec, log: DataFrame, skew: Skew | None = None) -> Domain:
-    """Wrap a log DataFrame (any source with the envelope) as a ``Domain``."""
+    """Wrap a log DataFrame (any source with the envelope) as a ``Domain``.
+
+    The column that ``spec.record_key`` names identifies records; it is called ``id`` from here on.
+    """
+    if spec.record_key != "id":
+        log = log.withColumn("id", F.col(spec.record_key))
     for payload in ("data", "set"):
         if payload not in log.columns:
             log = log.withColumn(payload, F.lit(None).cast("struct<>"))
-    return Domain(spec, log, distinct_events(log), state_fields(log), skew or Skew())
+    return Domain(spec, log, distinct_events(log), state_fields(log), skew or Skew(), distinct_events(log, by_record=True))
 
 
 def load_domain(spark: SparkSession, root: str, spec: DomainSpec) -> Domain:
@@ -135,12 +151,13 @@ def versions(
     ``eff_to`` (the next version's ``eff_from``, else 2999-12-31) and
     ``is_current``.  ``fields`` limits the state to some fields.
     """
-    ev = dom.events if events is None else events
+    hot = dom.hot() if split else None
+    if events is None:
+        events = dom.events if hot is not None or dom.by_record is None else dom.by_record
     chosen = [f for f in dom.fields if fields is None or f.name in fields]
     fills = [Fill(f.name, f.set_col, f.data_col if f.in_data else None) for f in chosen]
-    hot = dom.hot() if split else None
     v = ordered_scan(
-        ev, "id", ORDER, fills, hot, before=before, position="event_no", neighbours=("ts", "seq")
+        events, "id", ORDER, fills, hot, before=before, position="event_no", neighbours=("ts", "seq")
     )
     start = ts_millis if millis else ts_second
     return (

@@ -922,3 +922,88 @@ GROUP BY a.seq, a.id, a.ts, a.ingested_at"""
 )
 
 EQUIVALENT_SQL["late_arrivals"] = LATE_ARRIVALS_SQL
+
+
+# Epoch milliseconds of 2026-01-01 UTC, and of 90 days before.
+_YEAR_END, _IDLE_SINCE = 1767225600000, 1759449600000
+
+
+def _state_object(d: str, prefix: str = "") -> str:
+    return _json_no_nulls("{" + ", ".join(f"'{c}': {prefix}{c}" for c in sorted(_names(d))) + "}")
+
+
+DORMANT_RECORDS_SQL = (
+    "WITH "
+    + ",\n".join(f"{_distinct(t, f'ev{i}')},\n{_states(d, f'st{i}', f'ev{i}')}" for i, (d, t) in enumerate(_DOMAIN_TABLES))
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{d}' AS domain, id, ts AS last_ts, ({_YEAR_END} - ts) // 86400000 AS idle_days, {_state_object(d)} AS state_json
+FROM st{i} WHERE ts < {_IDLE_SINCE} AND (next_ts IS NULL OR next_ts >= {_YEAR_END})"""
+        for i, (d, _) in enumerate(_DOMAIN_TABLES)
+    )
+)
+
+LATE_ARRIVAL_REPORT_BY_DAY_SQL = (
+    "WITH "
+    + ",\n".join(
+        f"""{_distinct(t, f'ev{i}')},
+m{i} AS (SELECT ts, epoch_us(ingested_at) // 1000 - ts AS delay, coalesce(min(ingested_at) OVER (
+  PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) < ingested_at, false) AS late FROM ev{i})"""
+        for i, (_, t) in enumerate(_DOMAIN_TABLES)
+    )
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{d}' AS domain, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS events,
+  count(*) FILTER (WHERE late) AS overtaken, CAST(median(delay) FILTER (WHERE late) AS DOUBLE) AS median_delay_ms
+FROM m{i} GROUP BY ALL"""
+        for i, (d, _) in enumerate(_DOMAIN_TABLES)
+    )
+)
+
+SAVINGS_FUNDED_REPAYMENTS_SQL = f"""WITH {_OWN},
+c AS (SELECT *, credit_used - lag(credit_used) OVER (PARTITION BY id ORDER BY ts, seq) AS amount FROM cst),
+s AS (SELECT *, balance - lag(balance) OVER (PARTITION BY id ORDER BY ts, seq) AS amount FROM sst)
+SELECT co.owner_id, c.ts, c.id AS card_rec_id, c.seq AS card_seq, s.id AS sav_id, s.seq AS sav_seq,
+  CAST(-c.amount AS DOUBLE) AS repaid, CAST(-s.amount AS DOUBLE) AS withdrawn
+FROM c JOIN cown co ON co.seq = c.seq JOIN sown so ON so.owner_id = co.owner_id AND so.ts = co.ts JOIN s ON s.seq = so.seq
+WHERE c.credit_used = 0 AND c.amount <> 0 AND c.data IS NULL AND s.amount < 0 AND s.data IS NULL
+"""
+
+
+def _linked_states(i: int, d: str, key: str) -> str:
+    """CTEs with the changes of one link and the linked record's state at each."""
+    return f"""ch{i} AS (SELECT * FROM (
+  SELECT id AS acc_id, seq, ts, nullif({key}, '') AS new_link,
+    nullif(lag({key}) OVER (PARTITION BY id ORDER BY ts, seq), '') AS old_link FROM st0
+) WHERE old_link IS DISTINCT FROM new_link),
+at{i} AS (
+  SELECT ch.seq, c.{key} AS link, arg_max({{'id': c.id, 'js': {_state_object(d, "c.")}}}, (c.ts, c.id)) AS rec
+  FROM ch{i} ch JOIN st{i} c ON c.{key} IN (ch.old_link, ch.new_link) AND c.ts <= ch.ts AND (c.next_ts IS NULL OR ch.ts < c.next_ts)
+  GROUP BY ALL
+)"""
+
+
+_LINKS = ((1, "cards", "card_id", "card"), (2, "savings_accounts", "savings_account_id", "savings"))
+
+LINK_CHANGE_AUDIT_SQL = (
+    "WITH "
+    + ",\n".join(f"{_distinct(t, f'ev{i}')},\n{_states(d, f'st{i}', f'ev{i}')}" for i, (d, t) in enumerate(_DOMAIN_TABLES))
+    + ",\n"
+    + ",\n".join(_linked_states(i, d, key) for i, d, key, _ in _LINKS)
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT acc_id, ch.seq, ts, '{name}' AS link_type, old_link, new_link, o.rec.id AS old_rec_id,
+  o.rec.js AS old_state_json, n.rec.id AS new_rec_id, n.rec.js AS new_state_json
+FROM ch{i} ch LEFT JOIN at{i} o ON o.seq = ch.seq AND o.link = old_link LEFT JOIN at{i} n ON n.seq = ch.seq AND n.link = new_link"""
+        for i, _, _, name in _LINKS
+    )
+)
+
+EQUIVALENT_SQL.update(
+    {
+        "dormant_records": DORMANT_RECORDS_SQL,
+        "late_arrival_report_by_day": LATE_ARRIVAL_REPORT_BY_DAY_SQL,
+        "savings_funded_repayments": SAVINGS_FUNDED_REPAYMENTS_SQL,
+        "link_change_audit": LINK_CHANGE_AUDIT_SQL,
+    }
+)

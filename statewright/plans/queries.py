@@ -162,6 +162,11 @@ def _owned(spark: SparkSession, root: str) -> DataFrame:
     return own_ops.owned_events(*_banking(spark, root))
 
 
+def savings_funded_repayments(spark: SparkSession, root: str) -> DataFrame:
+    """Card debts repaid to zero from the owner's savings account in the same millisecond."""
+    return own_ops.funded_repayments(*_banking(spark, root))
+
+
 def unified_event_log(spark: SparkSession, root: str) -> DataFrame:
     """All events of the three logs, each tagged with the account owning its record then."""
     return _owned(spark, root).select("domain", "seq", "id", "ts", "owner_id")
@@ -285,10 +290,20 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Events that arrived after later events of their record, and how often they were overtaken."""
     parts = []
     for dom in _domains(spark, root):
-        parts.append(arr_ops.overtaken(arr_ops.arrival_ranks(dom.events, dom.name, dom.skew), dom.skew))
+        # Only records with a late event need their events ranked.
+        late = arr_ops.mark_overtaken(dom.events, dom.hot()).where("overtaken").select("id").distinct()
+        events = dom.events.join(late, "id", "left_semi")
+        parts.append(arr_ops.overtaken(arr_ops.arrival_ranks(events, dom.name, dom.skew), dom.skew))
     return _union(parts)
 
 
+def late_arrival_report_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and UTC day: events, events overtaken by later ones, and the median delay of those."""
+    return _union(
+        [arr_ops.daily_delays(arr_ops.mark_overtaken(dom.events, dom.hot()), dom.name) for dom in _domains(spark, root)]
+    )
+
+
 def zero_length_versions(spark: SparkSession, root: str) -> DataFrame:
     """History versions that start and end in the same second."""
     parts = []
@@ -352,6 +367,21 @@ def record_lifecycles(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+def dormant_records(spark: SparkSession, root: str, end_ms: int | None = None, days: int = 90) -> DataFrame:
+    """Records without any event in the ``days`` before ``end_ms`` (default: the year's end), with their state then."""
+    end = YEAR_END_MS if end_ms is None else end_ms
+    day_ms = 86_400_000
+    return _union(
+        [
+            current_state(dom, dom.events.where(F.col("ts") < end)).where(F.col("last_ts") < end - days * day_ms).select(
+                F.lit(dom.name).alias("domain"), "id", "last_ts",
+                F.floor((F.lit(end) - F.col("last_ts")) / day_ms).cast("long").alias("idle_days"), dom.state_json().alias("state_json"),
+            )
+            for dom in _domains(spark, root)
+        ]
+    )
+
+
 def closed_card_activity(spark: SparkSession, root: str) -> DataFrame:
     """Card events after the event that first closed the card."""
     dom = load_domain(spark, root, CARDS)
@@ -738,6 +768,15 @@ def unlinked_records(spark: SparkSession, root: str) -> DataFrame:
     return _union(parts)
 
 
+def link_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of an account's card or savings link, with the old and new linked record's state then."""
+    acc = load_domain(spark, root, ACCOUNTS)
+    acc_v = versions(acc, before=True, fields=[k for _, _, k in _CHILD_KEYS])
+    return _union(
+        [l_ops.link_changes(acc_v, load_domain(spark, root, spec), link_type, key) for link_type, spec, key in _CHILD_KEYS]
+    )
+
+
 def concurrent_active_cards(spark: SparkSession, root: str) -> DataFrame:
     """Accounts holding two cards that were active at the same time, with the overlap."""
     acc = load_domain(spark, root, ACCOUNTS)

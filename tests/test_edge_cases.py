@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from statewright.operators.arrivals import daily_delays, mark_overtaken
 from statewright.operators.scan import Fill, Skew, hot_keys, ordered_scan
 from statewright.operators.state import current_state, domain_from_log, versions
-from statewright.spec import CARDS
+from statewright.spec import CARDS, DomainSpec
 
 SCHEMA = (
     "id string, op string, ts bigint, data struct<card_id:string, credit_used:bigint, status:string>, "
@@ -120,3 +121,33 @@ def test_every_hot_key_is_split(spark):
     df = spark.range(0, 5000).select((F.col("id") % 50).cast("string").alias("id"), F.col("id").alias("ts"))
     hot = hot_keys(df, "id", "ts", Skew(min_events=10, chunk_events=5))
     assert hot.count() == 50
+
+
+def test_configured_record_key(spark):
+    # Made-up events whose records are told apart by "number" instead of "id".
+    rows = [
+        ("n1", "c", 1000, {"card_id": "K", "credit_used": 0, "status": "PENDING"}, None, 1, t(1000)),
+        ("n2", "u", 1500, None, {"credit_used": 3.0, "status": None}, 2, t(1500)),
+        ("n1", "u", 2000, None, {"credit_used": 7.0, "status": None}, 3, t(2000)),
+    ]
+    log = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("id", "number")
+    dom = domain_from_log(DomainSpec("cards", "card_log", "number", ("card_id",)), log)
+    assert {r.id: r.credit_used for r in current_state(dom).collect()} == {"n1": 7.0, "n2": 3.0}
+    assert {r.seq: r.event_no for r in versions(dom).collect()} == {1: 1, 3: 2, 2: 1}
+
+
+def test_history_moves_events_once(spark):
+    rows = [("c1", "u", 1000 + i, None, {"credit_used": float(i), "status": None}, i, t(1000)) for i in range(5)]
+    plan = versions(domain_from_log(CARDS, spark.createDataFrame(rows, SCHEMA)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
+def test_daily_delays_count_overtaken_events(spark):
+    # Made-up arrivals on one day: events 1 and 2 came after event 3, event 5 shares its arrival with event 4.
+    arrived = {1: 90_000, 2: 50_000, 3: 40_000, 4: 95_000, 5: 95_000}
+    rows = [("c1", "u", 1000 * seq, None, None, seq, t(at)) for seq, at in arrived.items()]
+    for skew in (Skew(), Skew(min_events=2, chunk_events=1)):
+        dom = domain_from_log(CARDS, spark.createDataFrame(rows, SCHEMA), skew)
+        day = daily_delays(mark_overtaken(dom.events, dom.hot()), "cards").collect()
+        # Delays of the two overtaken events: 89,000 and 48,000 ms.
+        assert [(r.events, r.overtaken, r.median_delay_ms) for r in day] == [(5, 2, 68_500.0)]

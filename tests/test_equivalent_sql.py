@@ -14,7 +14,7 @@ from conftest import sf_dir
 from statewright.plans import queries as q
 from statewright.plans.equivalent_sql import EQUIVALENT_SQL
 
-JSON_COLS = ("data_json", "set_json", "state_json", "payload_json")
+JSON_COLS = ("data_json", "set_json", "state_json", "payload_json", "old_state_json", "new_state_json")
 TEXT_NUMBER_COLS = ("state", "links", "value", "old_value", "new_value")
 
 # The slowest statements in DuckDB are checked on the small copy only.
@@ -28,6 +28,11 @@ SPLIT_CHECKED = (
     "account_link_intervals",
     "compacted_history",
     "account_timeline",
+    "unified_event_log",
+    "late_arrivals",
+    "late_arrival_report_by_day",
+    "link_change_audit",
+    "savings_funded_repayments",
 )
 
 
