@@ -983,19 +983,19 @@ at{i} AS (
 )"""
 
 
-_LINKS = ((1, "cards", "card_id", "card"), (2, "savings_accounts", "savings_account_id", "savings"))
+_LINKED_TYPES = ((1, "cards", "card_id", "card"), (2, "savings_accounts", "savings_account_id", "savings"))
 
 LINK_CHANGE_AUDIT_SQL = (
     "WITH "
     + ",\n".join(f"{_distinct(t, f'ev{i}')},\n{_states(d, f'st{i}', f'ev{i}')}" for i, (d, t) in enumerate(_DOMAIN_TABLES))
     + ",\n"
-    + ",\n".join(_linked_states(i, d, key) for i, d, key, _ in _LINKS)
+    + ",\n".join(_linked_states(i, d, key) for i, d, key, _ in _LINKED_TYPES)
     + "\n"
     + "\nUNION ALL\n".join(
         f"""SELECT acc_id, ch.seq, ts, '{name}' AS link_type, old_link, new_link, o.rec.id AS old_rec_id,
   o.rec.js AS old_state_json, n.rec.id AS new_rec_id, n.rec.js AS new_state_json
 FROM ch{i} ch LEFT JOIN at{i} o ON o.seq = ch.seq AND o.link = old_link LEFT JOIN at{i} n ON n.seq = ch.seq AND n.link = new_link"""
-        for i, _, _, name in _LINKS
+        for i, _, _, name in _LINKED_TYPES
     )
 )
 
