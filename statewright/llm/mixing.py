@@ -1,13 +1,14 @@
 """Interleave sources by target weight, never a whole block ahead or behind.
 
-A source's documents are dealt into blocks.  Over a period of equal slots a source with
-share ``s`` of the slots releases its block ``k`` at slot ``floor((k - 1) / s)`` and must
-place it by ``ceil(k / s)``; each slot takes the released block with the earliest
-deadline.  This is Pfair scheduling: after every slot each source has had its share of the
-slots, give or take less than one block.  The pattern of one period repeats.
-
-All steps are DataFrame operations.  The schedule is one row, whose work grows with
-sources times slots of a period, not with documents.
+A source's documents are dealt into blocks.  A source with share ``s`` of the weights
+releases its block ``k`` at slot ``floor((k - 1) / s)`` and must place it by
+``ceil(k / s)``; each slot takes the released block with the earliest deadline.  This is
+Pfair scheduling: after every slot each source has had its share of the slots, give or
+take less than one block.  Shares are never rounded, so this holds however long the mix is.
+
+All steps are DataFrame operations.  One task finds how far each source is at the start of
+every period of slots, and the periods are then filled side by side.  That work grows with
+sources times blocks, not with documents.
 """
 
 from __future__ import annotations
@@ -17,42 +18,48 @@ from pyspark.sql import functions as F
 
 from statewright.session import materialize
 
+EDGE = 1e-6  # of a slot; times this close to a whole slot count as whole, as division is not exact
 
-def shares(weights: DataFrame, slots: int) -> DataFrame:
-    """Whole numbers of slots, one at least, for ``source, weight`` rows; in all ``slots`` (or one a source, if more)."""
-    total = weights.agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("sources"))
-    exact = weights.join(F.broadcast(total)).withColumn("free", F.greatest(F.lit(slots) - F.col("sources"), F.lit(0)))
-    exact = exact.withColumn("exact", F.col("free") * F.col("weight") / F.col("total"))
-    rest = Window.orderBy(F.desc(F.col("exact") - F.floor("exact")), F.col("source").asc_nulls_first())
-    left = F.col("free") - F.sum(F.floor("exact")).over(Window.partitionBy())
-    more = (F.row_number().over(rest) <= left).cast("long")
-    return exact.select("source", (1 + F.floor("exact") + more).cast("long").alias("share"))
 
+def schedule(sources: DataFrame, slots: int) -> DataFrame:
+    """``source, number, slot, full``: the slot of each block until some source has no full block left, and a little longer.
 
-def schedule(shares: DataFrame) -> DataFrame:
-    """``source, share, slots, turn, slot``: the slot of each source's block in one period."""
-    listed = shares.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("all"), F.sum("share").alias("slots"))
-    share = lambda i: F.element_at("all", i)["share"]
+    ``sources`` has ``source, share, full``: shares that add up to one, and numbers of full
+    blocks.  Periods have ``slots`` slots.
+    """
+    end = F.ceil(F.min((F.col("full") + 1) / F.col("share"))).cast("long")
+    listed = sources.agg(F.array_sort(F.collect_list(F.struct("source", "share", "full"))).alias("all"), end.alias("end"))
+    none = F.array().cast("array<struct<index: int, number: bigint>>")
 
     def fill(state: Column, slot: Column) -> Column:
         def deadline(had: Column, index: Column) -> Column:
-            own, k = F.get("all", index)["share"], had + 1
-            released = (had * F.col("slots") <= (slot + 1) * own - 1) & (k <= own)
-            due = F.ceil(k * F.col("slots") / own).cast("long")
-            return F.when(released, F.struct(due.alias("due"), index.alias("index")))
+            share = F.get("all", index)["share"]
+            due = F.ceil((had + 1) / share - EDGE).cast("long")
+            return F.when(had / share + EDGE < slot + 1, F.struct(due.alias("due"), index.alias("index")))
+
+        def take(best: Column) -> Column:
+            block = F.struct(best.alias("index"), F.get(state["had"], best).alias("number"))
+            had = F.transform(state["had"], lambda n, i: n + (i == best).cast("long"))
+            return F.struct(had.alias("had"), F.concat(state["taken"], F.array(block)).alias("taken"))
+
+        # A lambda's argument is computed once, an expression at every use.
+        return F.get(F.transform(F.array(F.array_min(F.transform(state["had"], deadline))["index"]), take), F.lit(0))
+
+    def run(had: Column, period: Column) -> Column:
+        own = F.sequence(period * slots, F.least((period + 1) * slots, F.col("end")) - 1)
+        return F.aggregate(own, F.struct(had.alias("had"), none.alias("taken")), fill)
 
-        best = F.array_min(F.transform(state["had"], deadline))["index"]
-        had = F.transform(state["had"], lambda n, i: n + (i == best).cast("long"))
-        return F.struct(had.alias("had"), F.concat(state["taken"], F.array(best)).alias("taken"))
+    def note(state: Column, period: Column) -> Column:
+        return F.struct(run(state["had"], period)["had"].alias("had"), F.concat(state["starts"], F.array(state["had"])).alias("starts"))
 
-    start = F.struct(
-        F.transform("all", lambda _: F.lit(0).cast("long")).alias("had"), F.array().cast("array<int>").alias("taken")
-    )
-    taken = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1), start, fill)["taken"]
-    rows = listed.where("slots > 0").withColumn("taken", taken).select("all", "slots", F.posexplode("taken").alias("slot", "index"))
-    turn = F.row_number().over(Window.partitionBy("index").orderBy("slot")) - 1
-    own = F.get("all", F.col("index"))
-    return rows.select(own["source"].alias("source"), own["share"].alias("share"), "slots", turn.alias("turn"), F.col("slot").cast("long"))
+    start = F.struct(F.transform("all", lambda _: F.lit(0).cast("long")).alias("had"), F.array().cast("array<array<bigint>>").alias("starts"))
+    periods = F.sequence(F.lit(0).cast("long"), F.expr(f"(end - 1) div {slots}"))
+    starts = listed.where("end > 0").withColumn("starts", F.aggregate(periods, start, note)["starts"])
+    starts = starts.select("all", "end", F.posexplode("starts").alias("period", "had")).withColumn("period", F.col("period").cast("long"))
+    filled = starts.repartition("period").withColumn("taken", run(F.col("had"), F.col("period"))["taken"])
+    rows = filled.select("all", "period", F.posexplode("taken").alias("at", "block"))
+    own = F.get("all", F.col("block.index"))
+    return rows.select(own["source"].alias("source"), "block.number", (F.col("period") * slots + F.col("at")).alias("slot"), own["full"].alias("full"))
 
 
 def tempered_weights(docs: DataFrame, source_column: str = "source", power: float = 0.7) -> DataFrame:
@@ -75,11 +82,11 @@ def interleave(
     ``weights`` has ``source, weight``; a null source is one like any other.  Every document
     is placed once; within a source the order is that of a hash.  Blocks hold ``block``
     documents.  Positions rise without gaps until the first source runs dry; from there on
-    its slots stay empty, and ``on_target`` is false.  Documents of sources without a
-    positive weight have no position.
+    ``on_target`` is false, and the blocks left follow in the order of their deadlines.
+    Documents of sources without a positive weight have no position.
 
     A source is ranked in buckets of about ``bucket_rows`` documents, so that no task gets a
-    large source whole.
+    large source whole.  The schedule is filled in periods of ``slots`` blocks.
     """
     buckets = 1 + docs.count() // bucket_rows
     # Names without nulls let one shuffle serve both the ranking and the joins.
@@ -89,23 +96,35 @@ def interleave(
     mixed = mixed.withColumn("bucket", F.pmod("order", F.lit(buckets)))
     sizes = mixed.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    plan = materialize(docs.sparkSession, schedule(shares(weights.where("weight > 0").select(name("source").alias("source"), "weight"), slots)), "schedule")
-
-    def slot_of(rows: DataFrame, number: str) -> DataFrame:
-        """Join the slot of each source's block ``number``; the plan has a row for each slot of one period."""
-        cycles = F.broadcast(plan.select("source", F.col("share").alias("cycle")).distinct())
-        own = rows.join(cycles, "source", "left").withColumn("turn", F.expr(f"{number} % cycle"))
-        own = own.join(F.broadcast(plan), ["source", "turn"], "left")
-        return own.withColumn("at", F.expr(f"{number} div cycle * slots + slot"))
-
-    totals = sizes.groupBy("source").agg(F.sum("n").alias("n")).withColumn("number", F.expr(f"n div {block}"))
-    dry = slot_of(totals, "number").agg((F.min("at") * block).alias("dry"))
+    sizes = materialize(docs.sparkSession, sizes.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), "sizes")
+
+    wanted = weights.where("weight > 0").select(name("source").alias("source"), F.col("weight").cast("double").alias("weight"))
+    shares = wanted.join(F.broadcast(wanted.agg(F.sum("weight").alias("total")))).selectExpr("source", "weight / total as share")
+    full = sizes.groupBy("source").agg(F.expr(f"sum(n) div {block}").alias("full"))
+    shares = shares.join(full, "source", "left").select("source", "share", F.coalesce("full", F.lit(0)).alias("full"))
+    plan = materialize(docs.sparkSession, schedule(shares, slots), "schedule")
+    dry = plan.where("number >= full").agg(F.min("slot")).first()[0] or 0
+
+    # Each block once, in the bucket of its first document.
+    begun = F.expr(f"explode(sequence((before + {block - 1}) div {block}, (before + n + {block - 1}) div {block}))")
+    blocks = sizes.select("source", begun.alias("number"), F.expr(f"(before + n + {block - 1}) div {block}").alias("end")).where("number < end")
+    blocks = blocks.join(shares.select("source", "share"), "source").join(plan.where(F.col("slot") < dry).drop("full"), ["source", "number"], "left")
+    late = blocks.where("slot is null").withColumn("due", (F.col("number") + 1) / F.col("share"))
+    late = late.withColumn("range", F.floor(F.col("due") / slots))
+    ranges = late.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    ranges = ranges.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n") + dry).alias("first"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("due", "source")) - 1
+    late = late.withColumn("place", place).join(ranges, "range").select("source", "number", (F.col("first") + F.col("place")).alias("slot"))
+    placed = blocks.where("slot is not null").select("source", "number", "slot").unionAll(late)
+
+    touched = F.expr(f"explode(sequence(before div {block}, (before + n - 1) div {block}))")
+    slots_of = sizes.select("source", "bucket", touched.alias("number")).join(placed, ["source", "number"]).groupBy("source", "bucket")
+    slots_of = slots_of.agg(F.array_sort(F.collect_list(F.struct("number", "slot")))["slot"].alias("at"))
+    starts = sizes.select("source", "bucket", "before").join(slots_of, ["source", "bucket"], "left")
     within = Window.partitionBy("source", "bucket").orderBy("order", "id")
-    ranked = mixed.withColumn("row", F.row_number().over(within) - 1)
-    starts = sizes.select("source", "bucket", "before")
-    ranked = ranked.join(starts, ["source", "bucket"]).withColumn("rank", F.col("before") + F.col("row"))
-    ranked = ranked.withColumn("number", F.expr(f"rank div {block}"))
-    placed = slot_of(ranked, "number").withColumn("position", F.expr(f"at * {block} + rank % {block}"))
+    ranked = mixed.withColumn("row", F.row_number().over(within) - 1).join(starts, ["source", "bucket"])
+    ranked = ranked.withColumn("rank", F.col("before") + F.col("row"))
+    slot = F.get("at", F.expr(f"cast(rank div {block} - before div {block} as int)"))
+    ranked = ranked.withColumn("position", slot * block + F.expr(f"rank % {block}"))
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("position", "on_target")]
-    return placed.join(F.broadcast(dry)).select(*kept, "position", (F.col("position") < F.col("dry")).alias("on_target"))
+    return ranked.select(*kept, "position", (F.col("position") < dry * block).alias("on_target"))

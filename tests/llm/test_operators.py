@@ -143,13 +143,28 @@ def test_mix_stays_within_a_block(spark):
     mixed = sorted(mixing.interleave(data, weights, block=4, slots=100, bucket_rows=200).collect(), key=lambda r: r.position)
     assert len({r.doc_id for r in mixed}) == 3000 == len({r.position for r in mixed})
     target = [r for r in mixed if r.on_target]
-    share = {r.source: r.share / 100 for r in mixing.shares(weights, 100).collect()}
+    share = {r.source: r.weight for r in weights.collect()}
     assert [r.position for r in target] == list(range(len(target))) and len(target) > 500
     for source, s in share.items():
         had = np.cumsum([r.source == source for r in target[::4]])
         assert np.abs(had - s * np.arange(1, len(had) + 1)).max() < 1
 
 
+@pytest.mark.parametrize("sources, slots", [(20, 30), (40, 10)])
+def test_long_mix_keeps_exact_weights(spark, sources, slots):
+    share = {f"s{i}": 1 / 3 if i == 0 else 2 / 3 / (sources - 1) for i in range(sources)}
+    rows = [(k, s) for s, w in share.items() for k in range(int(3000 * w) + 2)]
+    data = spark.createDataFrame(rows, "doc_id long, source string")
+    weights = spark.createDataFrame([(s, 5 * w) for s, w in share.items()], "source string, weight double")
+    mixed = sorted(mixing.interleave(data, weights, block=2, slots=slots, bucket_rows=300).collect(), key=lambda r: r.position)
+    assert len({r.position for r in mixed}) == len(rows)
+    target = [r.source for r in mixed if r.on_target]
+    assert len(target) > 2900
+    for source, s in share.items():
+        had = np.cumsum([x == source for x in target[::2]])
+        assert np.abs(had - s * np.arange(1, len(had) + 1)).max() < 1
+
+
 def test_embeddings(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16)).astype(np.float32)
