@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from statewright.llm import decontaminate, fixity, langid, lm, mixing, quality, repeats, simhash, toxicity, vectors
+from statewright.llm import decontaminate, fixity, langid, lm, mixing, quality, queries, repeats, simhash, toxicity, vectors
 
 DOCS = "doc_id long, text string, lang string, source string, position long, fp string, n_words int"
 WORDS = "the sun rises over a quiet harbour while boats leave for open water and gulls follow them out é ß 12".split()
@@ -198,6 +198,19 @@ def test_quality_rejects_junk(spark):
     assert all(found[i] for i in range(4)) and sum(found[i] for i in range(4, 104)) <= 5
 
 
+def test_rare_language_has_its_own_limits(spark, scratch_dir):
+    rnd = random.Random(7)
+    write = lambda i: " ".join(rnd.choice(WORDS[:9] if i % 130 == 0 else WORDS) for _ in range(12))
+    rows = [(i, write(i), "rare" if i % 130 == 0 else "en") for i in range(40_000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.range(40_000).selectExpr("id as doc_id", "1 as quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    data = queries.table(spark, scratch_dir, "documents")
+    judge = queries.quality_judge(spark, data, scratch_dir)
+    assert set(judge.limits) == {None, "en", "rare"}
+    rejected = quality.judge(data, judge).where("rejected").groupBy("lang").count().collect()
+    assert all(r["count"] <= (8 if r.lang == "rare" else 160) for r in rejected)
+
+
 def test_toxicity_learns_words_in_long_texts():
     rnd = random.Random(6)
     write = lambda n: [rnd.choice(WORDS) for _ in range(n)]
