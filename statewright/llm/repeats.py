@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statewright.llm.annotate import annotate
-from statewright.llm.shards import SHARD_BITS, count_blocks, cuts, find, shard_count, take
+from statewright.llm.shards import count_blocks, cuts, find, shard_count, take
 from statewright.llm.shared import work_folder, write_array
 from statewright.llm.text import distinct_counts, mix, prefix_sums, slices, text_bytes, unpack, unpack_counts
 
@@ -75,8 +75,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> Anchors:
     low, high = np.maximum(first, bounds[docs]), np.minimum(last, bounds[docs + 1])
     outside = (low - first) * 1000 + (last - high)
     fragments = mix(mix((sums[high] - sums[low]) * down[low]) + outside.astype(np.uint64))
-    shard = np.uint64(2**64 - 2 ** (64 - SHARD_BITS))  # fragments are kept in the shard of their anchor
-    return Anchors(at, hashes[at], hashes[at] & shard | fragments >> np.uint64(SHARD_BITS), docs)
+    return Anchors(at, hashes[at], fragments, docs)
 
 
 def first_seen(fragments: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
@@ -181,7 +180,7 @@ def _cut(texts: pa.Array, own: pa.Array, stored: Repeats, with_text: bool) -> li
     length, width, ids = stored.length, stored.length - ANCHOR + 1, _ids(own)
     found = anchors(data, bounds, length)
     folder = f"{stored.folder}/fragments"
-    place = find(found.fragments, folder, stored.sizes)
+    place = find(found.fragments, folder, stored.sizes, found.hashes)  # fragments are kept in the shard of their anchor
     use = np.flatnonzero(place >= 0)
     first = take(place[use], folder, "ids", "<i8", stored.sizes)
     seen = take(place[use], folder, "seen", "<i8", stored.sizes)

@@ -72,14 +72,16 @@ def mapped(path: str, dtype: str) -> np.ndarray:
     return read_array(path, np.dtype(dtype))
 
 
-def find(keys: np.ndarray, folder: str, sizes: np.ndarray) -> np.ndarray:
+def find(keys: np.ndarray, folder: str, sizes: np.ndarray, by: np.ndarray | None = None) -> np.ndarray:
     """Position of each key in the stored table as a whole, -1 for those it lacks.
 
-    The table's shards are ``{folder}/{shard}.keys`` with ``sizes`` entries each.
+    The table's shards are ``{folder}/{shard}.keys`` with ``sizes`` entries each.  A key's
+    shard follows from its hash in ``by``, if given, else from the key itself.
     """
-    order = np.argsort(keys)
+    by = keys if by is None else by
+    order = np.argsort(by)
     ordered = keys[order]
-    at, base = cuts(ordered, len(sizes)), np.concatenate([[0], np.cumsum(sizes)])
+    at, base = cuts(by[order], len(sizes)), np.concatenate([[0], np.cumsum(sizes)])
     place = np.full(len(keys), -1, np.int64)
     for s in np.flatnonzero((np.diff(at) > 0) & (sizes > 0)):
         own, have = ordered[at[s] : at[s + 1]], mapped(f"{folder}/{s}.keys", "<u8")

@@ -81,6 +81,13 @@ def test_repeated_passages(spark):
         assert r.kept_text == left.decode("utf-8", "ignore")
 
 
+def test_surroundings_with_similar_hashes_stay_apart(spark):
+    # Made up for this test: the hashes of both texts' surroundings of the passage agree in their 40 highest bits.
+    passage, tails = "follow leave gulls quiet boats gulls rises quiet r", ["uydgvese", "zogwywlu"]
+    found = {r.doc_id: r.kept_text for r in repeats.remove_repeats(docs(spark, [passage + t for t in tails])).collect()}
+    assert found == {0: passage + tails[0], 1: tails[1]}
+
+
 def test_benchmark_items(spark):
     source = texts()
     items = [("a", source[10]), ("b", "sun rises"), ("c", None), (None, source[12]), ("d", "!"), ("b", "sun rises"), ("e", source[-2][5000:5300])]
