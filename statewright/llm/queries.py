@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.llm import decontaminate, langid, lm, mixing, quality, repeats, simhash, toxicity, vectors
+from statewright.llm import decontaminate, divergence, langid, lm, mixing, phrases, pieces, quality, repeats, simhash, toxicity, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +103,24 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.int64), 0.5 if rate is None else rate)
     found = toxicity.detect(docs.select("doc_id", "text"), model, keep=["doc_id"])
     return found.select("doc_id", apart.alias("held_out"), "score", "predicted")
+
+
+def tokenized_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to.
+
+    ``model_file`` defaults to the 32,000-piece vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = pieces.tokenize(table(spark, folder, "documents"), model_file, keep=["doc_id"])
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return found.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words each one overuses most."""
+    return divergence.audit(table(spark, folder, "documents"), least_docs=3, top=200)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return phrases.collocations(table(spark, folder, "documents"), least=100, top=2000)
