@@ -4,10 +4,12 @@ Each text is normalised and cut where no piece of the vocabulary can reach acros
 mostly between words.  In each part the adjacent pairs of symbols that form a piece wait
 in an agenda; the pair with the best score is merged first, the leftmost among equals,
 and the merged symbol offers new pairs with its neighbours.  Symbols that are no pieces
-become bytes.  Tasks remember parts they have encoded, since words come back often.
+become bytes.  The agendas of all short parts of a batch are arrays that advance together,
+one merge for each part at a time; long parts have a heap of their own.  Tasks remember
+parts they have encoded, since words come back often.
 
-Every Arrow batch is encoded by the ``sentencepiece`` library too, and ``agrees`` tells
-where both give the same ids.
+In every Arrow batch the ``sentencepiece`` library encodes the same parts, and ``agrees``
+tells whether both give the same ids for all parts of a text.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from sentencepiece import SentencePieceProcessor
 from statewright.llm.annotate import annotate
 
 SPACE = "▁"
-REMEMBERED = 400_000  # parts a worker keeps
+REMEMBERED = 800_000  # parts a worker keeps
+SHORT = 40  # symbols of a part that is merged along with others
 
 
 class Vocabulary:
@@ -41,9 +44,69 @@ class Vocabulary:
         normal = [i for i in every if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i))]
         self.ids = {lib.id_to_piece(i): i for i in normal}
         self.costs = {piece: -lib.get_score(i) for piece, i in self.ids.items()}
-        across = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.parts = re.compile("(?s).+" if across else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+            raise ValueError("the vocabulary has pieces that reach over spaces")
+        self.parts = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.known: dict[str, list[int]] = {}
+        self.wrong: set[str] = set()  # parts that the library encodes otherwise
+        self._number_pairs()
+
+    def _number_pairs(self) -> None:
+        """Number all symbols; keep which two join to which, and the rank of their cost, sorted by the two."""
+        symbols = list(dict.fromkeys(chain(self.ids, chain.from_iterable(self.ids))))
+        number = {s: i for i, s in enumerate(symbols)}
+        self.outputs = [self._output(s) for s in symbols]
+        self.of_char = np.arange(len(symbols), len(symbols) + 0x110000)
+        for s, i in number.items():
+            if len(s) == 1:
+                self.of_char[ord(s)] = i
+        ranks = {cost: i for i, cost in enumerate(sorted(set(self.costs.values())))}
+        self.base = len(symbols) + 0x110000
+        cuts = ((p, p[:i], p[i:]) for p in self.ids for i in range(1, len(p)))
+        joins = sorted((number[a] * self.base + number[b], ranks[self.costs[p]], number[p]) for p, a, b in cuts if a in number and b in number)
+        self.pairs, self.ranks, self.joined = np.array(joins, np.int64).reshape(-1, 3).T.copy()
+
+    def _output(self, symbol: str) -> list[int]:
+        found = self.ids.get(symbol)
+        return [found] if found is not None else [self.bytes[b] for b in symbol.encode()]
+
+    def _find(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Which pair the symbols at ``at`` form with the next ones of their part, -1 if none."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        both = symbols[at] * self.base + symbols[after]
+        place = np.minimum(np.searchsorted(self.pairs, both), len(self.pairs) - 1)
+        return np.where((self.pairs[place] == both) & (owner[at] == owner[after]) & (after > at), place, -1)
+
+    def merge_all(self, parts: list[str]) -> list[list[int]]:
+        """Ids of many short parts: each round merges the best pair of every part that has one."""
+        if not parts:
+            return []
+        symbols = self.of_char[np.frombuffer("".join(parts).encode("utf-32-le"), "<u4")]
+        owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        join = self._find(symbols, owner, np.arange(len(symbols)))  # of each symbol with the next
+        done = []
+        while len(symbols):
+            at = np.flatnonzero(join >= 0)
+            waiting = np.zeros(len(parts), bool)
+            waiting[owner[at]] = True
+            active = waiting[owner]
+            done.append((owner[~active], symbols[~active]))
+            if len(at) == 0:
+                break
+            first = np.flatnonzero(np.diff(owner[at], prepend=-1))
+            best = np.minimum.reduceat(self.ranks[join[at]] << 32 | at, first) & 0xFFFFFFFF
+            symbols[best] = self.joined[join[best]]
+            active[best + 1] = False
+            merged = np.cumsum(active)[best] - 1
+            symbols, owner, join = symbols[active], owner[active], join[active]
+            for changed in (merged, merged[merged > 0] - 1):
+                join[changed] = self._find(symbols, owner, changed)
+        owner, symbols = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        ends = np.cumsum(np.bincount(owner, minlength=len(parts)))
+        outputs, count = self.outputs, len(self.outputs)
+        ids = [outputs[s] if s < count else self._output(chr(s - count)) for s in symbols[order].tolist()]
+        return [list(chain.from_iterable(ids[a:b])) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
     def merge(self, part: str) -> list[int]:
         """Ids of a part of a text, by merging its best pair again and again."""
@@ -63,24 +126,32 @@ class Vocabulary:
             for a, b in ((before[left], left), (left, follower)):
                 if a >= 0 and b >= 0 and (joined := symbols[a] + symbols[b]) in costs:
                     heapq.heappush(agenda, (costs[joined], a, b, joined))
-        out = []
-        for symbol in filter(None, symbols):
-            found = self.ids.get(symbol)
-            out.extend([found] if found is not None else [self.bytes[b] for b in symbol.encode()])
-        return out
-
-    def encode(self, text: str) -> list[int]:
-        known, out = self.known, []
-        for part in self.parts.findall(self.library.normalize(text)):
-            ids = known.get(part)
-            if ids is None:
-                ids = self.merge(part)
-                if len(part) < 50:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[part] = ids
-            out.extend(ids)
-        return out
+        return list(chain.from_iterable(map(self._output, filter(None, symbols))))
+
+    def check(self, parts: list[str]) -> None:
+        """Compare with the library, which gets each part behind a word of its own."""
+        before = self.library.encode("a")
+        for part, found in zip(parts, self.library.encode(["a" + p for p in parts], num_threads=1)):
+            if found != before + self.known[part]:
+                self.wrong.add(part)
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """Ids of each text, and whether the library agrees."""
+        known = self.known
+        cut = [self.parts.findall(t) for t in self.library.normalize(texts)]
+        every = set(chain.from_iterable(cut))
+        if len(known) + len(every) > REMEMBERED:
+            known.clear()
+        new = [p for p in every if p not in known]
+        short, long = [p for p in new if len(p) <= SHORT], [p for p in new if len(p) > SHORT]
+        known.update(zip(short, self.merge_all(short)))
+        known.update((p, self.merge(p)) for p in long)
+        self.check(new)
+        ids = [list(chain.from_iterable(map(known.__getitem__, parts))) for parts in cut]
+        agrees = [self.wrong.isdisjoint(parts) for parts in cut] if self.wrong else [True] * len(cut)
+        for p in long:
+            del known[p]
+        return ids, agrees
 
 
 @lru_cache(2)
@@ -91,8 +162,7 @@ def vocabulary(model: bytes) -> Vocabulary:
 def _tokens(column: pa.Array, model: bytes) -> list[pa.Array]:
     vocab = vocabulary(model)
     texts = [t or "" for t in column.to_pylist()]
-    ids = [vocab.encode(t) for t in texts]
-    agrees = [a == b for a, b in zip(ids, vocab.library.encode(texts, num_threads=1))]
+    ids, agrees = vocab.encode(texts)
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
     lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), flat)

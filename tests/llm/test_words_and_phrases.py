@@ -46,11 +46,13 @@ def test_the_best_pair_is_merged_first():
     with open(MODEL, "rb") as f:
         vocab = pieces.Vocabulary(f.read())
     vocab.ids = {p: i for i, p in enumerate(["a", "b", "c", "ab", "bc", "abc", "aa"])}
-    vocab.costs = {"bc": 1, "ab": 2, "aa": 2, "abc": 3}
-    assert vocab.merge("abc") == [5]  # bc first, then a + bc
-    assert vocab.merge("aaab") == [6, 3]  # of equals the leftmost
-    vocab.costs = {"ab": 2, "bc": 3}
-    assert vocab.merge("abc") == [3, 2]
+    for costs, want in (
+        ({"bc": 1, "ab": 2, "aa": 2, "abc": 3}, [[5], [6, 3]]),  # bc first, then a + bc; of equals the leftmost
+        ({"ab": 2, "bc": 3, "aa": 4, "abc": 9}, [[5], [6, 3]][:1] + [[6, 3]]),
+    ):
+        vocab.costs = costs
+        vocab._number_pairs()
+        assert vocab.merge_all(["abc", "aaab"]) == [vocab.merge("abc"), vocab.merge("aaab")] == want
 
 
 def plain_audit(given, least, top):
