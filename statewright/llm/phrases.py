@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from statewright.llm.shards import BLOCKS, HELD_KEYS, blocks, find, mapped, shard_count, take
+from statewright.llm.shards import BLOCKS, HELD_KEYS, blocks, cuts, mapped, shard_count
 from statewright.llm.shared import work_folder, write_array
 from statewright.llm.text import distinct_counts, mix, pair, slices, text_bytes, unpack, unpack_counts, words
 
@@ -70,52 +70,59 @@ class Table(NamedTuple):
     """Stored phrase hashes and counts: phrases of up to 4 words, and apart from them those of 5."""
 
     folder: str
-    sizes: np.ndarray
-    longest: np.ndarray
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        return find(hashes, f"{self.folder}/short", self.sizes) >= 0
-
-    def counts(self, hashes: np.ndarray, long: bool) -> np.ndarray:
-        folder, sizes = (f"{self.folder}/long", self.longest) if long else (f"{self.folder}/short", self.sizes)
-        return take(find(hashes, folder, sizes), folder, "counts", "<i8", sizes)
-
-
-def _admitted(found: Phrases, tables: list[Table]) -> list[np.ndarray]:
-    """For 2 to 5 words, the first number of tables that has both shorter parts of a phrase (one more than all if none)."""
-    none, size, out = len(tables) + 1, len(found.starts), []
+    sizes: np.ndarray  # of the shards for up to 4 words, then of those for 5
+
+    def counts(self, hashes: np.ndarray, long: bool = False) -> np.ndarray:
+        """How often phrases occur, 0 for those that are not stored."""
+        shards = len(self.sizes) // 2
+        order = np.argsort(hashes)
+        ordered, got = hashes[order], np.zeros(len(hashes), np.int64)
+        at = cuts(ordered, shards)
+        for s in np.flatnonzero((np.diff(at) > 0) & (self.sizes[shards * long :][:shards] > 0)):
+            path = f"{self.folder}/{s + shards * long}"
+            own, have = ordered[at[s] : at[s + 1]], mapped(f"{path}.keys", "<u8")
+            i = np.minimum(np.searchsorted(have, own), len(have) - 1)
+            got[at[s] : at[s + 1]] = np.where(have[i] == own, mapped(f"{path}.counts", "<i8")[i], 0)
+        out = np.empty_like(got)
+        out[order] = got
+        return out
+
+
+def _admitted(found: Phrases, table: Table, fresh: Table | None) -> list[np.ndarray]:
+    """Where phrases of 2 to 5 words start whose both shorter parts are in ``table``, one of them in ``fresh`` if given."""
+    size, out = len(found.starts), []
     use = np.arange(size)
     for k in range(LONGEST - 1):
-        stage = np.full(size, none)
-        left = use[found.hashes[k][use] != 0]
-        for number, table in enumerate(tables, 1):
-            if len(left) == 0:
-                break
-            here = table.has(found.hashes[k][left])
-            stage[left[here]] = number
-            left = left[~here]
-        both = np.full(size, none)
-        both[:-1] = np.maximum(stage[:-1], stage[1:])
-        both[found.hashes[k + 1] == 0] = none
-        out.append(both)
-        use = np.flatnonzero(both < none)
+        longer, shorter = found.hashes[k + 1], found.hashes[k]
+        if fresh is None:
+            have = np.zeros(size + 1, bool)
+            have[use] = table.counts(shorter[use]) > 0
+            use = np.flatnonzero(have[:-1] & have[1:] & (longer != 0))
+            out.append(use)
+            continue
+        whole = np.flatnonzero(shorter)
+        new = np.zeros(size + 1, bool)
+        new[whole] = fresh.counts(shorter[whole]) > 0
+        near = np.flatnonzero((new[:-1] | new[1:]) & (longer != 0))
+        both = (table.counts(shorter[near]) > 0) & (table.counts(shorter[near + 1]) > 0)
+        out.append(near[both])
     return out
 
 
-def _count(texts: DataFrame, folder: str, shards: int, least: int, tables: list[Table], known: Table | None) -> tuple[Table, int]:
-    """Count phrases and store those that occur ``least`` times; returns how many up to 4 words ``known`` lacks.
+def _count(texts: DataFrame, folder: str, shards: int, least: int, table: Table | None, fresh: Table | None, proposed: Table | None) -> tuple[Table, Table]:
+    """Count phrases, and store those that occur ``least`` times with what ``table`` has if ``fresh`` is given.
 
-    Without ``tables`` every phrase counts, with one every word and all phrases that it
-    admits, with more only those that the last one is needed for.
+    Without ``table`` every phrase counts, else every word and all phrases that it admits;
+    with ``fresh`` only phrases that it is needed for.  The second table returned holds the
+    stored phrases of up to 4 words that were not proposed.
     """
 
     def keys_of(part: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
         found = phrases(part.column(0), part.column(1))
-        if not tables:
+        if table is None:
             return [h[h != 0] for h in found.hashes[:-1]], np.zeros(0, np.uint64)
-        admitted = [h[a == len(tables)] for h, a in zip(found.hashes[1:], _admitted(found, tables))]
-        first = [found.hashes[0], found.langs] if len(tables) == 1 else []
-        return [*first, *admitted[:-1]], admitted[-1]
+        admitted = [h[at] for h, at in zip(found.hashes[1:], _admitted(found, table, fresh))]
+        return [*([found.hashes[0], found.langs] if fresh is None else []), *admitted[:-1]], admitted[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short, long, size = [], [], 0
@@ -138,41 +145,45 @@ def _count(texts: DataFrame, folder: str, shards: int, least: int, tables: list[
                     size = 0
         yield from send()
 
-    def store(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        shard, long = key[0].as_py() % shards, key[0].as_py() >= shards
-        keys = np.concatenate([unpack(x) for x in table.column("keys").to_pylist()])
-        keys, counts = distinct_counts(keys, np.concatenate([unpack_counts(x) for x in table.column("counts").to_pylist()]))
+    def store(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        shard = key[0].as_py()
+        packed = [(unpack(k), unpack_counts(c)) for k, c in zip(rows.column("keys").to_pylist(), rows.column("counts").to_pylist()) if k]
+        none = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        keys, counts = distinct_counts(*(np.concatenate(x) for x in zip(none, *packed)))
         keys, counts = keys[counts >= least], counts[counts >= least]
-        path = f"{folder}/{'long' if long else 'short'}/{shard}"
-        write_array(f"{path}.keys", keys)
-        write_array(f"{path}.counts", counts.astype("<i8"))
-        new = 0
-        if known is not None and not long:
-            old = mapped(f"{known.folder}/short/{shard}.keys", "<u8") if known.sizes[shard] else np.zeros(0, np.uint64)
-            new = int((~np.isin(keys, old)).sum())
-        return pa.table({"shard": [key[0].as_py()], "n": [len(keys)], "new": [new]})
-
-    stored = texts.mapInArrow(run, BLOCKS).groupBy("shard").applyInArrow(store, "shard long, n long, new long").collect()
-    sizes = np.zeros(2 * shards, np.int64)
+        old = lambda t: mapped(f"{t.folder}/{shard}.keys", "<u8") if t is not None and t.sizes[shard] else none[0]
+        new = ~np.isin(keys, old(proposed)) if shard < shards else np.zeros(len(keys), bool)
+        fresh_keys, fresh_counts = keys[new], counts[new]
+        if fresh is not None and table.sizes[shard]:
+            keys, counts = distinct_counts(
+                np.concatenate([keys, old(table)]), np.concatenate([counts, mapped(f"{table.folder}/{shard}.counts", "<i8")])
+            )
+        for path, k, c in ((f"{folder}/{shard}", keys, counts), (f"{folder}/fresh/{shard}", fresh_keys, fresh_counts)):
+            write_array(f"{path}.keys", k)
+            write_array(f"{path}.counts", c.astype("<i8"))
+        return pa.table({"shard": [shard], "n": [len(keys)], "new": [len(fresh_keys)]})
+
+    every = texts.sparkSession.range(2 * shards).select(F.col("id").cast("int").alias("shard"), *(F.lit(b"").alias(c) for c in ("keys", "counts")))
+    counted = texts.mapInArrow(run, BLOCKS).union(every)
+    stored = counted.groupBy("shard").applyInArrow(store, "shard long, n long, new long").collect()
+    sizes = np.zeros((2, 2 * shards), np.int64)
     for r in stored:
-        sizes[r["shard"]] = r["n"]
-    return Table(folder, sizes[:shards], sizes[shards:]), sum(r["new"] for r in stored)
+        sizes[:, r["shard"]] = r["n"], r["new"]
+    return Table(folder, sizes[0]), Table(f"{folder}/fresh", sizes[1])
 
 
-def frequent(texts: DataFrame, least: int, share: float) -> list[Table]:
-    """Tables that together hold every phrase of ``lang, text`` rows occurring ``least`` times, with its count."""
-    spark = texts.sparkSession
+def frequent(texts: DataFrame, least: int, share: float) -> Table:
+    """Store every phrase of ``lang, text`` rows that occurs ``least`` times, with its count."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, folder = max(shard_count(spark), size // SHARD_BYTES), work_folder(spark, "phrases")
-    margin = max(2, int(least * share / 4))
-    proposed, _ = _count(texts.sample(share, seed=42), f"{folder}/0", shards, margin, [], None)
-    tables, found = [proposed], []
-    while True:
-        table, new = _count(texts, f"{folder}/{len(tables)}", shards, least, tables, proposed)
-        found.append(table)
-        if new == 0:
-            return found
-        tables.append(table)
+    shards, folder = max(shard_count(texts.sparkSession), size // SHARD_BYTES), work_folder(texts.sparkSession, "phrases")
+    margin = max(2, int(least * share / 8))
+    proposed, _ = _count(texts.sample(share, seed=42), f"{folder}/0", shards, margin, None, None, None)
+    table, fresh = _count(texts, f"{folder}/1", shards, least, proposed, None, proposed)
+    passes = 1
+    while fresh.sizes.any():
+        passes += 1
+        table, fresh = _count(texts, f"{folder}/{passes}", shards, least, table, fresh, proposed)
+    return table
 
 
 class Best:
@@ -199,7 +210,7 @@ class Best:
             self.cutoff[lang] = first[-1][1][0]
 
 
-def _rate(part: pa.RecordBatch, tables: list[Table], best: Best) -> None:
+def _rate(part: pa.RecordBatch, table: Table, best: Best) -> None:
     found = phrases(part.column(0), part.column(1))
     size = len(found.starts)
     counts = []
@@ -207,15 +218,13 @@ def _rate(part: pa.RecordBatch, tables: list[Table], best: Best) -> None:
         own = np.zeros(size + LONGEST, np.int64)
         # A phrase can be frequent only where both its shorter parts are.
         use = np.arange(size) if k == 0 else np.flatnonzero((hashes != 0) & (counts[-1][:size] > 0) & (counts[-1][1 : size + 1] > 0))
-        for table in tables:
-            got = table.counts(hashes[use], k == LONGEST - 1)
-            own[use] = np.maximum(own[use], got)
+        own[use] = table.counts(hashes[use], k == LONGEST - 1)
         counts.append(own)
     data, _ = text_bytes(part.column(1))
     langs = part.column(0).to_pylist()
-    totals = {}
-    for lang, value in {langs[d]: found.langs[i] for i, d in zip(*_firsts(found.docs))}.items():
-        totals[lang] = max(int(t.counts(np.array([value]), False)[0]) for t in tables)
+    which, first = np.unique(found.docs, return_index=True)
+    hashes = {langs[d]: found.langs[i] for d, i in zip(which, first)}
+    totals = dict(zip(hashes, table.counts(np.array(list(hashes.values()), np.uint64)).tolist()))
     for k in range(2, LONGEST + 1):
         a = counts[k - 1]
         at = np.flatnonzero(a[:size] > 0)
@@ -225,20 +234,15 @@ def _rate(part: pa.RecordBatch, tables: list[Table], best: Best) -> None:
         if len(at) == 0:
             continue
         at = at[np.unique(found.hashes[k - 1][at], return_index=True)[1]]
-        cuts = [(counts[j - 1][at], counts[k - j - 1][at + j]) for j in range(1, k)]
+        parts = [(counts[j - 1][at], counts[k - j - 1][at + j]) for j in range(1, k)]
         names = [langs[d] for d in found.docs[at]]
         n = np.array([totals[x] for x in names], float)
-        score = np.minimum.reduce([1000.0 * a[at] * n / (left.astype(float) * right) for left, right in cuts])
+        score = np.minimum.reduce([1000.0 * a[at] * n / (left.astype(float) * right) for left, right in parts])
         least = np.array([best.cutoff.get(x, 0) for x in names], float)
         for i in np.flatnonzero(score * (1 + 1e-9) + 1 >= least):
             w = slice(at[i], at[i] + k)
             phrase = " ".join(data[s:e].tobytes().decode() for s, e in zip(found.starts[w], found.ends[w]))
-            best.add(names[i], _lower(phrase), int(a[at[i]]), [(int(x[i]), int(y[i])) for x, y in cuts], totals[names[i]])
-
-
-def _firsts(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    which, first = np.unique(docs, return_index=True)
-    return first, which
+            best.add(names[i], _lower(phrase), int(a[at[i]]), [(int(x[i]), int(y[i])) for x, y in parts], totals[names[i]])
 
 
 _LOWER = {c: c + 32 for c in range(65, 91)}
@@ -249,7 +253,7 @@ def _lower(text: str) -> str:
 
 
 def collocations(
-    docs: DataFrame, least: int = 100, top: int = 2000, share: float = 0.125, lang_column: str = "lang", text_column: str = "text"
+    docs: DataFrame, least: int = 100, top: int = 2000, share: float = 0.25, lang_column: str = "lang", text_column: str = "text"
 ) -> DataFrame:
     """The ``top`` phrases of each language: ``lang, rank, phrase, a, l, r, n, score``.
 
@@ -263,13 +267,13 @@ def collocations(
     """
     lang, text = F.coalesce(F.col(f"`{lang_column}`").cast("string"), F.lit("und")), F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
     texts = docs.select(lang.alias("lang"), text.alias("text"))
-    tables = frequent(texts, least, share)
+    table = frequent(texts, least, share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = Best(top)
         for batch in batches:
             for part in slices(batch, 1):
-                _rate(part, tables, best)
+                _rate(part, table, best)
         for lang in best.held:
             best.prune(lang)
             rows = [(lang, phrase, a, left, right, n, score) for phrase, (score, a, left, right, n) in best.held[lang].items()]
