@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from statewright.functions.time import utc_day
-from statewright.operators.scan import Fill, Skew, hot_keys, ordered_scan, staged
+from statewright.operators.scan import Fill, Skew, hot_keys, in_chunks, ordered_scan, staged
 
 # The grouped count below runs in Python workers; shipping this module's
 # functions by value lets workers run them without the package installed.
@@ -84,9 +84,9 @@ def arrival_ranks(events: DataFrame, domain: str, skew: Skew) -> DataFrame:
     ev = events.select(
         F.lit(domain).alias("domain"), "id", "seq", "ts", "ingested_at", F.unix_micros("ingested_at").alias("ing")
     )
-    hot = hot_keys(ev.select("id", "ts"), "id", "ts", skew)
+    hot = hot_keys(ev.select("id", "ts", "seq"), "id", ["ts", "seq"], skew)
     by_order = ordered_scan(ev, "id", ["ts", "seq"], hot=hot, position="pos")
-    hot_arrival = hot_keys(ev.select("id", "ing"), "id", "ing", skew)
+    hot_arrival = hot_keys(ev.select("id", "ing", "seq"), "id", ["ing", "seq"], skew)
     by_arrival = staged(
         ordered_scan(by_order, "id", ["ing", "seq"], hot=hot_arrival, position="_apos", neighbours=("ing",)),
         skew,
@@ -162,10 +162,9 @@ def mark_overtaken(events: DataFrame, hot: DataFrame | None) -> DataFrame:
     """
     x = events.select("id", "seq", "ts", "ingested_at")
     if hot is None:
-        x = x.withColumn("_chunk", F.lit(0).cast("long"))
+        x = x.withColumn("_chunk", F.lit(0))
     else:
-        chunk = F.floor((F.col("ts") - F.col("_lo")) / F.col("_width"))
-        x = x.join(hot, "id", "left").withColumn("_chunk", F.coalesce(chunk, F.lit(0).cast("long"))).drop("_lo", "_width")
+        x = in_chunks(x, "id", hot)
     back = Window.partitionBy("id", "_chunk") if hot is not None else Window.partitionBy("id")
     back = back.orderBy(F.col("ts").desc(), F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_later", F.min("ingested_at").over(back))

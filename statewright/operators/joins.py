@@ -92,7 +92,7 @@ def overlap_pairs(parent_v: DataFrame, child_v: DataFrame, key: str, skew: Skew)
         Fill("_pv", F.when(F.col("_kind") == 0, version)),
         Fill("_cv", F.when(F.col("_kind") == 1, version)),
     ]
-    hot = hot_keys(u.select("_pair", "_t"), "_pair", "_t", skew)
+    hot = hot_keys(u.select("_pair", "_t", "_kind", "ts", "seq"), "_pair", ["_t", "_kind", "ts", "seq"], skew)
     s = ordered_scan(u, "_pair", ["_t", "_kind", "ts", "seq"], fills, hot)
     # A child row pairs with the parent version in force at its start; a parent
     # row pairs with the child version in force at its start if that began earlier.

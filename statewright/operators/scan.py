@@ -1,4 +1,4 @@
-"""Ordered scan of each key's rows, with hot keys split into time chunks.
+"""Ordered scan of each key's rows, with hot keys split into chunks of rows.
 
 Most of this package reduces to one computation: walk the rows of each record
 in ``(ts, seq)`` order and carry values forward (the last non-null patch of
@@ -7,8 +7,10 @@ each field, the previous and next event, the position).  A window
 key in one task, and one record may carry a large share of a log.
 
 ``ordered_scan`` therefore splits keys that carry at least
-``Skew.min_events`` rows into contiguous time chunks of about
-``Skew.chunk_events`` rows each and runs a parallel prefix scan:
+``Skew.min_events`` rows into contiguous chunks of about
+``Skew.chunk_events`` rows each and runs a parallel prefix scan.  Chunks are cut
+at quantiles of the whole order, not of time alone, so a burst or a bulk load
+within one millisecond is split too:
 
 1. rows are hash-partitioned by ``(key, chunk)`` and scanned per chunk;
 2. each chunk of a split key is summarised (row count, first and last order
@@ -33,6 +35,8 @@ from pyspark.sql.window import Window
 from statewright.session import materialize
 
 _CONF = "spark.statewright.skew."
+MOST_CHUNKS = 256
+SAMPLES = 16  # sampled rows for each chunk
 
 
 @dataclass(frozen=True)
@@ -68,33 +72,38 @@ class Fill:
     base: Column | None = None
 
 
-def hot_keys(rows: DataFrame, key: str, time_col: str, skew: Skew) -> DataFrame | None:
-    """Keys with at least ``skew.min_events`` rows and their chunk width.
+def hot_keys(rows: DataFrame, key: str, order: list[str], skew: Skew) -> DataFrame | None:
+    """Keys with at least ``skew.min_events`` rows and the cuts between their chunks.
 
-    Returns ``key, _lo, _width``: a row's chunk is ``floor((time - _lo) / _width)``,
-    with the width chosen so a key spread evenly over its time range gets
-    chunks of about ``skew.chunk_events`` rows.
+    Returns ``key, _cuts``: a sorted array of ``order`` values; a row's chunk is the
+    number of cuts at or before it (``in_chunks``).  The cuts are quantiles of a
+    sample that a hash of the order values picks, so they do not depend on how rows
+    are dealt out.  A key has at most ``MOST_CHUNKS`` chunks, which then grow with it.
 
-    Keys are counted right away (a partial aggregate over two columns), and the
+    Keys are counted right away (a partial aggregate over one column), and the
     list is stored if any key is hot.  Returns None when splitting is switched off
     or no key is hot, so the common case plans a plain window and writes nothing.
     """
     if not skew.enabled:
         return None
-    agg = (
-        rows.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(time_col).alias("_lo"),
-            F.max(time_col).alias("_hi"),
-        )
-        .where(F.col("_n") >= F.lit(skew.min_events))
-    )
-    if agg.isEmpty():
+    many = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= F.lit(skew.min_events))
+    if many.isEmpty():
         return None
-    chunks = F.ceil(F.col("_n") / F.lit(skew.chunk_events))
-    width = F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_hi") - F.col("_lo") + 1) / chunks).cast("long"))
-    return materialize(rows.sparkSession, agg.select(key, F.col("_lo").cast("long").alias("_lo"), width.alias("_width")), "hot-keys")
+    size = F.greatest(F.lit(skew.chunk_events), F.ceil(F.col("_n") / F.lit(MOST_CHUNKS)))
+    step = F.greatest(F.lit(1).cast("long"), F.floor(size / F.lit(SAMPLES)).cast("long"))
+    picked = rows.join(many.select(key, step.alias("_step")), key).where(F.pmod(F.xxhash64(*order), F.col("_step")) == 0)
+    found = picked.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*order))).alias("_s"))
+    cuts = F.filter("_s", lambda _, i: i % SAMPLES == SAMPLES - 1)
+    return materialize(rows.sparkSession, found.select(key, cuts.alias("_cuts")), "hot-keys")
+
+
+def in_chunks(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``_hot`` and ``_chunk`` (0 for keys that are not hot); later chunks have larger numbers."""
+    order = [f.name for f in hot.schema["_cuts"].dataType.elementType.fields]
+    at = F.struct(*order)
+    before = F.size(F.filter("_cuts", lambda cut: cut <= at))
+    chunk = F.when(F.col("_cuts").isNotNull(), before).otherwise(F.lit(0))
+    return rows.join(hot, key, "left").select(*rows.columns, F.col("_cuts").isNotNull().alias("_hot"), chunk.alias("_chunk"))
 
 
 def staged(rows: DataFrame, skew: Skew, name: str = "scan-input") -> DataFrame:
@@ -124,9 +133,8 @@ def ordered_scan(
     ``prev_<c>`` and ``next_<c>`` for each column ``c`` in ``neighbours`` (null
     at the ends; the order columns must identify a row within its key), each fill's value after the row under its name and, with
     ``before``, its value before the row as ``<name>__before`` (null on the
-    key's first row).  ``hot`` is the output of ``hot_keys`` or None.
+    key's first row).  ``hot`` is the output of ``hot_keys`` for a prefix of ``order``, or None.
     """
-    time_col = order[0]
     fills = list(fills)
     tmp = {}
     for i, f in enumerate(fills):
@@ -137,12 +145,7 @@ def ordered_scan(
 
     split = hot is not None
     if split:
-        h = hot.select(key, "_lo", "_width")
-        x = x.join(h, on=key, how="left")
-        is_hot = F.col("_width").isNotNull()
-        x = x.withColumn("_hot", is_hot).withColumn(
-            "_chunk", F.when(is_hot, F.floor((F.col(time_col) - F.col("_lo")) / F.col("_width"))).otherwise(F.lit(0))
-        ).drop("_lo", "_width")
+        x = in_chunks(x, key, hot)
         part = [key, "_chunk"]
     else:
         part = [key]

@@ -77,7 +77,7 @@ class Domain:
 
     @cached_property
     def _hot(self) -> DataFrame | None:
-        return hot_keys(self.raw.select("id", "ts"), "id", "ts", self.skew)
+        return hot_keys(self.raw.select("id", *ORDER), "id", ORDER, self.skew)
 
     def hot(self) -> DataFrame | None:
         """Records with enough raw rows to be split, counted once; copies count, which only affects speed."""

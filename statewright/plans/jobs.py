@@ -1,130 +1,168 @@
 """Jobs that publish sets of tables.
 
-Each job reads the log tables under ``root``, computes its tables with the
-queries and operators of this package and writes them as Parquet under
-``out`` (one folder per table).  Writes overwrite, so rerunning a job
-replaces its tables; ``landing_ingest`` appends and skips events it already
-published, so rerunning it over the same files adds nothing.
+Each job reads the tables under ``root``, writes its results as Parquet under ``out`` (one
+folder per table; by default in a fresh work folder) and returns its main table as stored.
+Tables that build on others are computed from the stored ones.  Writes overwrite, so
+rerunning a job replaces its tables; ``landing_ingest`` and ``payload_schema_changes`` add
+to what they stored and pass over what they have, so a rerun over the same files adds nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statewright.operators import events as ev_ops
+from statewright.operators import joins as j_ops
 from statewright.operators import ownership as own_ops
 from statewright.operators import quality as q_ops
 from statewright.operators import transactions as tx_ops
 from statewright.operators.state import current_state, load_domain, versions
 from statewright.plans import queries as q
-from statewright.session import has_data_files
-from statewright.sources import landing
+from statewright.plans.tables import write_table
+from statewright.session import has_data_files, materialize, work_folder
+from statewright.sources import landing, open_schema
 from statewright.sources.logs import read_log, read_table
-from statewright.spec import BANKING
+from statewright.sources.parts import finished, read_parts
+from statewright.spec import BANKING, LINK_KEYS
+
+
+def _store(spark: SparkSession, df: DataFrame, out: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    return spark.read.parquet(write_table(df, out, name, partition_by))
 
 
-def write_table(df: DataFrame, out: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write one result table as Parquet under ``out/name``; returns its path."""
-    path = f"{out.rstrip('/')}/{name}"
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
-def discover(spark: SparkSession, root: str, out: str) -> list[str]:
-    """One flattened event table per record type, in record and time order."""
-    paths = []
+def discover_change_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``<type>_events``: each log flattened to one column per payload field, in record and time order."""
+    out, parts = out or work_folder(spark, "discovered"), []
     for spec in BANKING:
         dom = load_domain(spark, root, spec)
-        v = versions(dom, fields=[]).select(*dom.events.columns, "event_no")
-        flat = ev_ops.flatten(v, keep=("id", "op", "ts", "seq", "ingested_at", "event_no"))
-        paths.append(write_table(flat.orderBy("id", "ts", "seq"), out, f"{spec.domain}_events"))
-    return paths
+        v = versions(dom, fields=[]).select(*dom.events.columns, "event_no", *ev_ops.payload_json(dom.raw))
+        flat = ev_ops.flatten(v, keep=("id", "op", "ts", "seq", "ingested_at", "event_no", "data_json", "set_json"))
+        table = _store(spark, flat.orderBy("id", "ts", "seq"), out, f"{spec.domain}_events")
+        parts.append(table.select(F.lit(spec.domain).alias("domain"), "id", "op", "ts", "seq", "dt", F.col("event_no").cast("long").alias("event_no"), "data_json", "set_json"))
+    return _union(parts)
 
 
-def current_tables(spark: SparkSession, root: str, out: str) -> list[str]:
-    """Current accounts, cards and savings accounts, and the joined current view."""
-    paths = []
-    for spec in BANKING:
+def current_state_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``current_<type>`` for the three record types, and the joined view ``current_joined``."""
+    out, sides = out or work_folder(spark, "current"), []
+    for spec, prefix, record in zip(BANKING, ("acc_", "card_", "sav_"), ("acc_id", "card_rec_id", "sav_id")):
         dom = load_domain(spark, root, spec)
-        paths.append(write_table(current_state(dom), out, f"current_{spec.domain}"))
-    paths.append(write_table(q.current_state_tables(spark, root), out, "current_joined"))
-    return paths
+        table = _store(spark, current_state(dom), out, f"current_{spec.domain}")
+        sides.append(j_ops.prefixed(table, prefix, record, ["last_ts", *dom.field_names]))
+    acc, cards, savings = sides
+    joined = j_ops.link_join(acc, cards, "acc_card_id", "card_card_id")
+    return _store(spark, j_ops.link_join(joined, savings, "acc_savings_account_id", "sav_savings_account_id"), out, "current_joined")
 
 
-def history_tables(spark: SparkSession, root: str, out: str) -> list[str]:
-    """Histories of the three record types and the same-start account pairs."""
-    paths = []
+def history_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``<type>_history`` for the three record types, and the pairs of account and child versions that start together."""
+    out, tables, parts = out or work_folder(spark, "histories"), {}, []
     for spec in BANKING:
         dom = load_domain(spark, root, spec)
         v = versions(dom).select("id", "seq", "ts", "eff_from", "eff_to", "is_current", *dom.field_names)
-        paths.append(write_table(v, out, f"{spec.domain}_history", ["is_current"]))
-    paths.append(write_table(q.same_start_card_pairs(spark, root), out, "same_start_card_pairs"))
-    paths.append(write_table(q.same_start_savings_pairs(spark, root), out, "same_start_savings_pairs"))
-    return paths
+        tables[spec.domain] = table = _store(spark, v, out, f"{spec.domain}_history", ["is_current"])
+        parts.append(
+            table.select(
+                F.lit(spec.domain).alias("domain"), "id", "seq", "eff_from", "eff_to", "is_current", *dom.link_cols(), dom.state_json().alias("state_json")
+            )
+        )
+    for (child, name), key in zip((("cards", "card"), ("savings_accounts", "savings")), LINK_KEYS):
+        write_table(j_ops.same_start_pairs(tables["accounts"], tables[child], key), out, f"same_start_{name}_pairs")
+    return _union(parts)
 
 
-def transaction_report(spark: SparkSession, root: str, out: str) -> list[str]:
-    """Transactions, their per-instrument summary, same-instant groups and their kinds."""
+def transaction_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``transactions``, their ``transaction_summary``, ``same_instant_groups`` and ``transaction_kinds``."""
+    out = out or work_folder(spark, "transactions")
     acc, cards, sav = (load_domain(spark, root, s) for s in BANKING)
-    tx = tx_ops.value_changes(cards).unionByName(tx_ops.value_changes(sav))
-    groups = own_ops.same_instant_groups(own_ops.owned_events(acc, cards, sav))
-    return [
-        write_table(tx, out, "transactions"),
-        write_table(tx_ops.summarize(tx), out, "transaction_summary"),
-        write_table(q.simultaneous_event_groups(spark, root), out, "same_instant_groups"),
-        write_table(own_ops.classify(groups), out, "transaction_kinds"),
-    ]
-
-
-def quality(spark: SparkSession, root: str, out: str) -> list[str]:
-    """Events breaking a capture rule (with their rules) apart from clean events."""
-    paths = []
+    tx = _store(spark, tx_ops.value_changes(cards).unionByName(tx_ops.value_changes(sav)), out, "transactions")
+    owned = materialize(spark, own_ops.owned_events(acc, cards, sav), "owned-events")
+    write_table(own_ops.simultaneous_groups(owned), out, "same_instant_groups")
+    write_table(own_ops.classify(own_ops.same_instant_groups(owned)), out, "transaction_kinds")
+    return _store(spark, tx_ops.summarize(tx), out, "transaction_summary")
+
+
+def event_quality_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``<type>_quarantine``: events breaking a capture rule, with their rules; ``<type>_clean``: all others."""
+    out, parts = out or work_folder(spark, "quality"), []
     for spec in BANKING:
         dom = load_domain(spark, root, spec)
-        flags = q_ops.rule_flags(dom)
-        broken = F.array_contains(
-            F.array(*[F.col(r) for r in q_ops.RULES]), True
-        )
-        rules = q_ops.broken_rules(flags).groupBy("seq").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
-        events = dom.events.join(flags.select("seq", broken.alias("_broken")), "seq")
-        paths.append(
-            write_table(events.where("_broken").drop("_broken").join(rules, "seq"), out, f"{spec.domain}_quarantine")
-        )
-        paths.append(write_table(events.where(~F.col("_broken")).drop("_broken"), out, f"{spec.domain}_clean"))
-    return paths
+        broken = q_ops.broken_rules(q_ops.rule_flags(dom)).groupBy("seq").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+        events = materialize(spark, dom.events.join(broken, "seq", "left"), "checked-events")
+        write_table(events.where("rules is null").drop("rules"), out, f"{spec.domain}_clean")
+        table = _store(spark, events.where("rules is not null"), out, f"{spec.domain}_quarantine")
+        parts.append(table.select(F.lit(spec.domain).alias("domain"), "seq", "id", "ts", F.explode("rules").alias("rule")))
+    return _union(parts)
 
 
-def clean_logs(spark: SparkSession, root: str, out: str) -> list[str]:
-    """The logs with replayed and redelivered copies removed, all original columns kept."""
-    paths = []
+def clean_change_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``<type>_clean_log``: the log without replayed and redelivered copies, all columns kept, with the number of copies."""
+    out, parts = out or work_folder(spark, "clean-logs"), []
     for spec in BANKING:
         dom = load_domain(spark, root, spec)
-        paths.append(write_table(dom.events.select(*dom.raw.columns), out, f"{spec.domain}_clean_log"))
-    return paths
+        table = _store(spark, dom.events.select(*dom.raw.columns, "copies"), out, f"{spec.domain}_clean_log")
+        parts.append(
+            table.select(
+                F.lit(spec.domain).alias("domain"), "seq", "id", "op", "ts", F.col("ingested_at").alias("first_ingested_at"), F.col("copies").cast("long").alias("copies")
+            )
+        )
+    return _union(parts)
+
 
+def account_timeline(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``account_timeline``: every account at every change, with the card and savings account it links then."""
+    return _store(spark, q.account_timeline(spark, root), out or work_folder(spark, "timeline"), "account_timeline")
 
-def timeline(spark: SparkSession, root: str, out: str) -> str:
-    """The denormalised account timeline."""
-    return write_table(q.account_timeline(spark, root), out, "account_timeline")
 
+def bitemporal_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``bitemporal_history``: every version with the time in which it was known."""
+    return _store(spark, q.bitemporal_history(spark, root), out or work_folder(spark, "bitemporal"), "bitemporal_history")
 
-def landing_ingest(spark: SparkSession, root: str, out: str) -> list[str]:
-    """Typed change logs from landed JSON files, with a quarantine of invalid files.
 
-    Valid events are typed with the schema of the matching log table (its
-    ``data`` and ``set`` structs), keep their earliest landing as
-    ``ingested_at`` and their path's hash as ``seq``.  Events already
-    published under ``out`` are skipped, so a rerun adds nothing.
+def current_state_delta(spark: SparkSession, root: str, out: str | None = None, loads_ms: tuple[int, int] = q.DEFAULT_LOADS_MS) -> DataFrame:
+    """``current_state_delta``: the export of records whose current state changed between two loads."""
+    return _store(spark, q.current_state_delta(spark, root, loads_ms), out or work_folder(spark, "delta"), "current_state_delta")
+
+
+def open_field_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``open_field_history``: which value each field of the landed records had when."""
+    return _store(spark, q.open_field_history(spark, root), out or work_folder(spark, "fields"), "open_field_history")
+
+
+def payload_schema_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """New fields and widened types in the landed files; ``out`` keeps the merged schema, so a rerun reads new files only."""
+    store = f"{out or work_folder(spark, 'schema')}/payload_schema"
+    open_schema.add_files(spark, read_table(spark, root, "change_files"), store, max(finished(spark, f"{store}/files"), default=-1) + 1)
+    return open_schema.schema_changes(read_parts(spark, f"{store}/types"))
+
+
+def landing_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``<type>_log``: change logs from landed JSON files; ``landed_events``: the same with whole payloads; ``quarantine``.
+
+    Events are typed with the schema of the matching log table, keep their earliest landing
+    as ``ingested_at`` and have a hash of the event itself as ``seq``.  Events already
+    published under ``out`` are passed over, wherever their file lies now.
     """
-    parsed = landing.parse_files(read_table(spark, root, "change_files"))
-    events = landing.distinct_events(parsed)
-    paths = [
-        write_table(parsed.where(~F.col("valid")).select("path", "domain", "reason", "landed_at"), out, "quarantine")
-    ]
+    out = (out or work_folder(spark, "landing")).rstrip("/")
+    parsed = materialize(spark, landing.parse_files(read_table(spark, root, "change_files")), "parsed-files")
+    write_table(parsed.where(~F.col("valid")).select("path", "domain", "reason", "landed_at"), out, "quarantine")
+    events = landing.distinct_events(parsed).withColumn("seq", F.xxhash64("domain", "id", "op", "ts", "is_create", "payload_json"))
+    events = materialize(spark, events, "landed-events")
+
+    def add(rows: DataFrame, name: str, known: list[str]) -> DataFrame:
+        path = f"{out}/{name}"
+        if has_data_files(spark, path):
+            rows = rows.join(spark.read.parquet(path).select(*known), known, "left_anti")
+        rows.write.mode("append").parquet(path)
+        return spark.read.parquet(path)
+
     for spec in BANKING:
         schema = read_log(spark, root, spec).schema
         typed = events.where(F.col("domain") == spec.domain).select(
@@ -133,12 +171,9 @@ def landing_ingest(spark: SparkSession, root: str, out: str) -> list[str]:
             "ts",
             F.when(F.col("is_create"), F.from_json("payload_json", schema["data"].dataType)).alias("data"),
             F.when(~F.col("is_create"), F.from_json("payload_json", schema["set"].dataType)).alias("set"),
-            F.xxhash64("path").alias("seq"),
+            "seq",
             F.col("landed_at").alias("ingested_at"),
         )
-        path = f"{out.rstrip('/')}/{spec.domain}_log"
-        if has_data_files(spark, path):
-            typed = typed.join(spark.read.parquet(path).select("seq"), "seq", "left_anti")
-        typed.write.mode("append").parquet(path)
-        paths.append(path)
-    return paths
+        add(typed, f"{spec.domain}_log", ["id", "ts", "seq"])
+    columns = ["domain", "id", "op", "ts", "is_create", "payload_json", "path", "landed_at"]
+    return add(events.select(*columns, "seq"), "landed_events", ["domain", "id", "ts", "seq"]).select(*columns)

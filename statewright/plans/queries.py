@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from statewright.functions.time import ts_second, utc_day, utc_month
 from statewright.operators import arrivals as arr_ops
+from statewright.operators.bitemporal import known_history
+from statewright.operators.deltas import state_delta
 from statewright.operators import events as ev_ops
+from statewright.operators.fields import field_history
 from statewright.operators import joins as j_ops
 from statewright.operators import links as l_ops
 from statewright.operators import ownership as own_ops
@@ -626,6 +629,36 @@ def month_end_card_utilization(spark: SparkSession, root: str) -> DataFrame:
     return m.withColumn("utilization", util.cast("double"))
 
 
+def monthly_interest_accrual(spark: SparkSession, root: str) -> DataFrame:
+    """Interest every savings account earned in each month, from its balance and rate at each moment."""
+    v = versions(load_domain(spark, root, SAVINGS), fields=["balance", "interest_rate_percent", "status"])
+    return p_ops.monthly_interest(v, YEAR_END_MS)
+
+
+# -- knowledge over time ----------------------------------------------------------------
+
+# Default loads compared by the state export: 2025-10-01 and 2025-11-01 00:00:00 UTC, epoch milliseconds.
+DEFAULT_LOADS_MS = (1759276800000, 1761955200000)
+
+
+def bitemporal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every record with the time in which it was known, so past reports can be reproduced."""
+    return _union(
+        [
+            known_history(dom).select(
+                F.lit(dom.name).alias("domain"), "id", "seq", "known_from", "known_to", "eff_from", "eff_to", dom.state_json().alias("state_json")
+            )
+            for dom in _domains(spark, root)
+        ]
+    )
+
+
+def current_state_delta(spark: SparkSession, root: str, loads_ms: tuple[int, int] = DEFAULT_LOADS_MS) -> DataFrame:
+    """Records whose current state differs between two loads, with the old and the new state."""
+    since, until = (F.timestamp_millis(F.lit(ms)) for ms in loads_ms)
+    return _union([state_delta(dom, since, until).select(F.lit(dom.name).alias("domain"), "*") for dom in _domains(spark, root)])
+
+
 # -- open-schema (map) views ------------------------------------------------------------
 
 
@@ -904,6 +937,11 @@ def landing_current_state(spark: SparkSession, root: str) -> DataFrame:
     return landing.current_state(landing.distinct_events(_parsed_files(spark, root)))
 
 
+def open_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each field of the landed records had which value, unforeseen and nested fields included."""
+    return field_history(landing.distinct_events(_parsed_files(spark, root)), Skew.from_session(spark))
+
+
 # -- incremental maintenance ------------------------------------------------------------
 
 # Default cut between the stored tables and the merged batch: 2025-10-01 00:00:00 UTC.

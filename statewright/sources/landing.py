@@ -15,9 +15,11 @@ All of this runs as built-in expressions, file by file, with no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statewright.session import exists
+
 # Reasons a landed file is not a valid change event, in the order they are checked.
 REASONS = ("empty", "not_json", "not_object", "bad_id", "bad_ts", "bad_op", "bad_payload")
 
@@ -53,6 +55,22 @@ def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
+def read_folder(spark: SparkSession, folder: str, domains: list[str]) -> DataFrame:
+    """``path, domain, body, landed_at`` of all files below ``<folder>/<domain>``, each read as one text.
+
+    Record types without a folder have no files.  Spark's readers pass over files without a
+    single byte, so those do not show up here.
+    """
+    out = spark.createDataFrame([], "path string, domain string, body string, landed_at timestamp")
+    for domain in domains:
+        path = f"{folder.rstrip('/')}/{domain}"
+        if exists(spark, path):
+            files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+            at = F.col("_metadata.file_path").alias("path"), F.lit(domain).alias("domain")
+            out = out.union(files.select(*at, F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("landed_at")))
+    return out
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per landed file with its envelope and validity.
 
@@ -108,7 +126,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 def distinct_events(parsed: DataFrame) -> DataFrame:
     """Valid files with equal domain, id, op, ts and payload as one event.
 
-    Keeps the earliest landing (ties by path) for ``path`` and ``landed_at``.
+    Keeps the earliest landing (ties by path) for ``path`` and ``landed_at``;
+    ``first_path`` is the smallest path of all landings.
     Re-landed copies fold into one group per event, so a hot group stays a
     partial aggregate.
     """
@@ -116,10 +135,10 @@ def distinct_events(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where("valid")
         .groupBy("domain", "id", "op", "ts", "payload_json")
-        .agg(first, F.first("payload").alias("payload"))
+        .agg(first, F.first("payload").alias("payload"), F.min("path").alias("first_path"))
         .select(
             "domain", "id", "op", "ts", F.col("_f.is_create").alias("is_create"), F.col("_f.section").alias("section"),
-            "payload", "payload_json", F.col("_f.path").alias("path"), F.col("_f.landed_at").alias("landed_at"),
+            "payload", "payload_json", F.col("_f.path").alias("path"), F.col("_f.landed_at").alias("landed_at"), "first_path",
         )
     )
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statewright.operators.arrivals import daily_delays, mark_overtaken
-from statewright.operators.scan import Fill, Skew, hot_keys, ordered_scan
+from statewright.operators.scan import Fill, Skew, hot_keys, in_chunks, ordered_scan
 from statewright.operators.state import current_state, domain_from_log, versions
 from statewright.spec import CARDS, DomainSpec
 
@@ -102,7 +102,7 @@ def test_split_scan_equals_plain_scan(spark, seed):
     fills = [Fill(f.name, f.set_col, f.data_col if f.in_data else None) for f in dom.fields]
     plain = ordered_scan(dom.events, "id", ["ts", "seq"], fills, None, before=True, neighbours=("ts", "seq"))
     split = ordered_scan(
-        dom.events, "id", ["ts", "seq"], fills, hot_keys(dom.raw, "id", "ts", dom.skew), before=True,
+        dom.events, "id", ["ts", "seq"], fills, hot_keys(dom.raw, "id", ["ts", "seq"], dom.skew), before=True,
         neighbours=("ts", "seq"),
     )
     cols = ["seq", "_pos", "prev_ts", "next_ts", "next_seq", *[f.name for f in dom.fields], *[f.name + "__before" for f in dom.fields]]
@@ -119,10 +119,19 @@ def test_split_scan_equals_plain_scan(spark, seed):
 
 def test_every_hot_key_is_split(spark):
     df = spark.range(0, 5000).select((F.col("id") % 50).cast("string").alias("id"), F.col("id").alias("ts"))
-    hot = hot_keys(df, "id", "ts", Skew(min_events=10, chunk_events=5))
+    hot = hot_keys(df, "id", ["ts"], Skew(min_events=10, chunk_events=5))
     assert hot.count() == 50
 
 
+def test_a_record_within_one_millisecond_is_split(spark):
+    """A bulk load gives all events of a record one ts; seq still tells them apart."""
+    df = spark.range(0, 20_000).select(F.lit("bulk").alias("id"), F.lit(5).alias("ts"), F.col("id").alias("seq"))
+    chunks = in_chunks(df, "id", hot_keys(df, "id", ["ts", "seq"], Skew(min_events=1000, chunk_events=1000))).groupBy("_chunk")
+    sizes = chunks.agg(F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last")).orderBy("_chunk").collect()
+    assert 10 < len(sizes) < 40 and max(r.n for r in sizes) < 3000
+    assert all(a.last < b.first for a, b in zip(sizes, sizes[1:]))
+
+
 def test_configured_record_key(spark):
     # Made-up events whose records are told apart by "number" instead of "id".
     rows = [

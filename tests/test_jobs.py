@@ -1,40 +1,92 @@
-"""Jobs write their tables; the landed-file job adds nothing when rerun."""
+"""Published tables hold what the queries return; jobs that add to their tables add nothing when rerun."""
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from compare import assert_same, duck
 from conftest import sf_dir
 from statewright.plans import jobs
 from statewright.plans import queries as q
+from statewright.plans.equivalent_sql import EQUIVALENT_SQL
+
+JSON = ("data_json", "set_json", "state_json", "payload_json", "old_state_json", "new_state_json")
+
+
+@pytest.fixture(scope="module")
+def root():
+    return sf_dir("sf0.001")
+
+
+def rows(df, *columns):
+    return sorted((tuple(r) for r in df.select(*(columns or df.columns)).collect()), key=repr)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["discover_change_logs", "current_state_tables", "history_tables", "transaction_report", "event_quality_report", "clean_change_logs", "account_timeline"],
+)
+def test_results_come_from_the_stored_tables(spark, root, scratch_dir, name):
+    assert_same(getattr(jobs, name)(spark, root, os.path.join(scratch_dir, name)), duck(root), EQUIVALENT_SQL[name], JSON)
+
+
+def test_values_of_the_other_tables(spark, root, scratch_dir):
+    read = lambda name: spark.read.parquet(os.path.join(scratch_dir, name))
+    jobs.discover_change_logs(spark, root, scratch_dir)
+    flat = q.flatten_savings_events(spark, root)
+    fields = [c for c in flat.columns if c.startswith(("data_", "set_"))]
+    assert rows(read("savings_accounts_events"), "seq", *fields) == rows(flat.dropDuplicates(["seq"]), "seq", *fields)
+    jobs.current_state_tables(spark, root, scratch_dir)
+    current = q.current_cards(spark, root)
+    assert rows(read("current_cards"), *current.columns) == rows(current)
+    jobs.history_tables(spark, root, scratch_dir)
+    history = q.card_history(spark, root)
+    assert rows(read("cards_history"), *history.columns) == rows(history)
+    pairs = q.same_start_card_pairs(spark, root)
+    assert rows(read("same_start_card_pairs"), "p_seq", "c_seq", "card_id", "eff_from") == rows(pairs, "acc_seq", "card_seq", "card_id", "eff_from")
+    jobs.transaction_report(spark, root, scratch_dir)
+    assert rows(read("transactions")) == rows(q.value_transactions(spark, root))
+    assert rows(read("same_instant_groups")) == rows(q.simultaneous_event_groups(spark, root))
+    assert rows(read("transaction_kinds")) == rows(q.transaction_kinds(spark, root))
+    jobs.event_quality_report(spark, root, scratch_dir)
+    broken = {r.seq for r in q.event_quality_report(spark, root).where("domain = 'cards'").collect()}
+    assert {r.seq for r in read("cards_quarantine").collect()} == broken
+    assert {r.seq for r in read("cards_clean").collect()} == {r.seq for r in history.collect()} - broken
+    jobs.clean_change_logs(spark, root, scratch_dir)
+    clean = read("accounts_clean_log")
+    assert set(spark.read.parquet(os.path.join(root, "account_log.parquet")).columns) < set(clean.columns)
+    assert clean.count() == clean.select("seq").distinct().count()
+
+
+def test_landing_rerun_adds_nothing(spark, root, scratch_dir):
+    expected = q.landing_ingest(spark, root)
+    assert rows(jobs.landing_ingest(spark, root, scratch_dir)) == rows(expected)
+    logs = {d: rows(spark.read.parquet(os.path.join(scratch_dir, f"{d}_log"))) for d in ("accounts", "cards", "savings_accounts")}
+    # The same events land again under other paths and later.
+    moved = os.path.join(scratch_dir, "moved")
+    files = spark.read.parquet(os.path.join(root, "change_files.parquet"))
+    files.withColumn("path", F.concat(F.lit("again/"), "path")).withColumn("landed_at", F.col("landed_at") + F.expr("interval 1 day")).write.parquet(f"{moved}/change_files.parquet")
+    for log in ("account_log", "card_log", "savings_log"):
+        os.symlink(os.path.join(root, f"{log}.parquet"), os.path.join(moved, f"{log}.parquet"))
+    assert rows(jobs.landing_ingest(spark, moved, scratch_dir)) == rows(expected)
+    for domain, before in logs.items():
+        log = spark.read.parquet(os.path.join(scratch_dir, f"{domain}_log"))
+        assert rows(log) == before and {"id", "op", "ts", "data", "set", "seq", "ingested_at"} == set(log.columns)
+
+
+def test_schema_rerun_adds_nothing(spark, root, scratch_dir):
+    first = rows(jobs.payload_schema_changes(spark, root, scratch_dir))
+    assert first and rows(jobs.payload_schema_changes(spark, root, scratch_dir)) == first
 
 
-def test_publishing_jobs(spark, scratch_dir):
-    root = sf_dir("sf0.001")
-    out = os.path.join(scratch_dir, "published")
-    paths = jobs.discover(spark, root, out)
-    n_events = sum(spark.read.parquet(p).count() for p in paths)
-    assert n_events == q.discover_change_logs(spark, root).count()
-    assert "data_account_id" in spark.read.parquet(paths[0]).columns
-    jobs.current_tables(spark, root, out)
-    assert spark.read.parquet(os.path.join(out, "current_joined")).count() == q.current_state_tables(spark, root).count()
-    jobs.history_tables(spark, root, out)
-    assert spark.read.parquet(os.path.join(out, "cards_history")).count() == q.card_history(spark, root).count()
-    jobs.transaction_report(spark, root, out)
-    assert spark.read.parquet(os.path.join(out, "transactions")).count() == q.value_transactions(spark, root).count()
-    jobs.quality(spark, root, out)
-    clean = spark.read.parquet(os.path.join(out, "cards_clean")).count()
-    quarantined = spark.read.parquet(os.path.join(out, "cards_quarantine")).count()
-    assert clean + quarantined == q.card_history(spark, root).count()
-    jobs.clean_logs(spark, root, out)
-    jobs.timeline(spark, root, out)
-
-
-def test_landing_rerun_adds_nothing(spark, scratch_dir):
-    root = sf_dir("sf0.001")
-    out = os.path.join(scratch_dir, "landing")
-    jobs.landing_ingest(spark, root, out)
-    first = sum(spark.read.parquet(os.path.join(out, f"{d}_log")).count() for d in ("accounts", "cards", "savings_accounts"))
-    jobs.landing_ingest(spark, root, out)
-    again = sum(spark.read.parquet(os.path.join(out, f"{d}_log")).count() for d in ("accounts", "cards", "savings_accounts"))
-    assert first == again == q.landing_ingest(spark, root).count()
-    typed = spark.read.parquet(os.path.join(out, "cards_log"))
-    assert {"id", "op", "ts", "data", "set", "seq", "ingested_at"} <= set(typed.columns)
+def test_exports_in_order_give_the_current_state(spark, root, scratch_dir):
+    loads = [0, 1743465600000, 1751328000000, 1759276800000, 1790000000000]
+    state = {}
+    for pair in zip(loads, loads[1:]):
+        for r in jobs.current_state_delta(spark, root, scratch_dir, pair).collect():
+            assert state.get((r.domain, r.id)) == r.old_state_json and r.new_state_json != r.old_state_json
+            state[r.domain, r.id] = r.new_state_json
+    dom = q.load_domain(spark, root, q.SAVINGS)
+    current = {("savings_accounts", r.id): r.j for r in q.current_state(dom).select("id", dom.state_json().alias("j")).collect()}
+    assert current == {k: v for k, v in state.items() if k[0] == "savings_accounts"}
