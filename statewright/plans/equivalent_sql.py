@@ -1007,3 +1007,33 @@ EQUIVALENT_SQL.update(
         "link_change_audit": LINK_CHANGE_AUDIT_SQL,
     }
 )
+
+MONTHLY_INTEREST_ACCRUAL_SQL = f"""WITH {_distinct("savings_log")},
+{_states("savings_accounts")},
+m AS (SELECT CAST(TIMESTAMP '2025-01-01' + to_months(i) AS DATE) AS month, epoch_ms(TIMESTAMP '2025-01-01' + to_months(i)) AS a,
+  epoch_ms(TIMESTAMP '2025-01-01' + to_months(i + 1)) AS b FROM generate_series(0, 11) t(i)),
+h AS (SELECT id, month, balance, interest_rate_percent AS rate, least(coalesce(next_ts, {_YEAR_END}), {_YEAR_END}, b) - greatest(ts, a) AS held
+  FROM st, m WHERE status = 'ACTIVE' AND balance IS NOT NULL AND interest_rate_percent IS NOT NULL)
+SELECT id, month, CAST(sum(held) AS BIGINT) AS accrued_ms, sum(balance * held) / sum(held) AS average_balance,
+  sum(balance * rate / 100 * held / 31536000000) AS interest FROM h WHERE held > 0 GROUP BY ALL
+"""
+
+
+def _state_delta(d: str, t: str) -> str:
+    names = sorted(_names(d))
+    differs = ", ".join(f"CASE WHEN o.{n} IS DISTINCT FROM n.{n} THEN '{n}' END" for n in names)
+    loads = ",\n".join(
+        f"{name}_ev AS (SELECT * FROM ev WHERE ingested_at < TIMESTAMPTZ '{day} 00:00:00+00'),\n{_states(d, f'{name}_st', f'{name}_ev')}"
+        for name, day in (("old", "2025-10-01"), ("new", "2025-11-01"))
+    )
+    return f"""SELECT * FROM (WITH {_distinct(t)},
+{loads}
+SELECT '{d}' AS domain, n.id, list_filter([{differs}], lambda x: x IS NOT NULL) AS changed_fields,
+  CASE WHEN o.id IS NOT NULL THEN {_state_object(d, "o.")} END AS old_state_json, {_state_object(d, "n.")} AS new_state_json
+FROM (SELECT * FROM new_st WHERE next_ts IS NULL) n LEFT JOIN (SELECT * FROM old_st WHERE next_ts IS NULL) o ON o.id = n.id
+WHERE o.id IS NULL OR len(changed_fields) > 0)"""
+
+
+CURRENT_STATE_DELTA_SQL = "\nUNION ALL\n".join(_state_delta(d, t) for d, t in _DOMAIN_TABLES)
+
+EQUIVALENT_SQL.update({"monthly_interest_accrual": MONTHLY_INTEREST_ACCRUAL_SQL, "current_state_delta": CURRENT_STATE_DELTA_SQL})
