@@ -65,7 +65,7 @@ def read_folder(spark: SparkSession, folder: str, domains: list[str]) -> DataFra
     for domain in domains:
         path = f"{folder.rstrip('/')}/{domain}"
         if exists(spark, path):
-            files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+            files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
             at = F.col("_metadata.file_path").alias("path"), F.lit(domain).alias("domain")
             out = out.union(files.select(*at, F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("landed_at")))
     return out

@@ -46,7 +46,9 @@ def nodes(rows: DataFrame) -> DataFrame:
     found, level = None, rows
     while True:
         level = level.select(*keep, F.col("field").alias("_f"), F.col("place").alias("_p"), F.explode(members("value")).alias("_name", "value"))
-        place = F.concat("_p", F.lit("['"), "_name", F.lit("']"))
+        # JSON paths have no escapes; a name with both a quote and a dot cannot be written.
+        quoted = F.concat(F.lit("['"), "_name", F.lit("']"))
+        place = F.concat("_p", F.when(F.col("_name").rlike(r"[.\[*?]"), quoted).otherwise(F.concat(F.lit("."), "_name")))
         level = level.select(*keep, F.concat("_f", _step(F.col("_name"))).alias("field"), place.alias("place"), "value")
         level = materialize(rows.sparkSession, level, "payload-level")
         found = level if found is None else found.unionByName(level)

@@ -31,7 +31,7 @@ def made_up_files(seed, count=160):
         if rnd.random() < 0.6 and domain != "cards":
             payload["savings_account_id"] = rnd.choice(["S1", "S2", ""])
         event = {"id": rnd.choice(kinds[domain]), "op": "u", "ts": 1000 * rnd.randrange(0, 60) + rnd.choice([0, 0, 7]), rnd.choice(["data", "set", "set"]): payload}
-        body = json.dumps(event)
+        body = json.dumps(event, indent=rnd.choice([None, 2]))
         if rnd.random() < 0.06:
             body = rnd.choice([body[:-2], "", f"[{body}]", body.replace('"op"', '"po"')])
         out.append((f"landing/{domain}/{rnd.randrange(10**6):06}-{i}.json", domain, body, START + dt.timedelta(seconds=rnd.randrange(1000))))
