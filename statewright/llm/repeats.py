@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statewright.llm.annotate import annotate
-from statewright.llm.shards import count_blocks, cuts, find, shard_count, take
+from statewright.llm.shards import count_blocks, cuts, find, shards_for, take
 from statewright.llm.shared import work_folder, write_array
 from statewright.llm.text import distinct_counts, mix, prefix_sums, slices, text_bytes, unpack, unpack_counts
 
 ANCHOR = 20
+HELD_FRAGMENTS = 400_000  # fragments that a task gathers before it sends them on
 OUTSIDE = 0xFF  # never occurs in UTF-8, so fragments that reach over an edge match no text there
 
 
@@ -96,6 +97,14 @@ def _ids(column: pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
 
 
+def _first_of_each(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Places of the different names, each with its smallest id, in order of the names."""
+    order = np.lexsort((ids, names))
+    new = np.ones(len(order), bool)
+    new[1:] = names[order[1:]] != names[order[:-1]]
+    return order[new]
+
+
 class Repeats(NamedTuple):
     """Where the stored fragments are."""
 
@@ -107,7 +116,7 @@ class Repeats(NamedTuple):
 def index(docs: DataFrame, id_column: str, text_column: str, length: int) -> Repeats:
     """Find the first document of every string of ``length`` bytes that two documents have."""
     spark, width = docs.sparkSession, length - ANCHOR + 1
-    shards, folder = shard_count(spark), work_folder(spark, "repeats")
+    shards, folder = shards_for(docs, text_column), work_folder(spark, "repeats")
 
     def once_per_text(column: pa.Array) -> np.ndarray:
         found = anchors(*text_bytes(column), length)
@@ -132,38 +141,45 @@ def index(docs: DataFrame, id_column: str, text_column: str, length: int) -> Rep
     blocks = count_blocks(docs.select(text_column), once_per_text, shards)
     shared = sizes_of(blocks.groupBy("shard").applyInArrow(store_shared, "shard long, n long").collect())
 
+    def fragments_of(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Anchor, name, document and text of each different fragment around a shared anchor."""
+        data, bounds = text_bytes(part.column(1))
+        found, ids = anchors(data, bounds, length), _ids(part.column(0))
+        use = np.flatnonzero(find(found.hashes, f"{folder}/anchors", shared) >= 0)
+        order = _first_of_each(found.fragments[use], ids[found.docs[use]])
+        order = use[order]
+        doc, place = found.docs[order], found.at[order, None] - width + 1 + np.arange(length + width - 1)
+        inside = (place >= bounds[doc][:, None]) & (place < bounds[doc + 1][:, None])
+        text = np.where(inside, data[np.clip(place, 0, len(data) - 1)], OUTSIDE).astype(np.uint8)
+        return found.hashes[order], found.fragments[order], ids[doc], text
+
+    def sent(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, names, ids, text = (np.concatenate(x) for x in zip(*held))
+        order = _first_of_each(names, ids)
+        order = order[np.argsort(hashes[order], kind="stable")]
+        at = cuts(hashes[order], shards)
+        full = np.flatnonzero(np.diff(at))
+        rows = [order[at[s] : at[s + 1]] for s in full]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(full), *(pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in (names, ids, text))],
+            ["shard", "names", "ids", "text"],
+        )
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            held = []
             for part in slices(batch, 1):
-                data, bounds = text_bytes(part.column(1))
-                found, ids = anchors(data, bounds, length), _ids(part.column(0))
-                use = np.flatnonzero(find(found.hashes, f"{folder}/anchors", shared) >= 0)
-                order = use[np.lexsort((ids[found.docs[use]], found.fragments[use]))]
-                names = found.fragments[order]
-                order = order[np.concatenate([[True], names[1:] != names[:-1]])] if len(order) else order
-                doc, place = found.docs[order], found.at[order, None] - width + 1 + np.arange(length + width - 1)
-                inside = (place >= bounds[doc][:, None]) & (place < bounds[doc + 1][:, None])
-                text = np.where(inside, data[np.clip(place, 0, len(data) - 1)], OUTSIDE).astype(np.uint8)
-                held.append((found.hashes[order], found.fragments[order], ids[doc], text))
-            if not held:
-                continue
-            hashes, names, ids, text = (np.concatenate(x) for x in zip(*held))
-            order = np.lexsort((ids, names))
-            order = order[np.concatenate([[True], names[order][1:] != names[order][:-1]])] if len(order) else order
-            order = order[np.argsort(hashes[order], kind="stable")]
-            at = cuts(hashes[order], shards)
-            full = np.flatnonzero(np.diff(at))
-            rows = [order[at[s] : at[s + 1]] for s in full]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(full), *(pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in (names, ids, text))],
-                ["shard", "names", "ids", "text"],
-            )
+                held.append(fragments_of(part))
+                size += len(held[-1][0])
+                if size >= HELD_FRAGMENTS:
+                    yield sent(held)
+                    held, size = [], 0
+        if size:
+            yield sent(held)
 
     def store_first(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         names, ids, text = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("names", "<u8"), ("ids", "<i8"), ("text", "u1")))
-        order = np.lexsort((ids, names))
-        order = order[np.concatenate([[True], names[order][1:] != names[order][:-1]])]
+        order = _first_of_each(names, ids)
         seen = first_seen(text.reshape(len(names), -1)[order], ids[order], length)
         shard = key[0].as_py()
         for kind, values in (("keys", names[order]), ("ids", ids[order]), ("seen", seen)):

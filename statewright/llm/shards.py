@@ -20,6 +20,7 @@ from statewright.llm.text import distinct_counts, pack, pack_counts, slices
 
 BLOCKS = "shard int, keys binary, counts binary"
 HELD_KEYS = 6_000_000
+SHARD_BYTES = 4 << 20  # of text, for each shard of what is kept of it
 SHARD_BITS = 24  # a key's shard follows from its highest bits
 
 
@@ -28,6 +29,12 @@ def shard_count(spark: SparkSession) -> int:
     return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shards_for(docs: DataFrame, text_column: str) -> int:
+    """As many shards as keep those of a corpus at one size: one for each ``SHARD_BYTES`` of text, two a partition at least."""
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text_column}`").cast("string")))).first()[0] or 0
+    return max(shard_count(docs.sparkSession), size // SHARD_BYTES)
+
+
 def cuts(keys: np.ndarray, shards: int) -> np.ndarray:
     """Where each shard's range begins in sorted keys, and the end of the last."""
     own = (keys >> np.uint64(64 - SHARD_BITS)) * np.uint64(shards) >> np.uint64(SHARD_BITS)
