@@ -13,7 +13,10 @@ here only strings around shared anchors are ordered:
    order of the round before, as the construction of a multi-text Burrows-Wheeler transform
    does.  Fragments that then stand side by side and share ``length`` bytes have the same
    window, and the smallest document among them is the first to have it.
-3. Every document looks its own fragments up in the stored result.
+3. An anchor that very many texts have, such as one at the edge of a common line, has as
+   many different fragments.  Its windows are dealt out by their own hashes instead, each
+   with its first document, so no task gets a common anchor whole.
+4. Every document looks its own fragments and windows up in the stored results.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from statewright.llm.text import distinct_counts, mix, prefix_sums, slices, text
 
 ANCHOR = 20
 HELD_FRAGMENTS = 400_000  # fragments that a task gathers before it sends them on
+MANY = 1000  # texts from which on an anchor's windows are dealt out one by one
 OUTSIDE = 0xFF  # never occurs in UTF-8, so fragments that reach over an edge match no text there
 
 
@@ -105,11 +109,25 @@ def _first_of_each(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return order[new]
 
 
+def windows(data: np.ndarray, bounds: np.ndarray, at: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, document and hash of each window of ``length`` bytes that has one of the anchors ``at``."""
+    width = length - ANCHOR + 1
+    starts = (at[:, None] - width + 1 + np.arange(width)).ravel()
+    starts, first = np.unique(starts, return_index=True)
+    docs = np.repeat(docs, width)[first]
+    inside = (starts >= bounds[docs]) & (starts + length <= bounds[docs + 1])
+    starts, docs = starts[inside], docs[inside]
+    sums, down = prefix_sums(data, False)
+    return starts, docs, mix((sums[starts + length] - sums[starts]) * down[starts])
+
+
 class Repeats(NamedTuple):
-    """Where the stored fragments are."""
+    """Where the stored fragments and windows are."""
 
     folder: str
     sizes: np.ndarray
+    many: np.ndarray
+    windows: np.ndarray
     length: int
 
 
@@ -129,66 +147,82 @@ def index(docs: DataFrame, id_column: str, text_column: str, length: int) -> Rep
     def store_shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         keys = np.concatenate([unpack(x) for x in table.column("keys").to_pylist()])
         keys, n = distinct_counts(keys, np.concatenate([unpack_counts(x) for x in table.column("counts").to_pylist()]))
-        write_array(f"{folder}/anchors/{key[0].as_py()}.keys", keys[n > 1])
-        return pa.table({"shard": [key[0].as_py()], "n": [int((n > 1).sum())]})
+        some, many = keys[(n > 1) & (n < MANY)], keys[n >= MANY]
+        write_array(f"{folder}/anchors/{key[0].as_py()}.keys", some)
+        write_array(f"{folder}/many/{key[0].as_py()}.keys", many)
+        return pa.table({"shard": [key[0].as_py()], "n": [len(some)], "many": [len(many)]})
 
-    def sizes_of(rows: list) -> np.ndarray:
-        sizes = np.zeros(shards, np.int64)
+    def sizes_of(rows: list, column: str, count: int = shards) -> np.ndarray:
+        sizes = np.zeros(count, np.int64)
         for r in rows:
-            sizes[r["shard"]] = r["n"]
+            sizes[r["shard"]] = r[column]
         return sizes
 
     blocks = count_blocks(docs.select(text_column), once_per_text, shards)
-    shared = sizes_of(blocks.groupBy("shard").applyInArrow(store_shared, "shard long, n long").collect())
+    counted = blocks.groupBy("shard").applyInArrow(store_shared, "shard long, n long, many long").collect()
+    shared, many = sizes_of(counted, "n"), sizes_of(counted, "many")
 
-    def fragments_of(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Anchor, name, document and text of each different fragment around a shared anchor."""
+    def fragments_of(part: pa.RecordBatch) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """Anchor, name, document and text of the fragments around shared anchors; hash and document of the windows around common ones."""
         data, bounds = text_bytes(part.column(1))
         found, ids = anchors(data, bounds, length), _ids(part.column(0))
+        common = find(found.hashes, f"{folder}/many", many) >= 0
+        _, docs, hashes = windows(data, bounds, found.at[common], found.docs[common], length)
+        first = _first_of_each(hashes, ids[docs])
         use = np.flatnonzero(find(found.hashes, f"{folder}/anchors", shared) >= 0)
-        order = _first_of_each(found.fragments[use], ids[found.docs[use]])
-        order = use[order]
+        order = use[_first_of_each(found.fragments[use], ids[found.docs[use]])]
         doc, place = found.docs[order], found.at[order, None] - width + 1 + np.arange(length + width - 1)
         inside = (place >= bounds[doc][:, None]) & (place < bounds[doc + 1][:, None])
         text = np.where(inside, data[np.clip(place, 0, len(data) - 1)], OUTSIDE).astype(np.uint8)
-        return found.hashes[order], found.fragments[order], ids[doc], text
+        return (found.hashes[order], found.fragments[order], ids[doc], text), (hashes[first], ids[docs[first]])
 
-    def sent(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        hashes, names, ids, text = (np.concatenate(x) for x in zip(*held))
-        order = _first_of_each(names, ids)
-        order = order[np.argsort(hashes[order], kind="stable")]
-        at = cuts(hashes[order], shards)
+    def sent(by: np.ndarray, columns: list[np.ndarray], offset: int) -> pa.RecordBatch:
+        """The first document's row of each name, dealt out by the hashes in ``by``."""
+        order = _first_of_each(*columns[:2])
+        order = order[np.argsort(by[order], kind="stable")]
+        at = cuts(by[order], shards)
         full = np.flatnonzero(np.diff(at))
         rows = [order[at[s] : at[s + 1]] for s in full]
         return pa.RecordBatch.from_arrays(
-            [pa.array(full), *(pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in (names, ids, text))],
-            ["shard", "names", "ids", "text"],
+            [pa.array(full + offset), *(pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in columns)], ["shard", "names", "ids", "text"]
         )
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        fragments, common = [], []
+
+        def send() -> Iterator[pa.RecordBatch]:
+            if fragments:
+                by, *columns = (np.concatenate(x) for x in zip(*fragments))
+                yield sent(by, columns, 0)
+                names, ids = (np.concatenate(x) for x in zip(*common))
+                yield sent(names, [names, ids, np.zeros((len(names), 0), np.uint8)], shards)
+
+        size = 0
         for batch in batches:
             for part in slices(batch, 1):
-                held.append(fragments_of(part))
-                size += len(held[-1][0])
+                a, b = fragments_of(part)
+                fragments.append(a)
+                common.append(b)
+                size += len(a[0]) + len(b[0]) // 4
                 if size >= HELD_FRAGMENTS:
-                    yield sent(held)
-                    held, size = [], 0
-        if size:
-            yield sent(held)
+                    yield from send()
+                    fragments, common, size = [], [], 0
+        yield from send()
 
     def store_first(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         names, ids, text = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("names", "<u8"), ("ids", "<i8"), ("text", "u1")))
-        order = _first_of_each(names, ids)
-        seen = first_seen(text.reshape(len(names), -1)[order], ids[order], length)
-        shard = key[0].as_py()
-        for kind, values in (("keys", names[order]), ("ids", ids[order]), ("seen", seen)):
-            write_array(f"{folder}/fragments/{shard}.{kind}", values)
+        order, shard = _first_of_each(names, ids), key[0].as_py()
+        path = f"{folder}/windows/{shard - shards}" if shard >= shards else f"{folder}/fragments/{shard}"
+        write_array(f"{path}.keys", names[order])
+        write_array(f"{path}.ids", ids[order])
+        if shard < shards:
+            write_array(f"{path}.seen", first_seen(text.reshape(len(names), -1)[order], ids[order], length))
         return pa.table({"shard": [shard], "n": [len(order)]})
 
     pieces = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     rows = pieces.mapInArrow(collect, "shard long, names binary, ids binary, text binary").groupBy("shard")
-    return Repeats(folder, sizes_of(rows.applyInArrow(store_first, "shard long, n long").collect()), length)
+    sizes = sizes_of(rows.applyInArrow(store_first, "shard long, n long").collect(), "n", 2 * shards)
+    return Repeats(folder, sizes[:shards], many, sizes[shards:], length)
 
 
 def _cut(texts: pa.Array, own: pa.Array, stored: Repeats, with_text: bool) -> list[pa.Array]:
@@ -208,6 +242,13 @@ def _cut(texts: pa.Array, own: pa.Array, stored: Repeats, with_text: bool) -> li
         gone = np.unique(begin[inside & (seen >> k & 1 == 1)])
         steps[gone] += 1
         steps[gone + length] -= 1
+    common = find(found.hashes, f"{stored.folder}/many", stored.many) >= 0
+    begin, docs, hashes = windows(data, bounds, found.at[common], found.docs[common], length)
+    folder = f"{stored.folder}/windows"
+    first = take(find(hashes, folder, stored.windows), folder, "ids", "<i8", stored.windows, np.iinfo(np.int64).max)
+    gone = begin[first < ids[docs]]
+    steps[gone] += 1
+    steps[gone + length] -= 1
     removed = np.cumsum(steps[:-1]) > 0
     opens = removed.copy()
     opens[1:] &= ~removed[:-1]

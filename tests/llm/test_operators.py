@@ -65,7 +65,11 @@ def test_every_close_fingerprint_meets_at_an_anchor():
         assert set(simhash.anchors(near, 0)[1]) <= set(simhash.anchors(np.array([fp]), 2)[1])
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("many", [2, 6, 1000])
+def test_repeated_passages(spark, monkeypatch, many):
+    """Whether anchors count as common from 2 texts on, from 6 or never, the same bytes go."""
+    monkeypatch.setattr(repeats, "MANY", many)
+    monkeypatch.setattr(repeats, "HELD_FRAGMENTS", 500)
     found = {r.doc_id: r for r in repeats.remove_repeats(docs(spark)).collect()}
     seen = {}
     for i, text in enumerate(texts()):
