@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -191,13 +192,35 @@ def test_embeddings(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (sum(i in p for p in pairs), root[i], root[i] == i)
 
 
-def test_audit_names_damaged_records(spark):
-    pages = spark.createDataFrame([(i, f"http://x/{i}", "body" * (i % 50)) for i in range(400)], "page_id long, url string, html string")
-    ours = fixity.response_records(pages)
-    theirs = ours.where("record_id <> '7'").selectExpr("record_id", "if(record_id = '31', concat(content, '!'), content) as content")
-    theirs = theirs.unionAll(spark.createDataFrame([("new", "x")], "record_id string, content string"))
-    found = fixity.audit(fixity.digests(ours, 3), fixity.digests(theirs, 3)).collect()
-    assert {(r.record_id, r.fault) for r in found} == {("7", "missing"), ("31", "altered"), ("new", "extra")}
+def archive(spark, rows):
+    return fixity.digests(spark.createDataFrame(rows, "record_id string, content string"), 3)
+
+
+def test_audit_equals_a_plain_comparison(spark):
+    """Made-up replicas with lost, altered, new and repeated records."""
+    rnd = random.Random(8)
+    ours = [(f"r{rnd.randrange(300):03}", "body" * rnd.randrange(1, 2000)) for _ in range(400)] + [("twice", "same")] * 2
+    theirs = [(i, c + "!" * (k % 40 == 7)) for k, (i, c) in enumerate(ours) if k % 50 != 3][:-1] + [("new", "x"), ("aaa", "y")]
+    found = Counter((r.record_id, r.fault) for r in fixity.audit(archive(spark, ours), archive(spark, theirs)).collect())
+    a, b = Counter(ours), Counter(theirs)
+    left, right = a - b, b - a
+    ids = lambda rows: {i for i, _ in rows}
+    want = Counter()
+    for (i, _), n in left.items():
+        want[i, "altered" if i in ids(right) else "missing"] += n
+    for (i, _), n in right.items():
+        want[i, "extra"] += n * (i not in ids(left))
+    assert found == +want and {f for _, f in found} == {"altered", "missing", "extra"} and found["twice", "missing"] == 1
+
+
+@pytest.mark.parametrize("change", ["lose", "grow", "add"])
+def test_audit_visits_one_path_for_one_fault(spark, change):
+    ours = [(f"r{i:04}", "body" * (i % 3000)) for i in range(1200)]
+    at = 640
+    theirs = ours[:at] + {"lose": [], "grow": [(ours[at][0], "longer" * 9000)], "add": [("r0639a", "new"), ours[at]]}[change] + ours[at + 1 :]
+    a, b = fixity.in_ranges(archive(spark, ours), archive(spark, theirs))
+    assert fixity.tree(a)[0].count() > 40
+    assert [level.count() for level in fixity.descend(fixity.tree(a), fixity.tree(b))] == [1] * (fixity.LEVELS + 2)
 
 
 def test_quality_rejects_junk(spark):
