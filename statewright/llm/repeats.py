@@ -80,7 +80,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> Anchors:
     low, high = np.maximum(first, bounds[docs]), np.minimum(last, bounds[docs + 1])
     outside = (low - first) * 1000 + (last - high)
     fragments = mix(mix((sums[high] - sums[low]) * down[low]) + outside.astype(np.uint64))
-    return Anchors(at, hashes[at], fragments, docs)
+    # The smallest hashes are all low; mixed again, they spread evenly over shards.
+    return Anchors(at, mix(hashes[at]), fragments, docs)
 
 
 def first_seen(fragments: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
