@@ -116,8 +116,11 @@ def load_domain(spark: SparkSession, root: str, spec: DomainSpec) -> Domain:
     return domain_from_log(spec, read_log(spark, root, spec), Skew.from_session(spark))
 
 
-def current_state(dom: Domain, events: DataFrame | None = None) -> DataFrame:
-    """Type 1: one row per record with ``id, last_ts`` and the state after its last event."""
+def current_state(dom: Domain, events: DataFrame | None = None, also: list[Column] = ()) -> DataFrame:
+    """Type 1: one row per record with ``id, last_ts, last_seq`` and the state after its last event.
+
+    ``also`` names further aggregates over a record's events.
+    """
     ev = dom.events if events is None else events
     order = F.struct(*ORDER)
     aggs = [F.max(order).alias("_last")]
@@ -126,12 +129,12 @@ def current_state(dom: Domain, events: DataFrame | None = None) -> DataFrame:
             aggs.append(F.min_by(f.data_col, order).alias(f"_d_{f.name}"))
         if f.in_set:
             aggs.append(F.max_by(f.set_col, F.when(f.set_col.isNotNull(), order)).alias(f"_s_{f.name}"))
-    g = ev.groupBy("id").agg(*aggs)
+    g = ev.groupBy("id").agg(*aggs, *also)
     cols = [F.col("id"), F.col("_last.ts").alias("last_ts"), F.col("_last.seq").alias("last_seq")]
     for f in dom.fields:
         parts = ([F.col(f"_s_{f.name}")] if f.in_set else []) + ([F.col(f"_d_{f.name}")] if f.in_data else [])
         cols.append(F.coalesce(*parts).alias(f.name) if len(parts) > 1 else parts[0].alias(f.name))
-    return g.select(*cols)
+    return g.select(*cols, *g.columns[1 + len(aggs) :])
 
 
 def versions(

@@ -1037,3 +1037,107 @@ WHERE o.id IS NULL OR len(changed_fields) > 0)"""
 CURRENT_STATE_DELTA_SQL = "\nUNION ALL\n".join(_state_delta(d, t) for d, t in _DOMAIN_TABLES)
 
 EQUIVALENT_SQL.update({"monthly_interest_accrual": MONTHLY_INTEREST_ACCRUAL_SQL, "current_state_delta": CURRENT_STATE_DELTA_SQL})
+
+
+# Transactions of cards and savings accounts with the account that owns the instrument then.
+_OWNED_TX = f"""{_OWN},
+moved AS (
+  SELECT 'cards' AS domain, id, seq, ts, CAST(lag(credit_used) OVER (PARTITION BY id ORDER BY ts, seq) AS DOUBLE) AS before, CAST(credit_used AS DOUBLE) AS after FROM cst
+  UNION ALL SELECT 'savings_accounts', id, seq, ts, lag(balance) OVER (PARTITION BY id ORDER BY ts, seq), balance FROM sst
+),
+otx AS (
+  SELECT m.*, after - before AS amount, o.owner_id FROM moved m JOIN owned o ON o.domain = m.domain AND o.seq = m.seq WHERE before <> after
+)"""
+
+MONTHLY_ACCOUNT_STATEMENTS_SQL = f"""WITH {_OWNED_TX}
+SELECT owner_id AS acc_id, CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE) AS month, domain, id, count(*) AS n,
+  first(before ORDER BY ts, seq) AS opening, last(after ORDER BY ts, seq) AS closing,
+  sum(greatest(amount, 0)) AS gross_in, sum(least(amount, 0)) AS gross_out
+FROM otx WHERE owner_id IS NOT NULL GROUP BY ALL
+"""
+
+TRANSACTION_STAR_SCHEMA_SQL = f"""WITH {_OWNED_TX},
+a AS (
+  SELECT t.*, v.seq AS acc_seq, v.card_id, v.savings_account_id
+  FROM otx t LEFT JOIN ast v ON v.id = t.owner_id AND v.ts <= t.ts AND (v.next_ts IS NULL OR t.ts < v.next_ts)
+),
+c AS (
+  SELECT a.domain, a.seq, arg_max(v.seq, (v.ts, v.id)) AS card_seq
+  FROM a JOIN cst v ON v.card_id = a.card_id AND v.card_id <> '' AND v.ts <= a.ts AND (v.next_ts IS NULL OR a.ts < v.next_ts) GROUP BY ALL
+),
+s AS (
+  SELECT a.domain, a.seq, arg_max(v.seq, (v.ts, v.id)) AS sav_seq
+  FROM a JOIN sst v ON v.savings_account_id = a.savings_account_id AND v.savings_account_id <> '' AND v.ts <= a.ts
+    AND (v.next_ts IS NULL OR a.ts < v.next_ts) GROUP BY ALL
+)
+SELECT domain, seq, ts, amount, acc_seq, CASE WHEN domain = 'cards' THEN seq ELSE card_seq END AS card_seq,
+  CASE WHEN domain = 'cards' THEN sav_seq ELSE seq END AS sav_seq
+FROM a LEFT JOIN c USING (domain, seq) LEFT JOIN s USING (domain, seq)
+"""
+
+
+def _short_log(d: str, t: str) -> str:
+    return f"""SELECT * FROM (WITH {_distinct(t)},
+old AS (SELECT * FROM ev WHERE ts < {_AS_OF_MS}),
+{_states(d, "st", "old")}
+SELECT '{d}' AS domain, seq, id, 'c' AS op, ts, {_state_object(d)} AS data_json, NULL AS set_json FROM st WHERE next_ts IS NULL
+UNION ALL SELECT '{d}', seq, id, op, ts, {_json_no_nulls("data")}, {_json_no_nulls('"set"')} FROM ev WHERE ts >= {_AS_OF_MS})"""
+
+
+SHORTENED_CHANGE_LOGS_SQL = "\nUNION ALL\n".join(_short_log(d, t) for d, t in _DOMAIN_TABLES)
+
+
+def _restated(d: str, t: str, field: str) -> str:
+    value = lambda known: (
+        f"""coalesce(last("set".{field} ORDER BY ts, seq) FILTER ({known} AND "set".{field} IS NOT NULL), first(data.{field} ORDER BY ts, seq) FILTER ({known}))"""
+    )
+    return f"""SELECT * FROM (WITH {_distinct(t)},
+{_MONTHS},
+e AS (SELECT *, epoch_us(ingested_at) < (me + 86400000) * 1000 AS known FROM ev JOIN m ON ts < me)
+SELECT '{d}' AS domain, id, month, CAST({value("known")} AS DOUBLE) AS reported, CAST({value("true")} AS DOUBLE) AS restated,
+  count(*) FILTER (NOT known) AS late_events
+FROM e GROUP BY id, month) WHERE reported IS DISTINCT FROM restated"""
+
+
+RESTATED_MONTH_ENDS_SQL = _restated("cards", "card_log", "credit_used") + "\nUNION ALL\n" + _restated("savings_accounts", "savings_log", "balance")
+
+DAILY_BANK_POSITION_SQL = f"""WITH {_distinct("card_log", "cev")},
+{_distinct("savings_log", "sev")},
+{_states("cards", "cst", "cev")},
+{_states("savings_accounts", "sst", "sev")},
+d AS (SELECT CAST(TIMESTAMP '2025-01-01' + to_days(i) AS DATE) AS day, epoch_ms(TIMESTAMP '2025-01-01' + to_days(i)) AS ts FROM generate_series(0, 364) t(i)),
+v AS (
+  SELECT 'cards' AS domain, ts, coalesce(credit_used, 0) - coalesce(lag(credit_used) OVER (PARTITION BY id ORDER BY ts, seq), 0) AS x FROM cst
+  UNION ALL SELECT 'savings_accounts', ts, coalesce(balance, 0) - coalesce(lag(balance) OVER (PARTITION BY id ORDER BY ts, seq), 0) FROM sst
+  UNION ALL SELECT domain, ts, 0 FROM d, (VALUES ('cards'), ('savings_accounts')) n(domain)
+),
+r AS (SELECT DISTINCT domain, ts, sum(CAST(x AS DECIMAL(30, 4))) OVER (PARTITION BY domain ORDER BY ts) AS total FROM v)
+SELECT domain, day, CAST(round(arg_max(total, r.ts), 2) AS DOUBLE) AS closing, CAST(round(min(total), 2) AS DOUBLE) AS lowest, CAST(round(max(total), 2) AS DOUBLE) AS highest
+FROM r JOIN d ON r.ts >= d.ts AND r.ts < d.ts + 86400000 GROUP BY domain, day
+"""
+
+INSTRUMENT_OWNER_HISTORY_SQL = f"""WITH {_OWN},
+runs AS (
+  SELECT * FROM (SELECT 'card' AS link_type, * FROM card_runs UNION ALL SELECT 'savings', * FROM sav_runs) WHERE end_ts IS NULL OR start_ts < end_ts
+),
+t AS (SELECT link_type, value, start_ts AS ts FROM runs UNION SELECT link_type, value, end_ts FROM runs WHERE end_ts IS NOT NULL),
+o AS (
+  SELECT t.*, arg_max(r.acc_id, (r.start_ts, r.acc_id)) AS owner_id, count(r.acc_id) AS claims
+  FROM t LEFT JOIN runs r ON r.link_type = t.link_type AND r.value = t.value AND r.start_ts <= t.ts AND (r.end_ts IS NULL OR t.ts < r.end_ts) GROUP BY ALL
+),
+b AS (SELECT *, owner_id IS DISTINCT FROM lag(owner_id) OVER w AS begins, lead(ts) OVER w AS next_ts FROM o WINDOW w AS (PARTITION BY link_type, value ORDER BY ts)),
+g AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY link_type, value ORDER BY ts) AS n FROM b)
+SELECT link_type, value AS link_id, min(ts) AS owned_from, last(next_ts ORDER BY ts) AS owned_to, owner_id, bool_or(claims > 1) AS contested
+FROM g WHERE owner_id IS NOT NULL GROUP BY link_type, value, n, owner_id
+"""
+
+EQUIVALENT_SQL.update(
+    {
+        "monthly_account_statements": MONTHLY_ACCOUNT_STATEMENTS_SQL,
+        "transaction_star_schema": TRANSACTION_STAR_SCHEMA_SQL,
+        "shortened_change_logs": SHORTENED_CHANGE_LOGS_SQL,
+        "restated_month_ends": RESTATED_MONTH_ENDS_SQL,
+        "daily_bank_position": DAILY_BANK_POSITION_SQL,
+        "instrument_owner_history": INSTRUMENT_OWNER_HISTORY_SQL,
+    }
+)

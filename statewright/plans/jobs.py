@@ -19,7 +19,10 @@ from statewright.operators import joins as j_ops
 from statewright.operators import ownership as own_ops
 from statewright.operators import quality as q_ops
 from statewright.operators import transactions as tx_ops
-from statewright.operators.state import current_state, load_domain, versions
+from statewright.operators.scan import Skew
+from statewright.operators.shortening import changed_states, shortened_log
+from statewright.operators.star import transaction_facts
+from statewright.operators.state import current_state, domain_from_log, load_domain, versions
 from statewright.plans import queries as q
 from statewright.plans.tables import write_table
 from statewright.session import has_data_files, materialize, work_folder
@@ -131,6 +134,44 @@ def current_state_delta(spark: SparkSession, root: str, out: str | None = None,
     return _store(spark, q.current_state_delta(spark, root, loads_ms), out or work_folder(spark, "delta"), "current_state_delta")
 
 
+def monthly_account_statements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``account_transactions``: every transaction with the account it belongs to; ``monthly_account_statements``: their summary."""
+    out = out or work_folder(spark, "statements")
+    table = _store(spark, _owned_transactions(spark, root).where("owner_id is not null").withColumnRenamed("owner_id", "acc_id"), out, "account_transactions")
+    return _store(spark, tx_ops.monthly_statements(table), out, "monthly_account_statements")
+
+
+def _owned_transactions(spark: SparkSession, root: str) -> DataFrame:
+    acc, *children = (load_domain(spark, root, s) for s in BANKING)
+    runs = own_ops.account_links(acc)
+    return _union([own_ops.owned_value_changes(child, runs[key], key).drop(key) for child, key in zip(children, LINK_KEYS)])
+
+
+def transaction_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """``<type>_dimension``: every version of each record; ``transaction_facts``: transactions with keys to the versions in force."""
+    out, dimensions = out or work_folder(spark, "star"), []
+    for spec in BANKING:
+        dom = load_domain(spark, root, spec)
+        v = versions(dom).select("seq", "id", "ts", "next_ts", "eff_from", "eff_to", "is_current", *dom.field_names)
+        dimensions.append(_store(spark, v, out, f"{spec.domain}_dimension"))
+    return _store(spark, transaction_facts(_owned_transactions(spark, root), *dimensions, Skew.from_session(spark)), out, "transaction_facts")
+
+
+def shortened_change_logs(spark: SparkSession, root: str, out: str | None = None, cutoff_ms: int = q.DEFAULT_AS_OF_MS) -> DataFrame:
+    """``<type>_short_log``: the log with one create for each record's events before the cut-off.
+
+    Raises ``ValueError`` if a stored log gives any record another current state than the full one.
+    """
+    out, parts = out or work_folder(spark, "short-logs"), []
+    for spec in BANKING:
+        dom = load_domain(spark, root, spec)
+        table = _store(spark, shortened_log(dom, cutoff_ms), out, f"{spec.domain}_short_log")
+        if not changed_states(dom, domain_from_log(spec, table, dom.skew)).isEmpty():
+            raise ValueError(f"the shortened log of {spec.domain} changes current states")
+        parts.append(table.select(F.lit(spec.domain).alias("domain"), "seq", "id", "op", "ts", *ev_ops.payload_json(table)))
+    return _union(parts)
+
+
 def open_field_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """``open_field_history``: which value each field of the landed records had when."""
     return _store(spark, q.open_field_history(spark, root), out or work_folder(spark, "fields"), "open_field_history")

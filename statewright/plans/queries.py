@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statewright.functions.time import ts_second, utc_day, utc_month
+from statewright.functions.time import MS_PER_DAY, ts_second, utc_day, utc_month
 from statewright.operators import arrivals as arr_ops
 from statewright.operators.bitemporal import known_history
 from statewright.operators.deltas import state_delta
@@ -26,6 +26,7 @@ from statewright.operators import transactions as tx_ops
 from statewright.operators.rank import top_k
 from statewright.operators.scan import Skew
 from statewright.operators.state import current_state, domain_from_log, load_domain, versions
+from statewright.operators.totals import daily_positions, value_moves
 from statewright.plans import incremental as inc
 from statewright.session import work_folder
 from statewright.functions.payload import value_text
@@ -635,6 +636,28 @@ def monthly_interest_accrual(spark: SparkSession, root: str) -> DataFrame:
     return p_ops.monthly_interest(v, YEAR_END_MS)
 
 
+def daily_bank_position(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    """Total card debt and total savings on every day of a year: closing value, lowest and highest point."""
+    doms = [load_domain(spark, root, s) for s in (CARDS, SAVINGS)]
+    moves = _union([value_moves(dom, tx_ops.VALUE_FIELD[dom.name]) for dom in doms])
+    first, last = (F.make_date(F.lit(year), F.lit(m), F.lit(d)) for m, d in ((1, 1), (12, 31)))
+    return daily_positions(moves, [dom.name for dom in doms], first, last)
+
+
+def restated_month_ends(spark: SparkSession, root: str, delay_ms: int = MS_PER_DAY) -> DataFrame:
+    """Month-end card debts and savings balances that events arriving after the report changed."""
+    doms = [load_domain(spark, root, s) for s in (CARDS, SAVINGS)]
+    return _union([p_ops.restated_month_ends(dom, tx_ops.VALUE_FIELD[dom.name], MONTH_ENDS_MS, delay_ms) for dom in doms])
+
+
+def instrument_owner_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which account owned each card and savings account when, settled where several claim the same one."""
+    acc = load_domain(spark, root, ACCOUNTS)
+    runs = own_ops.account_links(acc)
+    names = {"card": "card_id", "savings": "savings_account_id"}
+    return _union([own_ops.owner_periods(runs[key], acc.skew).select(F.lit(name).alias("link_type"), "*") for name, key in names.items()])
+
+
 # -- knowledge over time ----------------------------------------------------------------
 
 # Default loads compared by the state export: 2025-10-01 and 2025-11-01 00:00:00 UTC, epoch milliseconds.

@@ -11,6 +11,7 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import sf_dir
+from statewright.plans import jobs
 from statewright.plans import queries as q
 from statewright.plans.equivalent_sql import EQUIVALENT_SQL
 
@@ -33,9 +34,20 @@ SPLIT_CHECKED = (
     "late_arrival_report_by_day",
     "link_change_audit",
     "savings_funded_repayments",
+    "monthly_account_statements",
+    "transaction_star_schema",
+    "shortened_change_logs",
+    "restated_month_ends",
+    "daily_bank_position",
+    "instrument_owner_history",
 )
 
 
+def query(name):
+    """The query of that name, or the job where only a job has it."""
+    return getattr(q, name, None) or getattr(jobs, name)
+
+
 @pytest.fixture(scope="module")
 def small():
     return sf_dir("sf0.001")
@@ -43,7 +55,7 @@ def small():
 
 @pytest.mark.parametrize("name", sorted(EQUIVALENT_SQL))
 def test_matches_sql(spark, small, name):
-    df = getattr(q, name)(spark, small)
+    df = query(name)(spark, small)
     assert_same(df, duck(small), EQUIVALENT_SQL[name], JSON_COLS, TEXT_NUMBER_COLS)
 
 
@@ -55,7 +67,7 @@ def test_matches_sql_with_split_records(spark, name):
     spark.conf.set("spark.statewright.skew.minEvents", "50")
     spark.conf.set("spark.statewright.skew.chunkEvents", "20")
     try:
-        df = getattr(q, name)(spark, odd)
+        df = query(name)(spark, odd)
         assert_same(df, duck(odd), EQUIVALENT_SQL[name], JSON_COLS, TEXT_NUMBER_COLS)
     finally:
         spark.conf.unset("spark.statewright.skew.minEvents")
