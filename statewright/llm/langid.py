@@ -48,14 +48,18 @@ def codewords(languages: int) -> np.ndarray:
     return best
 
 
-def grams(data: np.ndarray) -> np.ndarray:
-    """Bucket of the lower-case letters (and other scripts' bytes) at each byte and the two before it; the rest are spaces."""
+def grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bucket of the lower-case letters (and other scripts' bytes) at each byte and the two before it in its text; the rest are spaces."""
     table = np.frombuffer(LOWER, np.uint8).copy()
     table[[c for c in range(128) if not chr(c).isalpha()]] = 0x20
     own = table[data].astype(np.uint32)
-    key = own.copy()
-    key[1:] |= own[:-1] << np.uint32(8)
-    key[2:] |= own[:-2] << np.uint32(16)
+    key, sizes = own.copy(), np.diff(bounds)
+    for back in (1, 2):
+        before = np.full_like(own, 0x20)
+        before[back:] = own[:-back]
+        for k in range(back):
+            before[bounds[:-1][sizes > k] + k] = 0x20
+        key |= before << np.uint32(8 * back)
     return (key * np.uint32(2654435761) >> np.uint32(16)).astype(np.int64)
 
 
@@ -67,7 +71,7 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
         for batch in batches:
             for part in slices(batch, 1):
                 data, bounds = text_bytes(part.column(1))
-                found = grams(data)
+                found = grams(data, bounds)
                 names = np.array(part.column(0).to_pylist(), object)
                 for name in set(names.tolist()):
                     own = np.repeat(names == name, np.diff(bounds))
@@ -109,7 +113,7 @@ def decode(column: pa.Array, model: Identifier, close: float) -> list[pa.Array]:
     """Language, score and whether it is ambiguous."""
     data, bounds = text_bytes(column)
     rows, bits = len(column), model.odds.shape[1]
-    found, sizes = grams(data), np.diff(bounds)
+    found, sizes = grams(data, bounds), np.diff(bounds)
     votes = np.zeros((rows, bits))
     for b in range(bits):
         sums = np.concatenate([[0], np.cumsum(model.odds[found, b], dtype=np.float64)])
