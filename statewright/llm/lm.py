@@ -1,10 +1,15 @@
-"""Score texts with a word bigram model: interpolated modified Kneser-Ney smoothing.
+"""Score texts with a word trigram model: interpolated modified Kneser-Ney smoothing.
 
 Counting runs in Spark over all training texts.  Words are numbered by their place in
 the sorted table of word hashes, bigrams are hashes of two numbers; both tables are
 stored as sorted arrays in the folder all machines share, and scoring tasks map them
 into memory.  Nothing of the model passes through the driver but a few totals.
 
+Most trigrams occur once and say little, so only those that occur twice or more are kept;
+the others leave their mass to the lower orders.  A trigram can only occur twice if both
+of its bigrams do, so bigram counts tell which ones need counting at all.  They lie in
+the shard of their first two words, beside what that context needs for smoothing.
+
 Words outside the training texts share one class, which takes the mass that discounting
 frees in the lowest order, so probabilities over the known words and this class add up
 to one.
@@ -12,6 +17,7 @@ to one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statewright.llm.annotate import annotate
-from statewright.llm.shards import blocks, count_blocks, find, shard_count, take
+from statewright.llm.shards import HELD_KEYS, blocks, count_blocks, cuts, find, shard_count, take
 from statewright.llm.shared import work_folder, write_array
-from statewright.llm.text import distinct_counts, mix, text_bytes, unpack, unpack_counts, words
+from statewright.llm.text import distinct_counts, mix, pack, pack_counts, pair, slices, text_bytes, unpack, unpack_counts, words
 from statewright.session import materialize
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -56,6 +62,22 @@ def before(numbers: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
     return out
 
 
+def pair_keys(numbers: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """Keys of the bigrams that end at each word; 0 where a word is unknown."""
+    keys = mix(previous.astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64))
+    return np.where((numbers >= 0) & (previous >= 0), keys, np.uint64(0))
+
+
+def distinct_triples(contexts: np.ndarray, last: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct trigrams in order of their context, the key of their first two words, with the sums of their counts."""
+    order = np.lexsort((last, contexts))
+    contexts, last, counts = contexts[order], last[order], counts[order]
+    if len(order) == 0:
+        return contexts, last, counts
+    new = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (last[1:] != last[:-1])]))
+    return contexts[new], last[new], np.add.reduceat(counts, new)
+
+
 def discounts(n: list[int]) -> np.ndarray:
     """Discounts for counts 0, 1, 2, and 3 or more, from how many n-grams occur once to four times."""
     n1, n2, n3, n4 = (float(x) for x in n)
@@ -79,6 +101,9 @@ class Model:
     discounts: np.ndarray
     low_discounts: np.ndarray
     unseen: float
+    context_sizes: np.ndarray
+    triple_sizes: np.ndarray
+    triple_discounts: np.ndarray
 
 
 def _merge(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +153,7 @@ def train(texts: DataFrame) -> Model:
         keys, counts = _merge(table)
         shard = key[0].as_py()
         write_array(f"{folder}/pairs/{shard}.keys", keys)
-        write_array(f"{folder}/pairs/{shard}.counts", counts.astype("<u4"))
+        write_array(f"{folder}/pairs/{shard}.counts", counts.astype("<f4"))
         both = _unmix(keys)
         first, second = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
         # Of each pair: its second word has one more context, its first one more follower of some count.
@@ -161,7 +186,68 @@ def train(texts: DataFrame) -> Model:
     low = discounts(n[:4])
     free = float(low[1] * n[0] + low[2] * n[1] + low[3] * n[4])
     unseen = free / max(int(pair_sizes.sum()), 1)
-    return Model(folder, word_sizes, pair_sizes, total, int(word_sizes.sum()), end, cut, low, unseen)
+    texts_read = int(take(np.array([end]), word_folder, "counts", "<i8", word_sizes)[0])
+    triples = count_triples(texts, folder, word_sizes, pair_sizes, end, total - texts_read)
+    return Model(folder, word_sizes, pair_sizes, total, int(word_sizes.sum()), end, cut, low, unseen, *triples)
+
+
+def count_triples(
+    texts: DataFrame, folder: str, word_sizes: np.ndarray, pair_sizes: np.ndarray, end: int, total: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Store the trigrams that occur twice or more and their contexts; returns both tables' sizes and the discounts.
+
+    ``total`` is how many trigrams the texts have, repeats included.
+    """
+    shards = len(pair_sizes)
+    kind = pa.schema([("shard", pa.int32()), ("contexts", pa.binary()), ("last", pa.binary()), ("counts", pa.binary())])
+
+    def send(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        contexts, last = (np.concatenate(x) for x in zip(*held))
+        contexts, last, counts = distinct_triples(contexts, last, np.ones(len(last), np.int64))
+        at = cuts(contexts, shards)
+        parts = [(int(s), slice(at[s], at[s + 1])) for s in np.flatnonzero(np.diff(at))]
+        rows = [{"shard": s, "contexts": pack(contexts[p]), "last": pack_counts(last[p]), "counts": pack_counts(counts[p])} for s, p in parts]
+        return pa.RecordBatch.from_pylist(rows, kind)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for part in slices(batch, 0):
+                hashes, bounds = tokens(part.column(0))
+                numbers = find(hashes, f"{folder}/words", word_sizes)
+                keys = pair_keys(numbers, before(numbers, bounds, end))
+                often = take(find(keys, f"{folder}/pairs", pair_sizes), f"{folder}/pairs", "counts", "<f4", pair_sizes) > 1
+                both = often & before(often, bounds, 0)
+                held.append((before(keys, bounds, 0)[both], numbers[both]))
+                size += len(held[-1][0])
+                if size >= HELD_KEYS:
+                    yield send(held)
+                    held, size = [], 0
+        if size:
+            yield send(held)
+
+    def store(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        shard, whole = key[0].as_py(), lambda name, read: np.concatenate([read(x) for x in table.column(name).to_pylist()])
+        contexts, last, counts = distinct_triples(whole("contexts", unpack), whole("last", unpack_counts), whole("counts", unpack_counts))
+        kept = counts > 1
+        contexts, last, counts = contexts[kept], last[kept], counts[kept]
+        keys = pair(contexts, last.astype(np.uint64))
+        order = np.argsort(keys)
+        write_array(f"{folder}/triples/{shard}.keys", keys[order])
+        write_array(f"{folder}/triples/{shard}.counts", counts[order].astype("<f4"))
+        own, first = np.unique(contexts, return_index=True)
+        add = lambda x: (np.add.reduceat(x, first) if len(first) else np.zeros(0)).astype("<f4")
+        write_array(f"{folder}/contexts/{shard}.keys", own)
+        for name, x in (("total", counts), ("twice", (counts == 2).astype(np.int64)), ("more", (counts > 2).astype(np.int64))):
+            write_array(f"{folder}/contexts/{shard}.{name}", add(x))
+        seen = [len(own), len(keys), int(counts.sum()), *(int((counts == n).sum()) for n in (2, 3, 4))]
+        return pa.table({"shard": [shard], "seen": [seen]})
+
+    found = texts.select(F.col(texts.columns[0]).cast("string")).mapInArrow(count, "shard int, contexts binary, last binary, counts binary")
+    rows = found.groupBy("shard").applyInArrow(store, "shard long, seen array<long>").collect()
+    sizes = [_sizes([{"shard": r["shard"], "n": r["seen"][i]} for r in rows], shards) for i in (0, 1)]
+    repeated, *n = (sum(r["seen"][i] for r in rows) for i in (2, 3, 4, 5))
+    return *sizes, discounts([total - repeated, *n])
 
 
 def _score(column: pa.Array, model: Model) -> list[pa.Array]:
@@ -177,12 +263,11 @@ def _score(column: pa.Array, model: Model) -> list[pa.Array]:
         previous, left = before(numbers, bounds, model.end), take(numbers, folder, "left", "<f4", sizes, 1)
         end_left = take(np.array([model.end]), folder, "left", "<f4", sizes)[0]
         left, context = before(left, bounds, end_left), before(counts, bounds, _count_of_end(model))
-        both = known & (previous >= 0)
-        pair = mix(previous[both].astype(np.uint64) << np.uint64(32) | numbers[both].astype(np.uint64))
-        place = find(pair, f"{model.folder}/pairs", model.pair_sizes)
-        seen = take(place, f"{model.folder}/pairs", "counts", "<u4", model.pair_sizes).astype(np.int64)
-        chance = left * low
-        chance[both] += (seen - model.discounts[np.minimum(seen, 3)]) / context[both]
+        pairs = f"{model.folder}/pairs"
+        keys = pair_keys(numbers, previous)
+        seen = take(find(keys, pairs, model.pair_sizes), pairs, "counts", "<f4", model.pair_sizes).astype(np.int64)
+        chance = left * low + (seen - model.discounts[np.minimum(seen, 3)]) / np.maximum(context, 1)
+        _add_triples(chance, numbers, before(keys, bounds, 0), before(seen, bounds, 0), model)
         score = np.log10(chance)
     else:
         score = np.zeros(len(hashes))
@@ -190,6 +275,20 @@ def _score(column: pa.Array, model: Model) -> list[pa.Array]:
     return [pa.array(np.diff(bounds)), add(known, np.int64), add(base, np.float64), add(score, np.float64)]
 
 
+def _add_triples(chance: np.ndarray, numbers: np.ndarray, contexts: np.ndarray, times: np.ndarray, model: Model) -> None:
+    """Raise bigram probabilities to trigram ones where the two words before, seen ``times``, have stored followers."""
+    folder, cut = f"{model.folder}/contexts", model.triple_discounts
+    asked = np.flatnonzero(times > 1)
+    place = find(contexts[asked], folder, model.context_sizes)
+    asked, place = asked[place >= 0], place[place >= 0]
+    total, twice, more = (take(place, folder, name, "<f4", model.context_sizes).astype(float) for name in ("total", "twice", "more"))
+    own, folder = contexts[asked], f"{model.folder}/triples"
+    found = find(pair(own, numbers[asked].astype(np.uint64)), folder, model.triple_sizes, by=own)
+    seen = take(found, folder, "counts", "<f4", model.triple_sizes).astype(np.int64)
+    left = times[asked] - (total - cut[2] * twice - cut[3] * more)
+    chance[asked] = (seen - cut[np.minimum(seen, 3)] + left * chance[asked]) / times[asked]
+
+
 def _count_of_end(model: Model) -> int:
     return int(take(np.array([model.end]), f"{model.folder}/words", "counts", "<i8", model.word_sizes)[0])
 

@@ -50,7 +50,7 @@ def held_out(folds: int, fold: int):
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of every document under a bigram model of six sevenths of them."""
+    """Log probability of every document under a trigram model of six sevenths of them."""
     docs = table(spark, folder, "documents")
     apart = held_out(7, 2)
     scored = lm.score(docs.select("doc_id", "text"), lm.train(docs.where(~apart).select("text")), keep=["doc_id"])

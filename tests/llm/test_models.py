@@ -93,17 +93,18 @@ def test_language_codes_decode_as_counted(spark, scratch_dir):
         assert r.lang_pred == max(chance, key=chance.get)
 
 
-def test_bigram_scores_equal_a_plain_model(spark, scratch_dir):
+def test_trigram_scores_equal_a_plain_model(spark, scratch_dir):
     rows = documents(3)
     folder = folder_with(spark, scratch_dir, documents=(rows, "doc_id long, text string, lang string"))
     lower = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     split = lambda text: re.findall(r"[^\x20\x09-\x0D]+", lower(text)) + ["</s>"]
-    one, two = Counter(), Counter()
+    one, two, three = Counter(), Counter(), Counter()
     for doc_id, text, _ in rows:
         if not apart(doc_id, 7, 2):
             own = split(text)
             one.update(own)
             two.update(zip(["</s>"] + own, own))
+            three.update(zip(["</s>"] + own, own, own[1:]))
     n, v = sum(one.values()), len(one)
     contexts = Counter(word for _, word in two)
     followers = defaultdict(list)
@@ -112,7 +113,20 @@ def test_bigram_scores_equal_a_plain_model(spark, scratch_dir):
     high, low = cuts(two.values()), cuts(contexts.values())
     freed = sum(low[min(c, 3)] for c in contexts.values()) / len(two)
 
-    def chance(first, word):
+    after = defaultdict(dict)  # only trigrams seen twice or more have a say
+    for (a, b, word), c in three.items():
+        if c > 1:
+            after[a, b][word] = c
+    top = cuts(three.values())
+
+    def chance(first, word, earlier=None):
+        own, base, times = after.get((earlier, first)), pair_chance(first, word), two[earlier, first]
+        if not own:
+            return base
+        kept = {w: c - top[min(c, 3)] for w, c in own.items()}
+        return (kept.get(word, 0) + (times - sum(kept.values())) * base) / times
+
+    def pair_chance(first, word):
         base = (contexts[word] - low[min(contexts[word], 3)]) / len(two) if word in one else freed
         if first not in one:
             return base
@@ -120,14 +134,17 @@ def test_bigram_scores_equal_a_plain_model(spark, scratch_dir):
         return (two[first, word] - high[min(two[first, word], 3)]) / one[first] + left * base
 
     for first in [*one, "unseen"]:
-        assert sum(chance(first, word) for word in [*one, "unseen too"]) == pytest.approx(1)
+        for earlier in [None, *one]:
+            if first != "</s>" or earlier is None:
+                assert sum(chance(first, word, earlier) for word in [*one, "unseen too"]) == pytest.approx(1)
+    assert len(after) > 20
     found = {r.doc_id: r for r in queries.language_model_scores(spark, folder).collect()}
     assert len(found) == len(rows)
     for doc_id, text, _ in rows:
         own, r = split(text), found[doc_id]
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (apart(doc_id, 7, 2), len(own), sum(w in one for w in own), n)
         assert r.base_score == pytest.approx(sum(math.log10((one[w] + 1) / (n + v + 1)) for w in own))
-        assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["</s>"] + own, own)), rel=1e-5)
+        assert r.score == pytest.approx(sum(math.log10(chance(b, c, a)) for a, b, c in zip([None, "</s>"] + own, ["</s>"] + own, own)), rel=1e-5)
 
 
 def test_perplexity_equals_a_plain_character_model(spark, scratch_dir):
