@@ -1,13 +1,14 @@
 """State rules on small made-up logs, checked against a plain sequential fold."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from statewright.operators.arrivals import daily_delays, mark_overtaken
-from statewright.operators.scan import Fill, Skew, hot_keys, in_chunks, ordered_scan
+from statewright.operators.scan import Fill, Skew, hot_keys, in_chunks, ordered_scan, staged
 from statewright.operators.state import current_state, domain_from_log, versions
 from statewright.spec import CARDS, DomainSpec
 
@@ -151,6 +152,22 @@ def test_history_moves_events_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
 
 
+def test_split_history_moves_payloads_once(spark):
+    """Copies are removed where the chunks are scanned; only sums over chunks move besides."""
+    rows = [("c1", "u", 1000 + i, None, {"credit_used": float(i), "status": None}, i, t(1000)) for i in range(40)]
+    dom = domain_from_log(CARDS, spark.createDataFrame(rows, SCHEMA), Skew(min_events=10, chunk_events=16))
+    plan = versions(dom)._jdf.queryExecution().optimizedPlan().toString()
+    assert dom.hot() is not None and plan.count("RepartitionByExpression") == 2  # the scan, and the sums over hot rows
+
+
+def test_rows_between_steps_are_compressed(spark, scratch_dir):
+    """Long equal texts of many rows take little disk on their way to the next step."""
+    rows = staged(spark.range(20_000).select("id", F.repeat(F.lit("made-up text "), 20).alias("text")), Skew())
+    folder = rows.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    folder = "/" + folder.lstrip("/")
+    assert rows.count() == 20_000 and sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder)) < 1_000_000
+
+
 def test_daily_delays_count_overtaken_events(spark):
     # Made-up arrivals on one day: events 1 and 2 came after event 3, event 5 shares its arrival with event 4.
     arrived = {1: 90_000, 2: 50_000, 3: 40_000, 4: 95_000, 5: 95_000}
