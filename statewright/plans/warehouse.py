@@ -16,7 +16,7 @@ from statewright.operators.state import current_state, versions
 from statewright.operators.timeline import account_timeline
 from statewright.functions.time import ts_second
 from statewright.plans.tables import write_table
-from statewright.session import materialize, prepare
+from statewright.session import prepare, stored
 from statewright.sources import landing, open_schema
 from statewright.spec import BANKING
 
@@ -30,9 +30,9 @@ def build(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     """
     prepare(spark)
     skew = Skew.from_session(spark)
-    parsed = materialize(spark, landing.parse_files(files), "parsed-files")
+    parsed = stored(spark, landing.parse_files(files), "parsed-files")
     write_table(parsed.where(~F.col("valid")).select("path", "domain", "reason", "landed_at"), out, "quarantine")
-    events = materialize(spark, landing.distinct_events(parsed), "landed-events")
+    events = stored(spark, landing.distinct_events(parsed), "landed-events")
     types = open_schema.top_fields(open_schema.first_types(parsed))
     logs = [open_schema.open_domain(s, events, types.get(s.domain, {}), skew) for s in BANKING]
 
