@@ -6,10 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from statewright.llm import decontaminate, fixity, langid, lm, mixing, quality, queries, repeats, simhash, toxicity, vectors
+from statewright.llm import decontaminate, fixity, langid, lm, mixing, quality, queries, repeats, shards, simhash, toxicity, vectors
 
 DOCS = "doc_id long, text string, lang string, source string, position long, fp string, n_words int"
 WORDS = "the sun rises over a quiet harbour while boats leave for open water and gulls follow them out é ß 12".split()
@@ -86,6 +87,20 @@ def test_repeated_passages(spark, monkeypatch, many):
         assert r.kept_text == left.decode("utf-8", "ignore")
 
 
+def test_lookups_open_few_files_however_many_shards(spark, monkeypatch):
+    expected = repeats.remove_repeats(docs(spark)).orderBy("doc_id").collect()
+    monkeypatch.setattr(shards, "SHARD_BYTES", 1000)
+    monkeypatch.setattr(repeats, "MANY", 5)
+    assert shards.shards_for(docs(spark), "text") > 200
+    assert repeats.remove_repeats(docs(spark)).orderBy("doc_id").collect() == expected
+    stored, opened, read = repeats.index(docs(spark), "doc_id", "text", 50), set(), shards.mapped
+    monkeypatch.setattr(shards, "mapped", lambda path, dtype: opened.add(path) or read(path, dtype))
+    source = texts()
+    repeats._cut(pa.array(source, pa.string()), pa.array(range(len(source))), stored, False)
+    columns = [path.rsplit("/", 1)[0] + path.rsplit(".", 1)[1] for path in opened]
+    assert columns and max(map(columns.count, columns)) <= 64
+
+
 def test_surroundings_with_similar_hashes_stay_apart(spark):
     # Made up for this test: the hashes of both texts' surroundings of the passage agree in their 40 highest bits.
     passage, tails = "follow leave gulls quiet boats gulls rises quiet r", ["uydgvese", "zogwywlu"]
