@@ -238,6 +238,15 @@ def test_audit_visits_one_path_for_one_fault(spark, change):
     assert [level.count() for level in fixity.descend(fixity.tree(a), fixity.tree(b))] == [1] * (fixity.LEVELS + 2)
 
 
+def test_quality_model_reads_every_good_text_of_its_half(spark, monkeypatch):
+    ids = spark.range(45_000).withColumnRenamed("id", "doc_id")
+    data = ids.selectExpr("doc_id", "concat('good text ', doc_id) as text", "'en' as lang")
+    read, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda texts: read.append(texts.distinct().count()) or train(texts))
+    quality.fit_labelled(data, ids.selectExpr("doc_id", "int(doc_id % 10 > 0) as quality"))
+    assert read == [ids.where("doc_id % 10 > 0").where(quality.for_training("doc_id")).count()]
+
+
 def test_quality_rejects_junk(spark):
     rnd = random.Random(5)
     good = [" ".join(rnd.choice(WORDS) for _ in range(80)) for _ in range(400)]
