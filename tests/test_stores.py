@@ -14,6 +14,7 @@ from statewright.plans import queries as q
 from statewright.sources import parts
 from statewright.sources.logs import read_log, read_table
 from statewright.spec import ACCOUNTS, BANKING, CARDS
+from statewright.session import exists, stored, temporary_tables
 from statewright.streaming import jobs
 
 BATCHES = 3
@@ -136,3 +137,14 @@ def test_landed_files(spark, scratch_dir, replay):
     replay(jobs.landing_ingest(spark, published, f"{scratch_dir}/quarantine"), halves)
     keys = ["domain", "id", "op", "ts", "payload_json"]
     same(parts.read_parts(spark, published).select(*keys), q.landing_ingest(spark, folder).select(*keys))
+
+
+def test_tables_on_the_way_go_once_their_block_ends(spark):
+    before = stored(spark, spark.range(3), "kept")
+    with temporary_tables(spark):
+        outer = stored(spark, spark.range(4), "outer")
+        with temporary_tables(spark):
+            inner = stored(spark, spark.range(5), "inner")
+            assert inner.count() == 5
+        assert outer.count() == 4 and not exists(spark, inner.inputFiles()[0])
+    assert before.count() == 3 and not exists(spark, outer.inputFiles()[0])
