@@ -59,15 +59,18 @@ def read_folder(spark: SparkSession, folder: str, domains: list[str]) -> DataFra
     """``path, domain, body, landed_at`` of all files below ``<folder>/<domain>``, each read as one text.
 
     Record types without a folder have no files.  Spark's readers pass over files without a
-    single byte, so those do not show up here.
+    single byte, so those do not show up here.  They also give a task no more than some dozens
+    of files, however small; a few tasks for each core take them all, so that tables written
+    from here do not fall into as many pieces.
     """
+    tasks = 8 * spark.sparkContext.defaultParallelism
     out = spark.createDataFrame([], "path string, domain string, body string, landed_at timestamp")
     for domain in domains:
         path = f"{folder.rstrip('/')}/{domain}"
         if exists(spark, path):
             files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
             at = F.col("_metadata.file_path").alias("path"), F.lit(domain).alias("domain")
-            out = out.union(files.select(*at, F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("landed_at")))
+            out = out.union(files.select(*at, F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("landed_at")).coalesce(tasks))
     return out
 
 
