@@ -16,21 +16,23 @@ the count of ``j`` with ``pos_j > pos_i`` and ``r_j < r_i`` splits into:
   from cumulative counts over the grid of blocks, which exists only for
   records with more than ``G`` events.
 
-The in-group counts run in Arrow batches (``applyInPandas``) over groups of
-bounded size with a sort-based count, so no task holds more than ``G`` events
-of a record; everything else is grouping, windows over block counts and
-equi-joins.
+The in-group counts run in Arrow batches (``mapInArrow``) over groups of
+bounded size with a sort-based count, many small groups at a time, so no task
+holds more than ``G`` events of a record and a batch; everything else is
+grouping, windows over block counts and equi-joins.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from statewright.functions.time import utc_day
@@ -62,17 +64,35 @@ def later_smaller(keys: np.ndarray) -> np.ndarray:
 
 
 def _count_in_groups(rows: DataFrame, group: list[str], key: str, name: str) -> DataFrame:
-    """``name`` = count of later rows (by ``pos``) with a smaller ``key``, inside each group."""
+    """Add ``name``, the count of later rows (by ``pos``) with a smaller ``key`` inside each group.
 
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="mergesort")
-        return pd.DataFrame({"domain": pdf["domain"], "seq": pdf["seq"], name: later_smaller(pdf[key].to_numpy())})
+    Groups follow each other in the Arrow batches and are counted many at a time, because
+    most records have few events.  A group that may go on in the next batch waits for it.
+    """
 
-    return (
-        rows.select("domain", "seq", "pos", key, *[c for c in group if c not in ("domain", "seq", "pos", key)])
-        .groupBy(*group)
-        .applyInPandas(per_group, schema=f"domain string, seq long, {name} long")
-    )
+    def counted(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys = table[key].to_numpy()
+        # Keys of later groups are made larger than all keys before them, so they never count.
+        keys = keys + np.cumsum(table["_new"].to_numpy().astype(np.int64)) * (keys.max(initial=0) + 1)
+        yield from table.drop_columns(["_new"]).append_column(name, pa.array(later_smaller(keys))).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            starts = np.flatnonzero(batch["_new"].to_numpy(zero_copy_only=False))
+            if len(starts):
+                waiting.append(batch.slice(0, starts[-1]))
+                yield from counted(pa.Table.from_batches(waiting))
+                waiting = [batch.slice(starts[-1])]
+            else:
+                waiting.append(batch)
+        if waiting:
+            yield from counted(pa.Table.from_batches(waiting))
+
+    # The window deals the rows out by group and sorts them.
+    first = F.row_number().over(Window.partitionBy(*group).orderBy("pos")) == 1
+    schema = T.StructType([*rows.schema.fields, T.StructField(name, T.LongType())])
+    return rows.withColumn("_new", first).mapInArrow(count, schema)
 
 
 def arrival_ranks(events: DataFrame, domain: str, skew: Skew) -> DataFrame:
@@ -84,6 +104,7 @@ def arrival_ranks(events: DataFrame, domain: str, skew: Skew) -> DataFrame:
     ev = events.select(
         F.lit(domain).alias("domain"), "id", "seq", "ts", "ingested_at", F.unix_micros("ingested_at").alias("ing")
     )
+    ev = staged(ev, skew, "late-records")
     hot = hot_keys(ev.select("id", "ts", "seq"), "id", ["ts", "seq"], skew)
     by_order = ordered_scan(ev, "id", ["ts", "seq"], hot=hot, position="pos")
     hot_arrival = hot_keys(ev.select("id", "ing", "seq"), "id", ["ing", "seq"], skew)
@@ -115,8 +136,8 @@ def overtaken(ranked: DataFrame, skew: Skew) -> DataFrame:
         skew,
         "arrival-blocks",
     )
-    a = _count_in_groups(x, ["domain", "id", "rb"], "r", "_a")
-    c = _count_in_groups(x, ["domain", "id", "pb"], "rb", "_c")
+    counted = _count_in_groups(x, ["domain", "id", "rb"], "r", "_a")
+    counted = _count_in_groups(counted, ["domain", "id", "pb"], "rb", "_c")
     # Grid of block counts, only for records spanning more than one block.
     n = x.groupBy("domain", "id").agg(F.count(F.lit(1)).alias("_n"))
     big = n.where(F.col("_n") > block).select(
@@ -138,9 +159,7 @@ def overtaken(ranked: DataFrame, skew: Skew) -> DataFrame:
         "domain", "id", "pb", "rb", "_b"
     )
     out = (
-        x.join(a, ["domain", "seq"])
-        .join(c, ["domain", "seq"])
-        .join(grid, ["domain", "id", "pb", "rb"], "left")
+        counted.join(grid, ["domain", "id", "pb", "rb"], "left")
         .withColumn("overtaken", F.col("_a") + F.col("_c") + F.coalesce(F.col("_b"), F.lit(0)))
     )
     return out.where(F.col("overtaken") > 0).select(

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from statewright.operators.arrivals import daily_delays, mark_overtaken
+from statewright.operators.arrivals import arrival_ranks, daily_delays, mark_overtaken, overtaken
 from statewright.operators.scan import Fill, Skew, hot_keys, in_chunks, ordered_scan, staged
 from statewright.operators.state import current_state, domain_from_log, versions
 from statewright.spec import CARDS, DomainSpec
@@ -177,3 +177,34 @@ def test_daily_delays_count_overtaken_events(spark):
         day = daily_delays(mark_overtaken(dom.events, dom.hot()), "cards").collect()
         # Delays of the two overtaken events: 89,000 and 48,000 ms.
         assert [(r.events, r.overtaken, r.median_delay_ms) for r in day] == [(5, 2, 68_500.0)]
+
+
+@pytest.fixture()
+def settings(spark):
+    """Set session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_overtaken_events_are_counted_for_many_records_at_once(spark, settings):
+    # Made-up arrivals of records with 1 to 40 events; batches of 7 rows end within records.
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rng = random.Random(5)
+    rows = [(f"c{n}", "u", 1000 * rng.randrange(20), None, None, 100 * n + i, t(1000 * rng.randrange(30))) for n in range(1, 41) for i in range(n)]
+    expected = {}
+    for a in rows:
+        n = sum(b[0] == a[0] and (b[2], b[5]) > (a[2], a[5]) and b[6] < a[6] for b in rows)
+        if n:
+            expected[a[5]] = n
+    for skew in (Skew(), Skew(min_events=20, chunk_events=8)):
+        dom = domain_from_log(CARDS, spark.createDataFrame(rows, SCHEMA), skew)
+        found = overtaken(arrival_ranks(dom.events, "cards", skew), skew)
+        assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()  # one call for each record
+        assert {r.seq: r.overtaken for r in found.collect()} == expected
