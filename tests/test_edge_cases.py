@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statewright.operators.arrivals import arrival_ranks, daily_delays, mark_overtaken, overtaken
 from statewright.operators.scan import Fill, Skew, hot_keys, in_chunks, ordered_scan, staged
 from statewright.operators.state import current_state, domain_from_log, versions
+from statewright.session import prepare
 from statewright.spec import CARDS, DomainSpec
 
 SCHEMA = (
@@ -208,3 +209,13 @@ def test_overtaken_events_are_counted_for_many_records_at_once(spark, settings):
         found = overtaken(arrival_ranks(dom.events, "cards", skew), skew)
         assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().executedPlan().toString()  # one call for each record
         assert {r.seq: r.overtaken for r in found.collect()} == expected
+
+
+def test_merged_partitions_stay_small_enough_to_sort(spark, settings):
+    prepare(spark)
+    settings("spark.sql.shuffle.partitions", "64")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionNum", "1")
+    rows = spark.range(2_000_000).select(F.xxhash64("id").alias("a"), F.xxhash64("id", F.lit(1)).alias("b")).repartition("a")
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    # Together they are far below Spark's 64 MB, which would put all rows into one partition.
+    assert sum(sizes) == 2_000_000 and max(sizes) < 500_000
