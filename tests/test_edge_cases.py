@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statewright.operators.arrivals import arrival_ranks, daily_delays, mark_overtaken, overtaken
 from statewright.operators.scan import Fill, Skew, hot_keys, in_chunks, ordered_scan, staged
 from statewright.operators.state import current_state, domain_from_log, versions
-from statewright.session import prepare
+from statewright.sources.logs import read_log
 from statewright.spec import CARDS, DomainSpec
 
 SCHEMA = (
@@ -211,8 +211,10 @@ def test_overtaken_events_are_counted_for_many_records_at_once(spark, settings):
         assert {r.seq: r.overtaken for r in found.collect()} == expected
 
 
-def test_merged_partitions_stay_small_enough_to_sort(spark, settings):
-    prepare(spark)
+def test_merged_partitions_stay_small_enough_to_sort(spark, settings, scratch_dir):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch_dir}/card_log.parquet")
+    read_log(spark, scratch_dir, CARDS)
     settings("spark.sql.shuffle.partitions", "64")
     settings("spark.sql.adaptive.coalescePartitions.minPartitionNum", "1")
     rows = spark.range(2_000_000).select(F.xxhash64("id").alias("a"), F.xxhash64("id", F.lit(1)).alias("b")).repartition("a")
