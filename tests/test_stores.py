@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import sf_dir
 from sample import write_sample
 from statewright.operators.scan import Skew
-from statewright.operators.state import domain_from_log
+from statewright.operators.state import domain_from_log, versions
 from statewright.plans import incremental as inc
 from statewright.plans import queries as q
 from statewright.sources import parts
@@ -105,6 +105,27 @@ def test_merge_writes_touched_records_only_and_copies_change_nothing(spark, root
     same(inc.read_history_store(spark, scratch_dir).select(*wanted.columns), wanted)
 
 
+def test_merged_versions_hold_values_before_events(spark, root, scratch_dir):
+    log = read_log(spark, root, CARDS)
+    for batch, rows in enumerate(batches(log)):
+        inc.merge_history_store(spark, CARDS, rows, scratch_dir, batch, ("credit_used",))
+    wanted = versions(domain_from_log(CARDS, log), before=True).select("id", "seq", "credit_used__before")
+    found = inc.read_history_store(spark, scratch_dir)
+    assert [c for c in found.columns if c.endswith("__before")] == ["credit_used__before"]
+    same(found.select(*wanted.columns), wanted)
+
+
+def test_lookup_finds_nulls(spark):
+    rows = spark.createDataFrame([(None,), ("a",), ("b",)], "id string")
+    for known, found in (([None, "a"], [None, "a"]), (["a"], ["a"])):
+        other = spark.createDataFrame([(k,) for k in known], "id string")
+        for source in (None, other):
+            semi = parts.matching(rows, other, ["id"], source=source)
+            anti = parts.matching(rows, other, ["id"], "left_anti", source)
+            assert {r.id for r in semi.collect()} == set(found)
+            assert {r.id for r in anti.collect()} == {None, "a", "b"} - set(found)
+
+
 def test_timeline(spark, root, scratch_dir, replay):
     stores = {s.domain: f"{scratch_dir}/{s.domain}" for s in BANKING}
     schemas = {s.domain: read_log(spark, root, s).schema for s in BANKING}
