@@ -26,28 +26,32 @@ def is_late(after_ms: int = LATE_AFTER_MS) -> F.Column:
     return F.unix_micros("ingested_at") > (F.col("ts") + after_ms) * 1000
 
 
-def rule_flags(dom: Domain) -> DataFrame:
-    """Each distinct event with one boolean column per capture rule."""
-    v = versions(dom, fields=[])
+def _rules() -> dict[str, F.Column]:
+    """For each capture rule whether an event breaks it, over versions of a record type."""
     has_data = F.col("data").isNotNull()
     has_set = F.col("set").isNotNull()
     first = F.col("event_no") == 1
-    return v.select(
-        F.lit(dom.name).alias("domain"),
-        "seq",
-        "id",
-        "ts",
-        "ingested_at",
-        (~F.coalesce(F.col("op").isin("c", "u"), F.lit(False))).alias("unknown_op"),
-        (~has_data & ~has_set).alias("no_payload"),
-        (has_data & has_set).alias("both_payloads"),
-        (first & ~has_data).alias("update_before_create"),
-        (~first & has_data).alias("repeated_create"),
-        (F.coalesce(F.col("prev_ts") == F.col("ts"), F.lit(False)) | F.coalesce(F.col("next_ts") == F.col("ts"), F.lit(False))).alias(
-            "same_ms"
-        ),
-        is_late().alias("late"),
-    )
+    return {
+        "unknown_op": ~F.coalesce(F.col("op").isin("c", "u"), F.lit(False)),
+        "no_payload": ~has_data & ~has_set,
+        "both_payloads": has_data & has_set,
+        "update_before_create": first & ~has_data,
+        "repeated_create": ~first & has_data,
+        "same_ms": F.coalesce(F.col("prev_ts") == F.col("ts"), F.lit(False)) | F.coalesce(F.col("next_ts") == F.col("ts"), F.lit(False)),
+        "late": is_late(),
+    }
+
+
+def rule_flags(dom: Domain) -> DataFrame:
+    """Each distinct event with one boolean column per capture rule."""
+    flags = [broken.alias(rule) for rule, broken in _rules().items()]
+    return versions(dom, fields=[]).select(F.lit(dom.name).alias("domain"), "seq", "id", "ts", "ingested_at", *flags)
+
+
+def checked_events(dom: Domain) -> DataFrame:
+    """Each distinct event, whole, with ``rules``: the sorted names of the capture rules it breaks, null if none."""
+    broken = F.array_compact(F.array(*[F.when(flag, F.lit(rule)) for rule, flag in sorted(_rules().items())]))
+    return versions(dom, fields=[]).select(*dom.events.columns, F.when(F.size(broken) > 0, broken).alias("rules"))
 
 
 def broken_rules(flags: DataFrame) -> DataFrame:

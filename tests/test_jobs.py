@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from conftest import sf_dir
+from statewright.operators.quality import broken_rules, checked_events, rule_flags
+from statewright.operators.state import load_domain
 from statewright.plans import jobs
 from statewright.plans import queries as q
 from statewright.plans.equivalent_sql import EQUIVALENT_SQL
+from statewright.spec import CARDS
 
 JSON = ("data_json", "set_json", "state_json", "payload_json", "old_state_json", "new_state_json")
 
@@ -31,6 +34,26 @@ def test_results_come_from_the_stored_tables(spark, root, scratch_dir, name):
     assert_same(getattr(jobs, name)(spark, root, os.path.join(scratch_dir, name)), duck(root), EQUIVALENT_SQL[name], JSON)
 
 
+def test_events_are_checked_in_one_exchange(spark, tmp_path):
+    log = [
+        ("a", "c", 1000, 1, "1970-01-01 00:00:02", True, False),
+        ("a", "u", 2000, 2, "1970-01-01 00:00:03", False, True),
+        ("a", "x", 2000, 3, "1970-01-01 09:00:00", False, False),
+        ("b", "u", 5000, 4, "1970-01-01 00:00:06", True, True),
+        ("b", "u", 5000, 4, "1970-01-01 00:00:07", True, True),
+    ]
+    columns = "id string, op string, ts long, seq long, at string, has_data boolean, has_set boolean"
+    spark.createDataFrame(log, columns).selectExpr(
+        "id", "op", "ts", "seq", "to_timestamp(at) ingested_at",
+        "if(has_data, named_struct('card_id', id), null) data", "if(has_set, named_struct('status', 'ACTIVE'), null) set",
+    ).write.parquet(f"{tmp_path}/card_log.parquet")
+    dom = load_domain(spark, str(tmp_path), CARDS)
+    checked = checked_events(dom)
+    assert checked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.seq: r.rules for r in checked.collect()} == {1: None, 2: ["same_ms"], 3: ["late", "no_payload", "same_ms", "unknown_op"], 4: ["both_payloads"]}
+    assert rows(checked.selectExpr("seq", "explode(rules)")) == rows(broken_rules(rule_flags(dom)), "seq", "rule")
+
+
 def test_values_of_the_other_tables(spark, root, scratch_dir):
     read = lambda name: spark.read.parquet(os.path.join(scratch_dir, name))
     jobs.discover_change_logs(spark, root, scratch_dir)
